@@ -1,0 +1 @@
+"""Writers: CSV result folders, Parquet tables, topic messages (JSON or reading lines)."""

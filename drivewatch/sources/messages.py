@@ -35,7 +35,7 @@ CSV_LINE_OPTIONS = {
 
 
 def _fields(split: Column, names: list[str], clean) -> list[Column]:
-    return [clean(F.element_at(split, i + 1)).alias(name) for i, name in enumerate(names)]
+    return [clean(F.try_element_at(split, F.lit(i + 1))).alias(name) for i, name in enumerate(names)]
 
 
 def topic_fields(value_text: Column, names: list[str] = READING_COLUMNS) -> list[Column]:
