@@ -213,9 +213,10 @@ def typed_readings_validation(spark: SparkSession, tables_dir: str) -> DataFrame
     return profiling.typed_readings_validation(read_table(spark, tables_dir, "smart_typed"))
 
 
-# Checks and casts of cleaning over the smart_raw view, for DuckDB: one row per
-# raw row with the first failing check (``reason``) and the typed values.
-CHECKED_RAW_SQL = r"""
+# Checks and casts of cleaning, for DuckDB, over any relation ``{source}`` with
+# the seven reading fields as text: one row per input row with the first
+# failing check (``reason``) and the typed values (``c_*``).
+CHECKED_READINGS_SQL_TEMPLATE = r"""
 SELECT *,
   CASE
     WHEN t_date IS NULL OR t_serial IS NULL OR t_model IS NULL OR t_failure IS NULL
@@ -244,11 +245,14 @@ FROM (
            nullif(model, '') AS t_model, nullif(failure, '') AS t_failure,
            nullif(vault_id, '') AS t_vault, nullif(s9_power_on_hours, '') AS t_hours,
            nullif(s194_temperature_celsius, '') AS t_temp
-    FROM smart_raw
+    FROM {source}
   ) a
 ) b
 """
 
+# Checks and casts of cleaning over the smart_raw view, for DuckDB.
+CHECKED_RAW_SQL = CHECKED_READINGS_SQL_TEMPLATE.replace("{source}", "smart_raw")
+
 # Typed readings that pass cleaning, for DuckDB over the smart_raw view.
 CLEAN_RAW_READINGS_SQL = f"""
 SELECT c_date AS date, t_serial AS serial_number, t_model AS model, c_failure AS failure,
@@ -358,3 +362,13 @@ SELECT * FROM (VALUES
   ('hours_not_finite', (SELECT count(*) FROM smart_typed WHERE NOT isfinite(s9_power_on_hours)))
 ) AS s(rule, violations)
 """
+
+# Gaps between consecutive clean readings in the global order, for DuckDB over smart_raw.
+EVENT_GAPS_SQL = f"""
+SELECT *, gap_seconds / 86400.0 AS gap_days FROM (
+  SELECT *, (epoch_us(date) - epoch_us(lag(date) OVER (
+           ORDER BY date, serial_number, model, failure, vault_id, s9_power_on_hours,
+                    s194_temperature_celsius NULLS FIRST))) / 1e6 AS gap_seconds
+  FROM ({CLEAN_RAW_READINGS_SQL}) c
+) g
+"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from drivewatch.functions.scalars import elapsed_seconds
 from drivewatch.operators.cleaning import clean_readings, typed_columns, with_checks
-from drivewatch.schemas import READING_COLUMNS
+from drivewatch.plans.exploration import CHECKED_READINGS_SQL_TEMPLATE
+from drivewatch.schemas import RAW_COLUMNS, READING_COLUMNS
 from drivewatch.session import run_folder
 from drivewatch.sinks.topics import topic_messages_from_lines, write_topic_batch
 from drivewatch.sources import messages as codec
@@ -124,20 +125,33 @@ def topic_line(readings: DataFrame) -> F.Column:
     return F.concat_ws(", ", *fields)
 
 
-def publish_posts(posts: DataFrame, topic_folder: str, topic: str = INPUT_TOPIC) -> DataFrame:
+def publish_posts(posts: DataFrame, folder: str, topic: str = INPUT_TOPIC) -> DataFrame:
     """The ingestion flow: type posted lines and publish them as topic messages.
 
-    Messages go to ``topic_folder`` in the topic message shape; returns the
-    typed readings that were published.
+    The typed readings are written once to ``{folder}/readings``; the topic
+    messages, one per reading, are produced from that table into
+    ``{folder}/topic``. Returns the written readings.
     """
-    readings = posted_readings(posts)
+    spark = posts.sparkSession
+    posted_readings(posts).write.mode("overwrite").parquet(f"{folder}/readings")
+    readings = spark.read.parquet(f"{folder}/readings")
     lines = readings.select(
         F.col("post_id").alias("key"), topic_line(readings).alias("line"), "received_at"
     )
-    write_topic_batch(topic_messages_from_lines(lines, topic), topic_folder)
+    write_topic_batch(topic_messages_from_lines(lines, topic), f"{folder}/topic", mode="overwrite")
     return readings
 
 
+def published_readings(published: DataFrame) -> DataFrame:
+    """Decode published messages back into keyed typed readings."""
+    decoded = published.select(
+        F.col("key").cast("string").alias("post_id"),
+        F.col("timestamp").alias("received_at"),
+        *codec.topic_fields(F.col("value").cast("string")),
+    )
+    return clean_readings(decoded, keep=["post_id", "received_at"])
+
+
 def decode_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each topic message split into the seven reading fields, as text."""
     return codec.decode_topic_messages(read_table(spark, tables_dir, "topic_messages"))
@@ -169,19 +183,8 @@ def decode_listener_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listener_posts_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type posted lines and publish them to the input topic; the typed readings."""
-    folder = f"{run_folder(spark, 'listener_posts_to_topic')}/topic"
-    publish_posts(read_table(spark, tables_dir, "listener_posts"), folder)
-    return _published_readings(spark.read.parquet(folder))
-
-
-def _published_readings(published: DataFrame) -> DataFrame:
-    """Decode published messages back into keyed typed readings."""
-    decoded = published.select(
-        F.col("key").cast("string").alias("post_id"),
-        F.col("timestamp").alias("received_at"),
-        *codec.topic_fields(F.col("value").cast("string")),
-    )
-    return clean_readings(decoded, keep=["post_id", "received_at"])
+    folder = run_folder(spark, "listener_posts_to_topic")
+    return publish_posts(read_table(spark, tables_dir, "listener_posts"), folder)
 
 
 def encode_reading_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,3 +211,56 @@ SELECT topic, partition, count(*) AS n_messages, min("offset") AS min_offset,
        timezone('UTC', max(timestamp)) AS last_ingest
 FROM topic_messages GROUP BY topic, partition
 """
+
+# Typed readings of the topic messages that pass the checks, for DuckDB over topic_messages.
+TOPIC_READINGS_SQL = """
+SELECT partition, "offset", ingest_time, c_date AS date, t_serial AS serial_number,
+       t_model AS model, c_failure AS failure, c_vault AS vault_id,
+       c_hours AS s9_power_on_hours, c_temp AS s194_temperature_celsius
+FROM ({checked}) k WHERE reason IS NULL
+""".format(
+    checked=CHECKED_READINGS_SQL_TEMPLATE.replace(
+        "{source}",
+        "(SELECT *, timezone('UTC', m.timestamp) AS ingest_time FROM ({decoded}) d "
+        "JOIN topic_messages m USING (partition, \"offset\"))".format(decoded=DECODE_TOPIC_MESSAGES_SQL),
+    )
+)
+
+# Messages failing the checks with their reason, for DuckDB over topic_messages.
+MALFORMED_TOPIC_MESSAGES_SQL = """
+SELECT partition, "offset", timezone('UTC', timestamp) AS timestamp, CAST(value AS VARCHAR) AS value, reason
+FROM ({checked}) k WHERE reason IS NOT NULL
+""".format(
+    checked=CHECKED_READINGS_SQL_TEMPLATE.replace(
+        "{source}",
+        "(SELECT d.*, m.timestamp, m.value FROM ({decoded}) d "
+        "JOIN topic_messages m USING (partition, \"offset\"))".format(decoded=DECODE_TOPIC_MESSAGES_SQL),
+    )
+)
+
+# Readings per lateness bucket, for DuckDB over topic_messages.
+MESSAGE_LATENESS_PROFILE_SQL = """
+WITH r AS (SELECT (epoch_us(ingest_time) - epoch_us(date)) / 1e6 AS l FROM ({readings}) x),
+b AS (SELECT * FROM (VALUES ('negative', NULL, 0.0), ('under_1m', 0.0, 60.0),
+      ('under_1h', 60.0, 3600.0), ('under_1d', 3600.0, 86400.0), ('over_1d', 86400.0, NULL)) AS t(bucket, lo, hi))
+SELECT bucket, count(l) AS n_readings, max(l) AS max_lateness_seconds
+FROM b LEFT JOIN r ON (lo IS NULL OR l >= lo) AND (hi IS NULL OR l < hi)
+GROUP BY bucket
+""".format(readings=TOPIC_READINGS_SQL)
+
+# The 39 raw fields of each post, for DuckDB over listener_posts.
+DECODE_LISTENER_POSTS_SQL = """
+SELECT post_id, timezone('UTC', received_at) AS received_at,
+  {fields}
+FROM (SELECT post_id, received_at, string_split(body, ', ') AS f FROM listener_posts) p
+""".format(fields=",\n  ".join(f"nullif(f[{i + 1}], '') AS {c}" for i, c in enumerate(RAW_COLUMNS)))
+
+# Typed readings of the posts that pass the checks, for DuckDB over listener_posts.
+LISTENER_POSTS_TO_TOPIC_SQL = """
+SELECT post_id, received_at, c_date AS date, t_serial AS serial_number, t_model AS model,
+       c_failure AS failure, c_vault AS vault_id, c_hours AS s9_power_on_hours,
+       c_temp AS s194_temperature_celsius
+FROM ({checked}) k WHERE reason IS NULL
+""".format(
+    checked=CHECKED_READINGS_SQL_TEMPLATE.replace("{source}", "(" + DECODE_LISTENER_POSTS_SQL + ")")
+)

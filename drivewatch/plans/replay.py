@@ -14,7 +14,7 @@ from drivewatch.functions.parsing import blank_to_null, parse_event_time
 from drivewatch.functions.scalars import elapsed_days, elapsed_seconds
 from drivewatch.operators.cleaning import clean_readings
 from drivewatch.operators.sequence import sequence_rows
-from drivewatch.schemas import READING_COLUMNS
+from drivewatch.schemas import RAW_COLUMNS, READING_COLUMNS
 from drivewatch.session import run_folder
 from drivewatch.sources.files import read_table
 from drivewatch.sources.messages import raw_message_line
@@ -79,3 +79,16 @@ def replay_raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps between consecutive cleaned readings of the raw readings table."""
     return event_gaps(clean_readings(read_table(spark, tables_dir, "smart_raw")))
+
+
+# Replay order over raw rows whose time parses, for DuckDB over smart_raw.
+REPLAY_RAW_READINGS_SQL = """
+SELECT (row_number() OVER (ORDER BY event_time, message) - 1) AS tuple_no, event_time, message,
+       (epoch_us(event_time) - epoch_us(lag(event_time) OVER (ORDER BY event_time, message))) / 1e6 / 86400.0 AS gap_days
+FROM (
+  SELECT CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{1,6}}')
+              THEN try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f') END AS event_time,
+         concat_ws(', ', {fields}) AS message
+  FROM smart_raw
+) r WHERE event_time IS NOT NULL
+""".format(fields=", ".join(f"coalesce({c}, '')" for c in RAW_COLUMNS))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from drivewatch.plans import exploration, failures, power_on_hours, summary, temperature
+from drivewatch.plans import exploration, failures, messages, power_on_hours, replay, summary, temperature
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -80,6 +80,31 @@ CASES = {
 }
 
 
+MORE_CASES = {
+    "event_gaps": (replay.event_gaps_job, exploration.EVENT_GAPS_SQL),
+    "replay_raw_readings": (replay.replay_raw_readings, replay.REPLAY_RAW_READINGS_SQL),
+    "decode_topic_messages": (messages.decode_topic_messages, messages.DECODE_TOPIC_MESSAGES_SQL),
+    "malformed_topic_messages": (
+        messages.malformed_topic_messages,
+        messages.MALFORMED_TOPIC_MESSAGES_SQL,
+    ),
+    "topic_partition_offsets": (
+        messages.topic_partition_offsets,
+        messages.TOPIC_PARTITION_OFFSETS_SQL,
+    ),
+    "message_lateness_profile": (
+        messages.message_lateness_profile,
+        messages.MESSAGE_LATENESS_PROFILE_SQL,
+    ),
+    "decode_listener_posts": (messages.decode_listener_posts, messages.DECODE_LISTENER_POSTS_SQL),
+    "listener_posts_to_topic": (
+        messages.listener_posts_to_topic,
+        messages.LISTENER_POSTS_TO_TOPIC_SQL,
+    ),
+}
+CASES.update(MORE_CASES)
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, name, tables):
@@ -87,4 +112,4 @@ def test_matches_reference_sql(spark, name, tables):
 
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     run, sql = CASES[name]
-    assert_same_rows(run(spark, tables_dir), duck_for(tables_dir), sql)
+    assert_same_rows(run(spark, tables_dir), duck_for(tables_dir), sql)
\ No newline at end of file
