@@ -15,7 +15,7 @@ conditionally and drops vaults without failures afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivewatch.operators.aggregates import failed_disks, failure_count, is_failure
@@ -26,20 +26,40 @@ from drivewatch.sources.files import read_table
 TOP_K = 10
 
 
-def failure_counts(readings: DataFrame, size: str | None, with_disks: bool = True) -> DataFrame:
-    """Failures (and failed disks) per (window, vault), for vaults with a failure."""
+def failure_counts(
+    readings: DataFrame,
+    size: str | None,
+    with_disks: bool = True,
+    extra: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Failures (and failed disks) per (window, vault), for vaults with a failure.
+
+    ``extra`` adds named aggregate columns to the output.
+    """
+    extra = extra or {}
     source = readings if readings.isStreaming else readings.where(is_failure())
     aggs = [failure_count()] + ([failed_disks()] if with_disks else [])
+    aggs += [c.alias(name) for name, c in extra.items()]
     grouped = source.groupBy(*group_keys(size, "vault_id")).agg(*aggs)
-    columns = ["vault_id", "failures"] + (["failed_disks"] if with_disks else [])
+    columns = ["vault_id", "failures"] + (["failed_disks"] if with_disks else []) + list(extra)
     return grouped.where(F.col("failures") > 0).select(*window_start_column(size), *columns)
 
 
 def top_failing_vaults(readings: DataFrame, size: str | None, k: int = TOP_K) -> DataFrame:
     """The top ``k`` vaults by failures per window, with rank and failed disks."""
-    ranked = rank_vaults(failure_counts(readings, size), k)
-    prefix = ["window_start"] if size is not None else []
-    return ranked.select(*prefix, "rank", "vault_id", "failures", "failed_disks")
+    return leaderboard(failure_counts(readings, size), k)
+
+
+def leaderboard(counts: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Rank per-(window, vault) failure counts and keep the top ``k`` per window.
+
+    A stream emits each closed window's counts together in one micro-batch,
+    so applying this to every micro-batch ranks complete windows.
+    """
+    ranked = rank_vaults(counts, k)
+    prefix = ["window_start"] if "window_start" in counts.columns else []
+    rest = [c for c in counts.columns if c not in ("window_start", "vault_id", "failures", "failed_disks")]
+    return ranked.select(*prefix, "rank", "vault_id", "failures", "failed_disks", *rest)
 
 
 def vault_failure_ranks(readings: DataFrame, size: str = "1d") -> DataFrame:

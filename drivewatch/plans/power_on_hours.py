@@ -14,10 +14,11 @@ without rereading rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivewatch.operators.aggregates import (
+    HOURS,
     QUARTILE_ACCURACY,
     SKETCH_K,
     event_count,
@@ -26,6 +27,7 @@ from drivewatch.operators.aggregates import (
     min_max,
     split_quartiles,
 )
+from drivewatch.operators.scope import drop_out_of_scope, vault_scope
 from drivewatch.operators.windows import group_keys, tumbling, window_start_column
 from drivewatch.sources.files import read_table
 
@@ -39,11 +41,19 @@ def power_on_hours_quartiles(
     hi: int = VAULT_HIGH,
     by_vault: bool = True,
     accuracy: int = QUARTILE_ACCURACY,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Min, estimated quartiles and max of power-on hours per (window[, vault])."""
-    in_range = readings.where(F.col("vault_id").between(lo, hi))
+    """Min, estimated quartiles and max of power-on hours per (window[, vault]).
+
+    ``extra`` adds named aggregate columns to the output.
+    """
+    extra = extra or {}
+    scoped, scope_keys = vault_scope(readings, lo, hi, (HOURS,))
     keys = ("vault_id",) if by_vault else ()
-    grouped = in_range.groupBy(*group_keys(size, *keys)).agg(*hours_distribution(accuracy))
+    grouped = scoped.groupBy(*group_keys(size, *keys, *scope_keys)).agg(
+        *hours_distribution(accuracy), *[c.alias(name) for name, c in extra.items()]
+    )
+    grouped = drop_out_of_scope(grouped, scope_keys)
     return grouped.select(
         *window_start_column(size),
         *keys,
@@ -51,6 +61,7 @@ def power_on_hours_quartiles(
         "min_hours",
         *split_quartiles(),
         "max_hours",
+        *extra,
     )
 
 

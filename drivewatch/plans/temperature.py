@@ -12,10 +12,10 @@ shuffle, so the hot vault is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from drivewatch.operators.aggregates import temperature_stats
+from drivewatch.operators.aggregates import TEMPERATURE, temperature_stats
+from drivewatch.operators.scope import drop_out_of_scope, vault_scope
 from drivewatch.operators.windows import group_keys, window_start_column
 from drivewatch.sources.files import read_table
 
@@ -31,11 +31,20 @@ def vault_temperature(
     lo: int = VAULT_LOW,
     hi: int = VAULT_HIGH,
     ddof: int = 1,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Per (window, vault) temperature statistics; ``size=None`` is the global window."""
-    in_range = readings.where(F.col("vault_id").between(lo, hi))
-    grouped = in_range.groupBy(*group_keys(size, "vault_id")).agg(*temperature_stats(ddof))
-    return grouped.select(*window_start_column(size), *OUTPUT_COLUMNS)
+    """Per (window, vault) temperature statistics; ``size=None`` is the global window.
+
+    ``extra`` adds named aggregate columns (a stream's latest entry time,
+    say) to the output.
+    """
+    scoped, scope_keys = vault_scope(readings, lo, hi, (TEMPERATURE,))
+    extra = extra or {}
+    grouped = scoped.groupBy(*group_keys(size, "vault_id", *scope_keys)).agg(
+        *temperature_stats(ddof), *[c.alias(name) for name, c in extra.items()]
+    )
+    grouped = drop_out_of_scope(grouped, scope_keys)
+    return grouped.select(*window_start_column(size), *OUTPUT_COLUMNS, *extra)
 
 
 def vault_temperature_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
