@@ -30,6 +30,7 @@ from drivewatch.functions.parsing import (
     parse_finite_double,
     parse_int32,
 )
+from drivewatch.operators.stage import computed_once
 from drivewatch.schemas import RAW_COLUMNS, READING_COLUMNS, REQUIRED_COLUMNS
 
 # Rejection reasons, in the order the checks run.
@@ -54,6 +55,7 @@ STEPS = [
 HEADER_MARK = "vault_id"
 
 _TYPED = "_typed"
+_TEXT = "_text"
 
 
 def narrow_readings(raw: DataFrame, with_temperature: bool = True) -> DataFrame:
@@ -99,21 +101,25 @@ def rejection_reason(text: dict[str, Column], typed: dict[str, Column]) -> Colum
 
 
 def with_checks(df: DataFrame) -> DataFrame:
-    """Add ``_typed`` (a struct of typed values) and ``reason`` to text readings.
+    """Add the typed values and ``reason`` to text readings.
 
     ``df`` must hold the seven reading fields as text; other columns are kept.
-    The typed values are computed once and the reason reads them.
+    Every field is parsed once per row (``operators.stage``); the reason and
+    any filter on it read the parsed values.
     """
     text = {c: blank_to_null(F.col(c)) for c in READING_COLUMNS}
     typed = typed_values(text)
-    staged = df.withColumn(_TYPED, F.struct(*[typed[c].alias(c) for c in READING_COLUMNS]))
-    typed_ref = {c: F.col(f"{_TYPED}.{c}") for c in READING_COLUMNS}
-    return staged.withColumn("reason", rejection_reason(text, typed_ref))
+    parsed = {f"{_TYPED}_{c}": typed[c] for c in READING_COLUMNS}
+    parsed.update({f"{_TEXT}_{c}": text[c] for c in REQUIRED_COLUMNS})
+    staged = computed_once(df, parsed)
+    text_ref = {c: F.col(f"{_TEXT}_{c}") for c in REQUIRED_COLUMNS}
+    typed_ref = {c: F.col(f"{_TYPED}_{c}") for c in READING_COLUMNS}
+    return staged.withColumn("reason", rejection_reason(text_ref, typed_ref))
 
 
 def typed_columns() -> list[Column]:
     """The typed reading columns of a frame built by ``with_checks``."""
-    return [F.col(f"{_TYPED}.{c}").alias(c) for c in READING_COLUMNS]
+    return [F.col(f"{_TYPED}_{c}").alias(c) for c in READING_COLUMNS]
 
 
 def clean_readings(df: DataFrame, keep: list[str] = ()) -> DataFrame:

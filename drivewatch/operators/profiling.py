@@ -111,7 +111,7 @@ def cleaning_profile(raw: DataFrame) -> DataFrame:
     ]
     for i, c in enumerate(READING_COLUMNS):
         aggs.append(F.count_if(_missing_text(c)).alias(f"raw_{i}"))
-        aggs.append(F.count_if(clean & F.col(f"_typed.{c}").isNull()).alias(f"clean_{i}"))
+        aggs.append(F.count_if(clean & F.col(f"_typed_{c}").isNull()).alias(f"clean_{i}"))
     rows = []
     for i, c in enumerate(READING_COLUMNS):
         rows.append(("'raw'", _sql_text(c), "raw_rows", f"raw_{i}", "raw_headers"))

@@ -36,23 +36,16 @@ LATENESS_BUCKETS = [
 def topic_readings(messages: DataFrame) -> DataFrame:
     """Typed readings of the messages that pass the checks, with partition,
     offset and ingest time. Works on batch and streaming frames."""
-    decoded = messages.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("ingest_time"),
-        *codec.topic_fields(F.col("value").cast("string")),
-    )
+    decoded = codec.decode_topic_messages(messages, keep=("partition", "offset", "timestamp"))
+    decoded = decoded.withColumnRenamed("timestamp", "ingest_time")
     return clean_readings(decoded, keep=["partition", "offset", "ingest_time"])
 
 
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot become typed readings, with the first failing check."""
-    decoded = messages.select(
-        "partition",
-        "offset",
-        "timestamp",
-        F.col("value").cast("string").alias("value"),
-        *codec.topic_fields(F.col("value").cast("string")),
+    decoded = codec.decode_topic_messages(
+        messages.withColumn("value", F.col("value").cast("string")),
+        keep=("partition", "offset", "timestamp", "value"),
     )
     checked = with_checks(decoded)
     return checked.where(F.col("reason").isNotNull()).select(
@@ -102,9 +95,8 @@ def lateness_profile(readings: DataFrame) -> DataFrame:
 
 def posted_readings(posts: DataFrame) -> DataFrame:
     """Typed readings of the posts that pass the checks, keyed by post id."""
-    decoded = posts.select("post_id", "received_at", *codec.posted_fields(F.col("body")))
-    narrowed = decoded.select("post_id", "received_at", *READING_COLUMNS)
-    return clean_readings(narrowed, keep=["post_id", "received_at"])
+    decoded = codec.decode_listener_posts(posts, READING_COLUMNS)
+    return clean_readings(decoded, keep=["post_id", "received_at"])
 
 
 def topic_line(readings: DataFrame) -> F.Column:
@@ -144,11 +136,10 @@ def publish_posts(posts: DataFrame, folder: str, topic: str = INPUT_TOPIC) -> Da
 
 def published_readings(published: DataFrame) -> DataFrame:
     """Decode published messages back into keyed typed readings."""
-    decoded = published.select(
-        F.col("key").cast("string").alias("post_id"),
-        F.col("timestamp").alias("received_at"),
-        *codec.topic_fields(F.col("value").cast("string")),
+    keyed = published.select(
+        F.col("key").cast("string").alias("post_id"), F.col("timestamp").alias("received_at"), "value"
     )
+    decoded = codec.decode_topic_messages(keyed, keep=("post_id", "received_at"))
     return clean_readings(decoded, keep=["post_id", "received_at"])
 
 

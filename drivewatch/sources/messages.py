@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivewatch.functions.parsing import blank_to_null
+from drivewatch.operators.stage import computed_once
 from drivewatch.schemas import RAW_COLUMNS, READING_COLUMNS, READING_SCHEMA, ddl
 
 # White space removed around a topic field.
@@ -34,34 +35,41 @@ CSV_LINE_OPTIONS = {
 }
 
 
-def _fields(split: Column, names: list[str], clean) -> list[Column]:
-    return [clean(F.try_element_at(split, F.lit(i + 1))).alias(name) for i, name in enumerate(names)]
+def split_field_values(parts: Column, count: int = len(READING_COLUMNS)) -> list[Column]:
+    """Fields of a split topic message by position: trimmed, empty or missing as null."""
+    return [
+        blank_to_null(F.btrim(F.try_element_at(parts, F.lit(i + 1)), F.lit(FIELD_SPACE)))
+        for i in range(count)
+    ]
 
 
 def topic_fields(value_text: Column, names: list[str] = READING_COLUMNS) -> list[Column]:
-    """Fields of a topic message by position: trimmed, empty or missing as null."""
-    parts = F.split(value_text, ",")
-    return _fields(parts, names, lambda c: blank_to_null(F.btrim(c, F.lit(FIELD_SPACE))))
+    """Fields of a topic message value by position, named."""
+    values = split_field_values(F.split(value_text, ","), len(names))
+    return [c.alias(n) for n, c in zip(names, values)]
 
 
-def decode_topic_messages(messages: DataFrame, keep: list[str] = ("partition", "offset")) -> DataFrame:
+def decode_topic_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Split each message value into the seven reading fields as text.
 
-    Extra fields are ignored; a null or empty value gives seven nulls.
+    Extra fields are ignored; a null or empty value gives seven nulls. The
+    value is split once per message (``operators.stage``).
     """
-    text = F.col("value").cast("string")
-    return messages.select(*keep, *topic_fields(text))
-
-
-def posted_fields(body: Column, names: list[str] = RAW_COLUMNS) -> list[Column]:
-    """Fields of a posted line: split at every comma followed by a space, by position."""
-    parts = F.split(body, ", ")
-    return _fields(parts, names, blank_to_null)
-
-
-def decode_listener_posts(posts: DataFrame) -> DataFrame:
-    """Split each posted body into the 39 raw fields as text, keyed by post id."""
-    return posts.select("post_id", "received_at", *posted_fields(F.col("body")))
+    parts = computed_once(messages, {"_parts": F.split(F.col("value").cast("string"), ",")}, list(keep))
+    fields = dict(zip(READING_COLUMNS, split_field_values(F.col("_parts"))))
+    return computed_once(parts, fields, list(keep))
+
+
+def decode_listener_posts(posts: DataFrame, names: list[str] = RAW_COLUMNS) -> DataFrame:
+    """Split each posted body into raw fields as text (all 39, or those in
+    ``names``), keyed by post id. The body is split once per post."""
+    keep = ["post_id", "received_at"]
+    parts = computed_once(posts, {"_parts": F.split(F.col("body"), ", ")}, keep)
+    fields = {
+        n: blank_to_null(F.try_element_at(F.col("_parts"), F.lit(RAW_COLUMNS.index(n) + 1)))
+        for n in names
+    }
+    return computed_once(parts, fields, keep)
 
 
 def encode_reading_lines(readings: DataFrame, column: str = "line") -> DataFrame:

@@ -137,3 +137,72 @@ def global_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     query, schema = start_snapshot_upsert(readings, f"{folder}/table", f"{folder}/checkpoint")
     query.awaitTermination()
     return read_snapshot(spark, f"{folder}/table", schema)
+
+
+def _over_topic(sql: str) -> str:
+    from drivewatch.plans.messages import TOPIC_READINGS_SQL
+
+    return f"WITH smart_typed AS ({TOPIC_READINGS_SQL}),\nmx AS (SELECT max(epoch_us(date)) AS m FROM smart_typed)\n{sql}"
+
+
+def _closed(sql: str, label: str, micros: int, columns: list[str]) -> str:
+    cols = ", ".join(columns)
+    return (
+        f"SELECT '{label}' AS window_size, {cols} FROM ({sql}) q "
+        f"WHERE epoch_us(window_start) + {micros} <= (SELECT m FROM mx)"
+    )
+
+
+def _global(sql: str, columns: list[str]) -> str:
+    cols = ", ".join(c if c != "window_start" else "CAST(NULL AS TIMESTAMP) AS window_start" for c in columns)
+    return f"SELECT 'global' AS window_size, {cols} FROM ({sql}) q"
+
+
+def _stream_sql() -> dict[str, str]:
+    from drivewatch.plans import failures as q2
+    from drivewatch.plans import power_on_hours as q3
+    from drivewatch.plans import temperature as q1
+
+    day = 86_400_000_000
+    c1, c2, c3 = (STREAM_COLUMNS[k] for k in ("vault_temperature", "failing_vaults", "power_on_hours_quartiles"))
+    return {
+        "vault_temperature": _over_topic(
+            "\nUNION ALL\n".join(
+                [
+                    _closed(q1.VAULT_TEMPERATURE_1D_SQL, "1d", day, c1),
+                    _closed(q1.VAULT_TEMPERATURE_3D_SQL, "3d", 3 * day, c1),
+                    _global(q1.VAULT_TEMPERATURE_GLOBAL_SQL, c1),
+                ]
+            )
+        ),
+        "failing_vaults": _over_topic(
+            "\nUNION ALL\n".join(
+                [
+                    _closed(q2.FAILING_VAULTS_1D_SQL, "1d", day, c2),
+                    _closed(q2.FAILING_VAULTS_3D_SQL, "3d", 3 * day, c2),
+                    _global(q2.FAILING_VAULTS_GLOBAL_SQL, c2),
+                ]
+            )
+        ),
+        "power_on_hours_quartiles": _over_topic(
+            "\nUNION ALL\n".join(
+                [
+                    _closed(q3.POWER_ON_HOURS_QUARTILES_30M_SQL, "30m", 1_800_000_000, c3),
+                    _closed(q3.POWER_ON_HOURS_QUARTILES_1H_SQL, "1h", 3_600_000_000, c3),
+                    _closed(q3.POWER_ON_HOURS_QUARTILES_1D_SQL, "1d", day, c3),
+                ]
+            )
+        ),
+    }
+
+
+_SQL = _stream_sql()
+
+# Query 1 streamed over the topic (closed windows, global snapshot), for DuckDB over topic_messages.
+STREAM_VAULT_TEMPERATURE_SQL = _SQL["vault_temperature"]
+
+# Query 2 streamed over the topic (closed windows, global snapshot), for DuckDB over topic_messages.
+STREAM_FAILING_VAULTS_SQL = _SQL["failing_vaults"]
+
+# Query 3 streamed over the topic (closed windows), for DuckDB over topic_messages.
+STREAM_POWER_ON_HOURS_QUARTILES_SQL = _SQL["power_on_hours_quartiles"]

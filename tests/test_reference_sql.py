@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from drivewatch.plans import exploration, failures, messages, power_on_hours, replay, summary, temperature
+from drivewatch.streaming import jobs as streams
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -101,6 +102,13 @@ MORE_CASES = {
         messages.listener_posts_to_topic,
         messages.LISTENER_POSTS_TO_TOPIC_SQL,
     ),
+    "topic_reading_stream": (streams.topic_reading_stream, messages.TOPIC_READINGS_SQL),
+    "stream_vault_temperature": (streams.stream_vault_temperature, streams.STREAM_VAULT_TEMPERATURE_SQL),
+    "stream_failing_vaults": (streams.stream_failing_vaults, streams.STREAM_FAILING_VAULTS_SQL),
+    "stream_power_on_hours_quartiles": (
+        streams.stream_power_on_hours_quartiles,
+        streams.STREAM_POWER_ON_HOURS_QUARTILES_SQL,
+    ),
 }
 CASES.update(MORE_CASES)
 
