@@ -50,6 +50,6 @@ def duck_for(tables_dir: str):
     return con
 
 
-@pytest.fixture()
+@pytest.fixture(scope="module")
 def scratch():
     return tempfile.mkdtemp(prefix="drivewatch-test-")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from drivewatch.plans import exploration, failures, messages, power_on_hours, replay, summary, temperature
+from drivewatch.plans import exploration, failures, messages, power_on_hours, replay, results, summary, temperature
 from drivewatch.streaming import jobs as streams
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -109,6 +109,8 @@ MORE_CASES = {
         streams.stream_power_on_hours_quartiles,
         streams.STREAM_POWER_ON_HOURS_QUARTILES_SQL,
     ),
+    "batch_results_from_raw": (results.batch_results_from_raw, results.BATCH_RESULTS_FROM_RAW_SQL),
+    "export_results_csv": (results.export_results_csv, results.EXPORT_RESULTS_CSV_SQL),
 }
 CASES.update(MORE_CASES)
 
