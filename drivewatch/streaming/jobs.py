@@ -66,6 +66,31 @@ def run_query_streams(
     return streams
 
 
+def run_all_streams(
+    readings_for,
+    folder: str,
+    delay: str = "0 seconds",
+    entry_column: str | None = None,
+    topic_folder: str | None = None,
+) -> list[ResultStream]:
+    """Start every query at every window size over ``readings_for()`` and wait for all."""
+    streams = []
+    for query in QUERY_SIZES:
+        streams += run_query_streams(
+            readings_for, query, folder, delay=delay, topic_folder=topic_folder, entry_column=entry_column
+        )
+    await_all(streams)
+    return streams
+
+
+def row_counts(spark: SparkSession, streams: list[ResultStream]) -> DataFrame:
+    """Rows written per query and window size (for global, the last snapshot)."""
+    from drivewatch.streaming.results import read_results
+
+    counts = [(s.query, size_label(s.size), read_results(spark, s).count()) for s in streams]
+    return spark.createDataFrame(counts, "query string, window_size string, n_rows bigint")
+
+
 def stream_query_results(spark: SparkSession, tables_dir: str, query: str) -> DataFrame:
     """Run ``query`` as streams over the topic table; rows of every window size."""
     folder = run_folder(spark, f"stream_{query}")
