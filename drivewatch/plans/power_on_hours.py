@@ -192,3 +192,15 @@ POWER_ON_HOURS_QUARTILES_1D_SQL = _quartiles_sql(86_400_000_000, True)
 POOLED_POWER_ON_HOURS_QUARTILES_30M_SQL = _quartiles_sql(1_800_000_000, False)
 POOLED_POWER_ON_HOURS_QUARTILES_1H_SQL = _quartiles_sql(3_600_000_000, False)
 POOLED_POWER_ON_HOURS_QUARTILES_1D_SQL = _quartiles_sql(86_400_000_000, False)
+
+
+def merged_power_on_hours_quartiles_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Query 3 per 1-day window and vault, merged from 30-minute sketches.
+
+    The sketches are built once per 30-minute window and vault; the daily
+    figures merge them, so later days or coarser windows need no reread of
+    the readings. Counts and extremes are exact; quartiles carry the KLL
+    sketch's rank error.
+    """
+    sketches = hours_sketches(read_table(spark, tables_dir, "smart_typed"), "30m", VAULT_LOW, VAULT_HIGH)
+    return merge_hours_sketches(sketches, "1d")

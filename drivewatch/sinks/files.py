@@ -58,8 +58,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv_result(spark, path: str, schema: T.StructType) -> DataFrame:
-    """Read a result folder written by ``write_csv`` with its flattened schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read a result folder written by ``write_csv`` with its flattened schema.
+
+    An unquoted empty field reads as null and a quoted one as the empty
+    string: Spark maps a field equal to ``nullValue`` to null after unquoting,
+    so it is set to a text no field holds.
+    """
+    return spark.read.schema(schema).options(**dict(CSV_OPTIONS, nullValue="\u0000")).csv(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -78,9 +78,15 @@ def encode_reading_lines(readings: DataFrame, column: str = "line") -> DataFrame
     return readings.select(F.to_csv(row, CSV_LINE_OPTIONS).alias(column))
 
 
+# Reading the lines back: an unquoted empty field is null and a quoted one
+# ("") the empty string. Spark's CSV reader maps a field equal to nullValue to
+# null after unquoting, so nullValue is set to a text no field holds.
+CSV_LINE_READ_OPTIONS = dict(CSV_LINE_OPTIONS, nullValue="\u0000", mode="FAILFAST")
+
+
 def decode_reading_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """Read lines written by ``encode_reading_lines`` back into typed readings."""
-    options = dict(CSV_LINE_OPTIONS, mode="FAILFAST")
+    options = CSV_LINE_READ_OPTIONS
     parsed = F.from_csv(F.col(column), ddl(READING_SCHEMA), options)
     return lines.select(parsed.alias("r")).select("r.*")
 
