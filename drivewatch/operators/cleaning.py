@@ -30,7 +30,6 @@ from drivewatch.functions.parsing import (
     parse_finite_double,
     parse_int32,
 )
-from drivewatch.operators.stage import computed_once
 from drivewatch.schemas import RAW_COLUMNS, READING_COLUMNS, REQUIRED_COLUMNS
 
 # Rejection reasons, in the order the checks run.
@@ -55,7 +54,6 @@ STEPS = [
 HEADER_MARK = "vault_id"
 
 _TYPED = "_typed"
-_TEXT = "_text"
 
 
 def narrow_readings(raw: DataFrame, with_temperature: bool = True) -> DataFrame:
@@ -101,20 +99,19 @@ def rejection_reason(text: dict[str, Column], typed: dict[str, Column]) -> Colum
 
 
 def with_checks(df: DataFrame) -> DataFrame:
-    """Add the typed values and ``reason`` to text readings.
+    """Add the typed values (``_typed_*``) and ``reason`` to text readings.
 
     ``df`` must hold the seven reading fields as text; other columns are kept.
-    Every field is parsed once per row (``operators.stage``); the reason and
-    any filter on it read the parsed values.
+    Typed values and reason are one projection, so common parse expressions
+    are evaluated once per row by subexpression elimination; a filter on the
+    reason runs the checks once more ahead of the projection.
     """
     text = {c: blank_to_null(F.col(c)) for c in READING_COLUMNS}
     typed = typed_values(text)
-    parsed = {f"{_TYPED}_{c}": typed[c] for c in READING_COLUMNS}
-    parsed.update({f"{_TEXT}_{c}": text[c] for c in REQUIRED_COLUMNS})
-    staged = computed_once(df, parsed)
-    text_ref = {c: F.col(f"{_TEXT}_{c}") for c in REQUIRED_COLUMNS}
-    typed_ref = {c: F.col(f"{_TYPED}_{c}") for c in READING_COLUMNS}
-    return staged.withColumn("reason", rejection_reason(text_ref, typed_ref))
+    reason = rejection_reason(text, typed)
+    return df.select(
+        "*", *[typed[c].alias(f"{_TYPED}_{c}") for c in READING_COLUMNS], reason.alias("reason")
+    )
 
 
 def typed_columns() -> list[Column]:

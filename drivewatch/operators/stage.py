@@ -7,6 +7,10 @@ it evaluates the same parse once per reference, and the expression tree
 grows with every check built on it. Columns produced by a generator are
 plain attributes that cannot be inlined, so the parse runs exactly once per
 row and later filters stay above it.
+
+The generator has a per-row cost of its own, so it is used for a few cheap
+columns that many later expressions read (a split message and its trimmed
+fields), not for whole batteries of checks.
 """
 
 from __future__ import annotations

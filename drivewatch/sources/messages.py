@@ -53,7 +53,8 @@ def decode_topic_messages(messages: DataFrame, keep: tuple[str, ...] = ("partiti
     """Split each message value into the seven reading fields as text.
 
     Extra fields are ignored; a null or empty value gives seven nulls. The
-    value is split once per message (``operators.stage``).
+    value is split once per message and each field trimmed once
+    (``operators.stage``), so the checks that follow read plain columns.
     """
     parts = computed_once(messages, {"_parts": F.split(F.col("value").cast("string"), ",")}, list(keep))
     fields = dict(zip(READING_COLUMNS, split_field_values(F.col("_parts"))))
@@ -65,11 +66,11 @@ def decode_listener_posts(posts: DataFrame, names: list[str] = RAW_COLUMNS) -> D
     ``names``), keyed by post id. The body is split once per post."""
     keep = ["post_id", "received_at"]
     parts = computed_once(posts, {"_parts": F.split(F.col("body"), ", ")}, keep)
-    fields = {
-        n: blank_to_null(F.try_element_at(F.col("_parts"), F.lit(RAW_COLUMNS.index(n) + 1)))
+    fields = [
+        blank_to_null(F.try_element_at(F.col("_parts"), F.lit(RAW_COLUMNS.index(n) + 1))).alias(n)
         for n in names
-    }
-    return computed_once(parts, fields, keep)
+    ]
+    return parts.select(*keep, *fields)
 
 
 def encode_reading_lines(readings: DataFrame, column: str = "line") -> DataFrame:
