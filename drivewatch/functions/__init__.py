@@ -9,6 +9,7 @@ from drivewatch.functions.parsing import (
     parse_int32,
     integer_part,
     is_finite,
+    safe_cast,
 )
 from drivewatch.functions.scalars import (
     elapsed_days,
@@ -28,6 +29,7 @@ __all__ = [
     "parse_int32",
     "integer_part",
     "is_finite",
+    "safe_cast",
     "elapsed_days",
     "elapsed_seconds",
     "event_day",

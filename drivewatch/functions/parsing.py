@@ -73,3 +73,22 @@ def integer_part(c: Column | str) -> Column:
     """The integer part (towards zero) of a finite double, as an int; null when out of range."""
     c = _col(c)
     return F.when(is_finite(c), c.try_cast("int"))
+
+
+def safe_cast(c: Column | str, data_type: str) -> Column:
+    """Cast reading text to ``string``, ``boolean``, ``int`` or ``double``; text
+    that does not convert is null.
+
+    Integers and doubles follow ``parse_int32`` and ``parse_finite_double``;
+    a boolean is an integer flag, true when non-zero (``"0"`` is false).
+    """
+    c = _col(c)
+    if data_type == "string":
+        return c.cast("string")
+    if data_type == "int":
+        return parse_int32(c)
+    if data_type == "double":
+        return parse_finite_double(c)
+    if data_type == "boolean":
+        return parse_int32(c) != F.lit(0)
+    raise ValueError(f"unsupported type {data_type}")

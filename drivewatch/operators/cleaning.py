@@ -153,3 +153,57 @@ def cleaning_step_counts(raw: DataFrame) -> DataFrame:
         F.col("step"),
         F.col("rows_left").cast("bigint"),
     )
+
+
+def drop_incomplete(df: DataFrame, subset: list[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Drop text readings with a missing (null or empty) required field; a
+    missing temperature survives."""
+    cond = F.lit(True)
+    for c in subset:
+        cond = cond & blank_to_null(c).isNotNull()
+    return df.where(cond)
+
+
+def drop_header_rows(df: DataFrame) -> DataFrame:
+    """Drop header lines repeated inside the data (vault_id holding its own name)."""
+    return df.where(~is_header_row("vault_id"))
+
+
+def drop_bad_timestamps(df: DataFrame) -> DataFrame:
+    """Drop text readings whose event time does not parse."""
+    return df.where(parse_event_time(blank_to_null("date")).isNotNull())
+
+
+def cast_readings(df: DataFrame) -> DataFrame:
+    """Cast the seven text fields to typed readings and drop rows whose failure
+    flag, vault id or power-on hours does not cast; the temperature is null
+    when it is missing or not a number."""
+    typed = typed_values({c: blank_to_null(F.col(c)) for c in READING_COLUMNS})
+    cast = df.select(*[typed[c].alias(c) for c in READING_COLUMNS])
+    return cast.where(
+        F.col("failure").isNotNull() & F.col("vault_id").isNotNull() & F.col("s9_power_on_hours").isNotNull()
+    )
+
+
+def clean_readings_stepwise(raw: DataFrame) -> DataFrame:
+    """The cleaning steps one after another (narrow, incomplete, header, bad
+    time, cast); the same rows as ``clean_readings``."""
+    return (
+        raw.transform(narrow_readings)
+        .transform(drop_incomplete)
+        .transform(drop_header_rows)
+        .transform(drop_bad_timestamps)
+        .transform(cast_readings)
+    )
+
+
+def vault_range(df: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Readings of vaults ``lo`` to ``hi``, both inclusive (for batch input;
+    streams use ``operators.scope``)."""
+    return df.where(F.col("vault_id").between(lo, hi))
+
+
+def failed_readings(df: DataFrame) -> DataFrame:
+    """Readings that report a failure (for batch input; streams aggregate all
+    rows conditionally so healthy readings still advance event time)."""
+    return df.where(F.col("failure") == F.lit(1))

@@ -37,3 +37,8 @@ def rank_vaults(
         counts = counts.orderBy(*order).limit(k)
     ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
+def top_vaults(counts: DataFrame, k: int = 10, metric: str = "failures") -> DataFrame:
+    """The ``k`` highest-ranked vaults per window (or overall), with ``rank``."""
+    return rank_vaults(counts, k, metric)

@@ -9,7 +9,7 @@ built with ``F.window`` so that the watermark can close it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Window sizes by short name.
@@ -47,3 +47,10 @@ def window_start_column(size: str | None) -> list[Column]:
     if size is None:
         return []
     return [F.col("window.start").alias("window_start")]
+
+
+def emit_on_close(readings: DataFrame, delay: str = "0 seconds", time_column: str = "date") -> DataFrame:
+    """Declare event time on a stream so windowed results are emitted once,
+    when event time passes a window's end plus ``delay``; rows arriving later
+    for a closed window are dropped and counted as late."""
+    return readings.withWatermark(time_column, delay)

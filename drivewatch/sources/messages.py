@@ -49,6 +49,25 @@ def topic_fields(value_text: Column, names: list[str] = READING_COLUMNS) -> list
     return [c.alias(n) for n, c in zip(names, values)]
 
 
+def decode_csv(
+    messages: DataFrame,
+    names: list[str] = READING_COLUMNS,
+    column: str = "value",
+    keep: tuple[str, ...] = ("partition", "offset"),
+) -> DataFrame:
+    """Turn comma-separated messages into text columns by position.
+
+    ``names`` are the columns in message order; white space around a field is
+    removed, an empty or missing field is null and extra fields are ignored.
+    The message is split once and each field trimmed once
+    (``operators.stage``); casting is left to the checks that follow.
+    """
+    text = F.col(column).cast("string")
+    parts = computed_once(messages, {"_parts": F.split(text, ",")}, list(keep))
+    fields = dict(zip(names, split_field_values(F.col("_parts"), len(names))))
+    return computed_once(parts, fields, list(keep))
+
+
 def decode_topic_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Split each message value into the seven reading fields as text.
 
@@ -56,9 +75,7 @@ def decode_topic_messages(messages: DataFrame, keep: tuple[str, ...] = ("partiti
     value is split once per message and each field trimmed once
     (``operators.stage``), so the checks that follow read plain columns.
     """
-    parts = computed_once(messages, {"_parts": F.split(F.col("value").cast("string"), ",")}, list(keep))
-    fields = dict(zip(READING_COLUMNS, split_field_values(F.col("_parts"))))
-    return computed_once(parts, fields, list(keep))
+    return decode_csv(messages, READING_COLUMNS, "value", keep)
 
 
 def decode_listener_posts(posts: DataFrame, names: list[str] = RAW_COLUMNS) -> DataFrame:

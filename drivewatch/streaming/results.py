@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from drivewatch.operators.windows import emit_on_close
 from drivewatch.plans.failures import TOP_K, failure_counts, leaderboard
 from drivewatch.plans.power_on_hours import power_on_hours_quartiles
 from drivewatch.plans.temperature import vault_temperature
@@ -105,7 +106,7 @@ def start_result_stream(
     message of its query's output topic.
     """
     spark = readings.sparkSession
-    watermarked = readings.withWatermark("date", delay)
+    watermarked = emit_on_close(readings, delay)
     frame = result_frame(watermarked, query, size, entry_column)
     label = size_label(size)
     finished_schema = finish_batch(query, spark.createDataFrame([], frame.schema)).schema
