@@ -8,7 +8,7 @@ each a single scan with one aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drivewatch.functions.parsing import blank_to_null
@@ -19,6 +19,9 @@ from drivewatch.session import run_folder
 from drivewatch.sources.files import read_table
 
 
+PROFILE_SCHEMA = "metric string, column_name string, value string"
+
+
 def _metric(name: str, column: str | None, value) -> Column:
     return F.struct(
         F.lit(name).alias("metric"),
@@ -87,18 +90,64 @@ def profile_clean(readings: DataFrame, raw: DataFrame) -> DataFrame:
     return after.unionByName(bad_vaults)
 
 
+def _raw_metrics(raw: DataFrame) -> list[Column]:
+    aggs = [
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(cleaning.is_header_row("vault_id")).alias("header_rows"),
+        F.count_if(has_hyphen("serial_number")).alias("hyphenated_serials"),
+    ]
+    return aggs + [F.count_if(blank_to_null(c).isNull()).alias(f"null_{c}") for c in RAW_COLUMNS]
+
+
+def _clean_metrics() -> list[Column]:
+    aggs = [
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("s9_power_on_hours") < 1).alias("low_hours"),
+        F.count_if(has_fraction("s9_power_on_hours")).alias("fractional_hours"),
+    ]
+    return aggs + [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in READING_COLUMNS]
+
+
+def _profile_rows(values: dict, columns: list[str], types: dict[str, str], extra: list[str]) -> list[tuple]:
+    rows = [(name, None, str(values[name])) for name in ["rows"] + extra]
+    for c in columns:
+        rows.append(("null_count", c, str(values[f"null_{c}"])))
+        rows.append(("data_type", c, types[c]))
+    return rows
+
+
 def explore_and_clean(raw: DataFrame, output: str) -> DataFrame:
     """Profile, clean, write and re-profile raw readings.
 
-    Writes ``{output}/readings`` (typed readings, Parquet), and the profiles
-    ``{output}/profile_before`` and ``{output}/profile_after``. Returns the
-    written typed readings.
+    Writes ``{output}/readings`` (typed readings, Parquet) and the profiles
+    ``{output}/profile_before`` and ``{output}/profile_after`` as
+    ``(metric, column_name, value)`` rows. Both profiles are observed during
+    the one pass that writes the readings (``DataFrame.observe``); only the
+    report of non-integer vault ids reads the raw vault ids again. Returns
+    the written typed readings.
     """
     spark = raw.sparkSession
-    profile_raw(raw).write.mode("overwrite").parquet(f"{output}/profile_before")
-    cleaning.clean_readings(raw).write.mode("overwrite").parquet(f"{output}/readings")
+    before, after = Observation("profile_before"), Observation("profile_after")
+    observed = raw.observe(before, *_raw_metrics(raw))
+    clean = cleaning.clean_readings(observed).observe(after, *_clean_metrics())
+    clean.write.mode("overwrite").parquet(f"{output}/readings")
     readings = spark.read.parquet(f"{output}/readings")
-    profile_clean(readings, raw).write.mode("overwrite").parquet(f"{output}/profile_after")
+
+    raw_types = {c: profiling.type_name(raw.schema[c].dataType) for c in RAW_COLUMNS}
+    rows = _profile_rows(before.get, RAW_COLUMNS, raw_types, ["header_rows", "hyphenated_serials"])
+    spark.createDataFrame(rows, PROFILE_SCHEMA).write.mode("overwrite").parquet(f"{output}/profile_before")
+
+    typed_types = {c: profiling.type_name(readings.schema[c].dataType) for c in READING_COLUMNS}
+    values = dict(after.get)
+    rows = _profile_rows(values, READING_COLUMNS, typed_types, ["low_hours", "fractional_hours"])
+    rows.append(("cells", None, str(values["rows"] * len(READING_COLUMNS))))
+    bad_vaults = profiling.non_integer_values(raw).select(
+        F.lit("non_integer_vault_id").alias("metric"),
+        F.col("value").alias("column_name"),
+        F.col("n_rows").cast("string").alias("value"),
+    )
+    profile = spark.createDataFrame(rows, PROFILE_SCHEMA).unionByName(bad_vaults)
+    profile.write.mode("overwrite").parquet(f"{output}/profile_after")
     return readings
 
 
