@@ -45,6 +45,7 @@ def run_query_streams(
     topic_folder: str | None = None,
     entry_column: str | None = None,
     trigger: dict | None = None,
+    csv: bool = True,
 ) -> list[ResultStream]:
     """Start one stream per window size of ``query``; ``readings_for()`` gives a fresh reading stream."""
     streams = []
@@ -61,6 +62,7 @@ def run_query_streams(
                 trigger=trigger,
                 topic_folder=topic_folder,
                 entry_column=entry_column,
+                csv=csv,
             )
         )
     return streams
@@ -72,12 +74,19 @@ def run_all_streams(
     delay: str = "0 seconds",
     entry_column: str | None = None,
     topic_folder: str | None = None,
+    csv: bool = True,
 ) -> list[ResultStream]:
     """Start every query at every window size over ``readings_for()`` and wait for all."""
     streams = []
     for query in QUERY_SIZES:
         streams += run_query_streams(
-            readings_for, query, folder, delay=delay, topic_folder=topic_folder, entry_column=entry_column
+            readings_for,
+            query,
+            folder,
+            delay=delay,
+            topic_folder=topic_folder,
+            entry_column=entry_column,
+            csv=csv,
         )
     await_all(streams)
     return streams

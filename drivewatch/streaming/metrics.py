@@ -84,7 +84,10 @@ def throughput(progress: DataFrame) -> DataFrame:
 def late_drops(progress: DataFrame) -> DataFrame:
     """Readings dropped as late, and readings read, per query and window size.
 
-    Query names are ``{query}_{window size}``.
+    Query names are ``{query}_{window size}``. Spark drops an input row when
+    its window ended at or before the watermark of the previous micro-batch
+    (the current one only evicts), and counts dropped rows after map-side
+    partial aggregation, so ``dropped_rows`` is a lower bound on readings.
     """
     split = F.split(F.col("query"), "_")
     return progress.groupBy("query").agg(
@@ -114,3 +117,4 @@ def latency_summary(latencies: DataFrame) -> DataFrame:
         F.percentile("latency_seconds", 0.95).alias("p95_seconds"),
         F.max("latency_seconds").alias("max_seconds"),
     )
+

@@ -97,13 +97,15 @@ def start_result_stream(
     trigger: dict | None = None,
     topic_folder: str | None = None,
     entry_column: str | None = None,
+    csv: bool = True,
 ) -> ResultStream:
     """Start the stream of ``query`` at ``size`` over streaming typed readings.
 
     ``trigger`` defaults to ``availableNow`` (process what is there, then
     stop); pass ``{"processingTime": "1 minute"}`` for a continuous job.
     With ``topic_folder``, each result row is also published as a JSON
-    message of its query's output topic.
+    message of its query's output topic. ``csv=False`` skips the CSV copy
+    (for runs that only measure).
     """
     spark = readings.sparkSession
     watermarked = emit_on_close(readings, delay)
@@ -120,7 +122,8 @@ def start_result_stream(
         target = f"{output}/rows/batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(target)
         written = batch.sparkSession.read.schema(finished_schema).parquet(target)
-        write_csv(written, f"{output}/csv/batch_id={batch_id}")
+        if csv:
+            write_csv(written, f"{output}/csv/batch_id={batch_id}")
         if topic_folder:
             labelled = written.select(F.lit(label).alias("window_size"), *written.columns)
             messages = json_messages(labelled.drop("last_entry", "emitted_at"), OUTPUT_TOPICS[query])
