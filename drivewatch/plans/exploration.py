@@ -421,3 +421,37 @@ SELECT *, gap_seconds / 86400.0 AS gap_days FROM (
   FROM ({CLEAN_RAW_READINGS_SQL}) c
 ) g
 """
+
+# Missing values (null or empty) per raw column, for DuckDB over smart_raw.
+RAW_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, "
+    f"count(*) FILTER (WHERE {c} IS NULL OR {c} = '') AS null_count FROM smart_raw"
+    for i, c in enumerate(RAW_COLUMNS)
+)
+
+# Null counts of the reading columns before and after cleaning, for DuckDB over smart_raw.
+CLEANING_PROFILE_SQL = f"""
+WITH k AS ({CHECKED_RAW_SQL})
+""" + "\nUNION ALL\n".join(
+    [
+        f"SELECT 'raw' AS stage, '{c}' AS column_name, count(*) AS n_rows, "
+        f"count(*) FILTER (WHERE {c} IS NULL OR {c} = '') AS null_count, "
+        f"count(*) FILTER (WHERE vault_id = 'vault_id') AS header_rows FROM k"
+        for c in READING_COLUMNS
+    ]
+    + [
+        f"SELECT 'clean' AS stage, '{c}' AS column_name, count(*) AS n_rows, "
+        f"count(*) FILTER (WHERE {typed} IS NULL) AS null_count, 0 AS header_rows "
+        f"FROM k WHERE reason IS NULL"
+        for c, typed in zip(
+            READING_COLUMNS, ["c_date", "t_serial", "t_model", "c_failure", "c_vault", "c_hours", "c_temp"]
+        )
+    ]
+)
+
+# The first five clean readings in the order of all columns, nulls first, for DuckDB over smart_raw.
+PREVIEW_CLEAN_READINGS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {", ".join(c + " NULLS FIRST" for c in READING_COLUMNS)}) AS INTEGER) AS row_no, *
+FROM (SELECT * FROM ({CLEAN_RAW_READINGS_SQL}) c
+      ORDER BY {", ".join(c + " NULLS FIRST" for c in READING_COLUMNS)} LIMIT 5) p
+"""

@@ -111,6 +111,9 @@ MORE_CASES = {
     ),
     "batch_results_from_raw": (results.batch_results_from_raw, results.BATCH_RESULTS_FROM_RAW_SQL),
     "export_results_csv": (results.export_results_csv, results.EXPORT_RESULTS_CSV_SQL),
+    "raw_null_counts": (exploration.raw_null_counts, exploration.RAW_NULL_COUNTS_SQL),
+    "cleaning_profile": (exploration.cleaning_profile, exploration.CLEANING_PROFILE_SQL),
+    "preview_clean_readings": (exploration.preview_clean_readings, exploration.PREVIEW_CLEAN_READINGS_SQL),
 }
 CASES.update(MORE_CASES)
 
