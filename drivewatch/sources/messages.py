@@ -3,7 +3,7 @@
 Two text layouts exist. A topic message carries the seven reading fields
 separated by commas, with optional white space around each. A posted line
 carries all 39 raw fields separated by a comma and one space, unquoted.
-Both decoders split by position and judge nothing; checks come after.
+Both decoders split by position and check nothing; checks come after.
 """
 
 from __future__ import annotations
