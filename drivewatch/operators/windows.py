@@ -42,6 +42,13 @@ def group_keys(size: str | None, *keys: str, time_column: str = "date") -> list[
     return [tumbling(size, time_column).alias("window")] + columns
 
 
+def global_window(df: DataFrame, *keys: str):
+    """One window over all readings: a grouping by ``keys`` (default the vault)
+    only. On a stream it keeps running state per key (complete or update
+    output mode)."""
+    return df.groupBy(*(keys or ("vault_id",)))
+
+
 def window_start_column(size: str | None) -> list[Column]:
     """``window_start`` of a grouped result, or nothing for the global window."""
     if size is None:

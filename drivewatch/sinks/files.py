@@ -19,7 +19,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -70,3 +69,24 @@ def read_csv_result(spark, path: str, schema: T.StructType) -> DataFrame:
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a Parquet table; reruns overwrite."""
     df.write.mode(mode).parquet(path)
+
+
+def sink_csv(df: DataFrame, path: str, checkpoint: str | None = None, trigger: dict | None = None):
+    """Write results as CSV with a header, batch or streaming.
+
+    A batch frame is written (overwriting) to ``path``. A stream is written
+    from ``foreachBatch`` into ``path/batch_id=N``, overwritten when a batch is
+    retried, so a restart from ``checkpoint`` neither loses nor repeats rows;
+    returns the started query.
+    """
+    if not df.isStreaming:
+        write_csv(df, path)
+        return None
+    if checkpoint is None:
+        raise ValueError("a streaming CSV sink needs a checkpoint folder")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_csv(batch, f"{path}/batch_id={batch_id}")
+
+    writer = df.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

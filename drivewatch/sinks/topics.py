@@ -62,3 +62,15 @@ def stream_to_kafka(records: DataFrame, servers: str, checkpoint: str):
         .option("checkpointLocation", checkpoint)
         .start()
     )
+
+
+def sink_kafka_json(results: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
+    """Publish result rows as JSON messages to ``topic``: in one batch, or as a
+    checkpointed stream (returns the started query)."""
+    records = json_messages(results, topic).select(F.lit(None).cast("binary").alias("key"), "value", "topic")
+    if not results.isStreaming:
+        publish_kafka(records, servers)
+        return None
+    if checkpoint is None:
+        raise ValueError("a streaming Kafka sink needs a checkpoint folder")
+    return stream_to_kafka(records, servers, checkpoint)

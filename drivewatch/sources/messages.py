@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from drivewatch.functions.parsing import blank_to_null
 from drivewatch.operators.stage import computed_once
@@ -51,17 +52,20 @@ def topic_fields(value_text: Column, names: list[str] = READING_COLUMNS) -> list
 
 def decode_csv(
     messages: DataFrame,
-    names: list[str] = READING_COLUMNS,
+    names: list[str] | T.StructType = READING_COLUMNS,
     column: str = "value",
     keep: tuple[str, ...] = ("partition", "offset"),
 ) -> DataFrame:
     """Turn comma-separated messages into text columns by position.
 
-    ``names`` are the columns in message order; white space around a field is
+    ``names`` are the columns in message order (or a schema, whose field
+    names are used); white space around a field is
     removed, an empty or missing field is null and extra fields are ignored.
     The message is split once and each field trimmed once
     (``operators.stage``); casting is left to the checks that follow.
     """
+    if isinstance(names, T.StructType):
+        names = [f.name for f in names.fields]
     text = F.col(column).cast("string")
     parts = computed_once(messages, {"_parts": F.split(text, ",")}, list(keep))
     fields = dict(zip(names, split_field_values(F.col("_parts"), len(names))))
@@ -90,10 +94,20 @@ def decode_listener_posts(posts: DataFrame, names: list[str] = RAW_COLUMNS) -> D
     return parts.select(*keep, *fields)
 
 
+def encode_csv(df: DataFrame, column: str = "value", columns: list[str] | None = None) -> DataFrame:
+    """Render each row as one standard CSV line (no header) in ``column``.
+
+    Fields are quoted only when they hold a comma, quote or line break, inner
+    quotes are doubled, white space is kept, a null is an empty field and an
+    empty string is ``""``; timestamps are UTC with microseconds.
+    """
+    row = F.struct(*[F.col(c) for c in (columns or df.columns)])
+    return df.select(F.to_csv(row, CSV_LINE_OPTIONS).alias(column))
+
+
 def encode_reading_lines(readings: DataFrame, column: str = "line") -> DataFrame:
     """Render each typed reading as one standard CSV line without a header."""
-    row = F.struct(*[F.col(c) for c in READING_COLUMNS])
-    return readings.select(F.to_csv(row, CSV_LINE_OPTIONS).alias(column))
+    return encode_csv(readings, column, READING_COLUMNS)
 
 
 # Reading the lines back: an unquoted empty field is null and a quoted one

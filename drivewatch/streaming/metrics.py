@@ -103,10 +103,7 @@ def late_drops(progress: DataFrame) -> DataFrame:
 
 def result_latencies(results: DataFrame) -> DataFrame:
     """Latency of each emitted result, in seconds."""
-    return results.withColumn(
-        "latency_seconds",
-        (F.unix_micros("emitted_at") - F.unix_micros("last_entry")) / F.lit(1e6),
-    )
+    return with_latency(results)
 
 
 def latency_summary(latencies: DataFrame) -> DataFrame:
@@ -118,3 +115,11 @@ def latency_summary(latencies: DataFrame) -> DataFrame:
         F.max("latency_seconds").alias("max_seconds"),
     )
 
+
+
+def with_latency(results: DataFrame, last_entry: str = "last_entry", emitted_at: str = "emitted_at") -> DataFrame:
+    """Add ``latency_seconds`` to emitted results carrying their latest entry
+    time (``result_frame(..., entry_column=...)``) and their emit time."""
+    return results.withColumn(
+        "latency_seconds", (F.unix_micros(emitted_at) - F.unix_micros(last_entry)) / F.lit(1e6)
+    )
