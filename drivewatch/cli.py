@@ -55,7 +55,7 @@ def _messages(spark, args):
 
     if args.servers:
         return stream_kafka(spark, args.servers, args.topic, args.starting_offsets, args.group_prefix)
-    return stream_topic_files(spark, args.topic_folder, files_per_trigger=args.files_per_trigger)
+    return stream_topic_files(spark, args.topic_folder, args.topic_glob, args.files_per_trigger)
 
 
 def _wait(queries, work: str, name: str, poll_seconds: float = 5.0) -> None:
@@ -119,7 +119,7 @@ def start(args) -> None:
         _wait([query], args.work, args.name)
     else:
         raise SystemExit(f"unknown job {args.name}")
-    spark.stop()
+    return spark
 
 
 def stop(args) -> None:
@@ -144,6 +144,7 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--starting-offsets", default="latest")
     s.add_argument("--group-prefix", default="drivewatch")
     s.add_argument("--topic-folder")
+    s.add_argument("--topic-glob", help="only files of the topic folder matching this name pattern")
     s.add_argument("--files-per-trigger", type=int, default=1)
     s.add_argument("--delay", default="0 seconds")
     s.add_argument("--trigger", default="30 seconds")
@@ -158,7 +159,7 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = parser().parse_args(argv)
     if args.command == "start":
-        start(args)
+        start(args).stop()
     else:
         stop(args)
 
