@@ -176,7 +176,8 @@ def global_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _over_topic(sql: str) -> str:
     from drivewatch.plans.messages import TOPIC_READINGS_SQL
 
-    return f"WITH smart_typed AS ({TOPIC_READINGS_SQL}),\nmx AS (SELECT max(epoch_us(date)) AS m FROM smart_typed)\n{sql}"
+    readings = f"SELECT * REPLACE (timezone('UTC', date) AS date) FROM ({TOPIC_READINGS_SQL}) r"
+    return f"WITH smart_typed AS ({readings}),\nmx AS (SELECT max(epoch_us(date)) AS m FROM smart_typed)\n{sql}"
 
 
 def _closed(sql: str, label: str, micros: int, columns: list[str]) -> str:

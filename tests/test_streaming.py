@@ -98,3 +98,29 @@ def test_global_snapshot_upserts_by_vault(spark, tmp_path):
     assert set(rows) == {1000, 1001}
     assert rows[1000]["n_events"] == 2 and rows[1001]["n_events"] == 1
     assert rows[1000]["batch_id"] > rows[1001]["batch_id"]
+
+
+def test_topic_jobs_agree_with_batch(spark, sf001):
+    import json
+
+    from drivewatch.plans.messages import topic_readings
+    from drivewatch.plans.temperature import vault_temperature
+    from drivewatch.sources.files import read_table
+    from drivewatch.streaming import jobs
+    from tests.compare import spark_rows
+
+    readings = topic_readings(read_table(spark, sf001, "topic_messages"))
+    snapshot = jobs.global_snapshot_upsert(spark, sf001)
+    assert spark_rows(snapshot.drop("batch_id")) == spark_rows(vault_temperature(readings, None))
+
+    messages = jobs.stream_results_to_topics(spark, sf001)
+    assert {r["topic"] for r in messages.select("topic").distinct().collect()} == {
+        "query1_out", "query2_out", "query3_out",
+    }
+    published = [json.loads(r["value"]) for r in messages.where("topic = 'query1_out'").collect()]
+    streamed = jobs.stream_vault_temperature(spark, sf001).collect()
+    assert len(published) == len(streamed)
+    keys = {(p["window_size"], p.get("window_start"), p["vault_id"], p["n_events"]) for p in published}
+    for r in streamed:
+        start = r["window_start"].strftime("%Y-%m-%dT%H:%M:%S.%fZ") if r["window_start"] else None
+        assert (r["window_size"], start, r["vault_id"], r["n_events"]) in keys
