@@ -15,9 +15,10 @@ conditionally and drops vaults without failures afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from drivewatch.functions.scalars import event_day
 from drivewatch.operators.aggregates import failed_disks, failure_count, is_failure
 from drivewatch.operators.ranking import rank_vaults
 from drivewatch.operators.windows import group_keys, window_start_column
@@ -78,6 +79,38 @@ def flatten_failed_disks(results: DataFrame) -> DataFrame:
     return results.select(*columns, disks.alias("disks"))
 
 
+def failure_streaks(readings: DataFrame) -> DataFrame:
+    """Runs of consecutive UTC days on which a vault had at least one failure.
+
+    Failure rows are counted per (day, vault) first, so the window that
+    follows sees at most one row per vault and day; within a vault, a day
+    minus its rank is constant along a run of consecutive days, which
+    identifies the run.
+    """
+    daily = (
+        readings.where(is_failure())
+        .groupBy(event_day("date").alias("day"), "vault_id")
+        .agg(F.count(F.lit(1)).alias("failures"))
+    )
+    rank = F.row_number().over(Window.partitionBy("vault_id").orderBy("day"))
+    islands = daily.withColumn("_run", F.date_sub("day", rank))
+    return (
+        islands.groupBy("vault_id", "_run")
+        .agg(
+            F.min("day").alias("streak_start"),
+            F.max("day").alias("streak_end"),
+            F.count(F.lit(1)).alias("days"),
+            F.sum("failures").alias("failures"),
+        )
+        .drop("_run")
+    )
+
+
+def vault_failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive days with failures, per vault, over the typed readings."""
+    return failure_streaks(read_table(spark, tables_dir, "smart_typed"))
+
+
 def failing_vaults_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Query 2 per 1-day window."""
     return top_failing_vaults(read_table(spark, tables_dir, "smart_typed"), "1d")
@@ -153,3 +186,16 @@ SELECT make_timestamp(w) AS window_start,
 FROM (SELECT {w} AS w, vault_id, count(*) AS failures
       FROM smart_typed WHERE failure = 1 GROUP BY ALL) c
 """.format(w=_BUCKET.format(us=86_400_000_000))
+
+# Runs of consecutive failure days per vault, for DuckDB over the smart_typed view.
+VAULT_FAILURE_STREAKS_SQL = """
+WITH d AS (
+  SELECT CAST(timezone('UTC', date) AS DATE) AS day, vault_id, count(*) AS failures
+  FROM smart_typed WHERE failure = 1 GROUP BY ALL
+), r AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY vault_id ORDER BY day) AS INTEGER) AS run FROM d
+)
+SELECT vault_id, min(day) AS streak_start, max(day) AS streak_end, count(*) AS days,
+       sum(failures)::BIGINT AS failures
+FROM r GROUP BY vault_id, run
+"""

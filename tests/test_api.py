@@ -51,3 +51,16 @@ def test_projection_and_global_window(spark, sf001):
     assert len(project_readings(raw).columns) == 7
     typed = read_table(spark, sf001, "smart_typed")
     assert global_window(typed).count().count() == typed.select("vault_id").distinct().count()
+
+
+def test_validation_fails_on_wrong_schema(spark, sf001):
+    import pytest
+
+    from drivewatch.operators.profiling import typed_readings_validation
+
+    typed = read_table(spark, sf001, "smart_typed")
+    with pytest.raises(ValueError):
+        typed_readings_validation(typed.drop("model"))
+    with pytest.raises(ValueError):
+        typed_readings_validation(typed.withColumn("vault_id", typed["vault_id"].cast("string")))
+    assert typed_readings_validation(typed).count() == 8

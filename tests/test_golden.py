@@ -103,3 +103,19 @@ def test_q3_per_vault(golden):
 def test_q3_pooled(golden):
     pooled = _rows(power_on_hours_quartiles(golden, "1h", by_vault=False), "window_start")
     assert pooled == [(_ts("2024-01-03T00:00:00"), 5, 10.0, 20.0, 30.0, 40.0, 50.0)]
+
+
+def test_failure_streaks_brute_force(spark):
+    from drivewatch.plans.failures import failure_streaks
+
+    # Failure days made up for the test: two runs for vault 1, one isolated day for vault 2.
+    days = {1: [1, 2, 3, 5, 6], 2: [4]}
+    rows = []
+    for vault, ds in days.items():
+        for d in ds:
+            rows.append((dt.datetime(2024, 1, d, 10), f"S{vault}{d}", "M", 1, vault, 1.0, None))
+            rows.append((dt.datetime(2024, 1, d, 11), f"T{vault}{d}", "M", 0, vault, 1.0, None))
+    rows.append((dt.datetime(2024, 1, 2, 12), "S12b", "M", 1, 1, 1.0, None))
+    got = sorted(tuple(r) for r in failure_streaks(spark.createDataFrame(rows, READING_SCHEMA)).collect())
+    day = [None] + [dt.date(2024, 1, n) for n in range(1, 7)]
+    assert got == [(1, day[1], day[3], 3, 4), (1, day[5], day[6], 2, 2), (2, day[4], day[4], 1, 1)]

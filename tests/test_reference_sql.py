@@ -114,6 +114,7 @@ MORE_CASES = {
     "raw_null_counts": (exploration.raw_null_counts, exploration.RAW_NULL_COUNTS_SQL),
     "cleaning_profile": (exploration.cleaning_profile, exploration.CLEANING_PROFILE_SQL),
     "preview_clean_readings": (exploration.preview_clean_readings, exploration.PREVIEW_CLEAN_READINGS_SQL),
+    "vault_failure_streaks": (failures.vault_failure_streaks, failures.VAULT_FAILURE_STREAKS_SQL),
 }
 CASES.update(MORE_CASES)
 
