@@ -123,14 +123,16 @@ def explore_and_clean(raw: DataFrame, output: str) -> DataFrame:
     ``{output}/profile_before`` and ``{output}/profile_after`` as
     ``(metric, column_name, value)`` rows. Both profiles are observed during
     the one pass that writes the readings (``DataFrame.observe``); only the
-    report of non-integer vault ids reads the raw vault ids again. Returns
-    the written typed readings.
+    report of non-integer vault ids reads the raw vault ids again. Each
+    written file is sorted by vault and time (no shuffle), so Parquet
+    row-group statistics let vault-range queries skip most of the table.
+    Returns the written typed readings.
     """
     spark = raw.sparkSession
     before, after = Observation("profile_before"), Observation("profile_after")
     observed = raw.observe(before, *_raw_metrics(raw))
     clean = cleaning.clean_readings(observed).observe(after, *_clean_metrics())
-    clean.write.mode("overwrite").parquet(f"{output}/readings")
+    clean.sortWithinPartitions("vault_id", "date").write.mode("overwrite").parquet(f"{output}/readings")
     readings = spark.read.parquet(f"{output}/readings")
 
     raw_types = {c: profiling.type_name(raw.schema[c].dataType) for c in RAW_COLUMNS}
