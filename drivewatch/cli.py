@@ -19,7 +19,9 @@ Jobs:
   Parquet tables and CSV folders;
 * ``topic_reading_stream``: decode the input topic into a readings table;
 * ``stream_queries``: the three queries as streams over the input topic,
-  results as CSV (and JSON topics with ``--publish``);
+  results as CSV (and JSON topics with ``--publish``); with
+  ``--readings-table`` they read the table ``topic_reading_stream`` appends
+  to, so each message is decoded once for all nine streams;
 * ``csv_ingest``: append cleaned readings of CSV files landing in ``--landing``.
 
 The input topic is Kafka (``--servers``, ``--topic``, ``--starting-offsets``)
@@ -96,13 +98,20 @@ def start(args) -> None:
         _wait([query], args.work, args.name)
     elif args.name == "stream_queries":
         from drivewatch.streaming.jobs import run_query_streams
-        from drivewatch.streaming.readings import reading_stream
+        from drivewatch.streaming.readings import reading_stream, readings_table_stream
         from drivewatch.streaming.results import QUERY_SIZES
 
+        if args.readings_table:
+            def readings_for():
+                return readings_table_stream(spark, args.readings_table, args.files_per_trigger)
+        else:
+            def readings_for():
+                return reading_stream(_messages(spark, args), None)
+
         handles = []
         for query in QUERY_SIZES:
             handles += run_query_streams(
-                lambda: reading_stream(_messages(spark, args), None),
+                readings_for,
                 query,
                 folder,
                 delay=args.delay,
@@ -138,6 +147,10 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--raw")
     s.add_argument("--raw-format", default="csv", choices=["csv", "parquet"])
     s.add_argument("--readings")
+    s.add_argument(
+        "--readings-table",
+        help="stream_queries: read the decoded readings table of topic_reading_stream instead of the topic",
+    )
     s.add_argument("--landing")
     s.add_argument("--servers")
     s.add_argument("--topic", default="disk-readings")

@@ -48,3 +48,25 @@ def start_reading_table(
         .queryName("topic_reading_stream")
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def readings_table_stream(spark: SparkSession, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The readings table written by ``start_reading_table``, read as a stream.
+
+    The table's commit log lists only completed files, so each decoded
+    reading is read exactly once; downstream query streams then share one
+    decoding of the topic.
+    """
+    from drivewatch.schemas import READING_SCHEMA
+    from drivewatch.sources.files import stream_parquet
+    from pyspark.sql import types as T
+
+    schema = T.StructType(
+        [
+            T.StructField("partition", T.IntegerType()),
+            T.StructField("offset", T.LongType()),
+            T.StructField("ingest_time", T.TimestampType()),
+            *READING_SCHEMA.fields,
+        ]
+    )
+    return stream_parquet(spark, table, schema, files_per_trigger=files_per_trigger)

@@ -37,3 +37,22 @@ def test_stream_job_stops_on_request(spark, sf001, tmp_path):
     runner.join(timeout=60)
     assert not runner.is_alive()
     assert spark.read.parquet(f"{work}/topic_reading_stream/readings").count() > 0
+
+
+def test_queries_from_decoded_table(spark, sf001, tmp_path):
+    from drivewatch.streaming.readings import readings_table_stream, start_reading_table, topic_table_stream
+    from drivewatch.streaming.results import read_results, start_result_stream
+
+    table = str(tmp_path / "readings")
+    start_reading_table(topic_table_stream(spark, sf001), table, str(tmp_path / "ckpt")).awaitTermination()
+    stream = start_result_stream(
+        readings_table_stream(spark, table), "failing_vaults", None, str(tmp_path / "out"), str(tmp_path / "ckpt2")
+    )
+    stream.handle.awaitTermination()
+    from drivewatch.plans.failures import top_failing_vaults
+    from drivewatch.plans.messages import topic_readings
+    from drivewatch.sources.files import read_table
+    from tests.compare import spark_rows
+
+    batch = top_failing_vaults(topic_readings(read_table(spark, sf001, "topic_messages")), None)
+    assert spark_rows(read_results(spark, stream)) == spark_rows(batch)
