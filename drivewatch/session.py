@@ -13,7 +13,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC rendering, ANSI casts, adaptive execution.
+# The parsing stages of cleaning generate large methods; above 8,000 bytes of
+# bytecode HotSpot does not JIT-compile a method, so whole-stage code that
+# large is split back into per-operator code instead of being interpreted.
 SESSION_DEFAULTS = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
