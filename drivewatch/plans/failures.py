@@ -111,6 +111,36 @@ def vault_failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failure_streaks(read_table(spark, tables_dir, "smart_typed"))
 
 
+def model_failure_rates(readings: DataFrame) -> DataFrame:
+    """Per drive model: drives, drive-days observed, failures and the
+    annualized failure rate (failures per drive-year, in percent).
+
+    A drive-day is a (serial, UTC day) with at least one reading. Readings
+    are first reduced to one row per (model, serial, day), combining map-side,
+    then summed per model, so a dominant model is aggregated in parallel.
+    Model text is compared exactly.
+    """
+    per_day = readings.groupBy("model", "serial_number", event_day("date").alias("day")).agg(
+        F.count_if(is_failure()).alias("_failures")
+    )
+    per_drive = per_day.groupBy("model", "serial_number").agg(
+        F.count(F.lit(1)).alias("_days"), F.sum("_failures").alias("_failures")
+    )
+    per_model = per_drive.groupBy("model").agg(
+        F.count(F.lit(1)).alias("drives"),
+        F.sum("_days").cast("bigint").alias("drive_days"),
+        F.sum("_failures").cast("bigint").alias("failures"),
+    )
+    return per_model.withColumn(
+        "annualized_failure_rate", F.col("failures") * F.lit(36500.0) / F.col("drive_days")
+    )
+
+
+def model_failure_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure rates per drive model over the typed readings."""
+    return model_failure_rates(read_table(spark, tables_dir, "smart_typed"))
+
+
 def failing_vaults_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Query 2 per 1-day window."""
     return top_failing_vaults(read_table(spark, tables_dir, "smart_typed"), "1d")
@@ -199,3 +229,16 @@ SELECT vault_id, min(day) AS streak_start, max(day) AS streak_end, count(*) AS d
        sum(failures)::BIGINT AS failures
 FROM r GROUP BY vault_id, run
 """
+
+# Drives, drive-days, failures and annualized failure rate per model, for DuckDB over smart_typed.
+MODEL_FAILURE_RATES_SQL = """
+WITH d AS (
+  SELECT model, serial_number, CAST(timezone('UTC', date) AS DATE) AS day,
+         count(*) FILTER (WHERE failure = 1) AS failures
+  FROM smart_typed GROUP BY ALL
+)
+SELECT model, count(DISTINCT serial_number) AS drives, count(*) AS drive_days,
+       sum(failures)::BIGINT AS failures,
+       sum(failures) * 36500.0 / count(*) AS annualized_failure_rate
+FROM d GROUP BY model
+"""

@@ -115,6 +115,7 @@ MORE_CASES = {
     "cleaning_profile": (exploration.cleaning_profile, exploration.CLEANING_PROFILE_SQL),
     "preview_clean_readings": (exploration.preview_clean_readings, exploration.PREVIEW_CLEAN_READINGS_SQL),
     "vault_failure_streaks": (failures.vault_failure_streaks, failures.VAULT_FAILURE_STREAKS_SQL),
+    "model_failure_rates": (failures.model_failure_rates_job, failures.MODEL_FAILURE_RATES_SQL),
 }
 CASES.update(MORE_CASES)
 
