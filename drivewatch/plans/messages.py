@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivewatch.functions.scalars import elapsed_seconds
-from drivewatch.operators.cleaning import clean_readings, typed_columns, with_checks
+from drivewatch.operators.cleaning import clean_readings, with_checks
 from drivewatch.plans.exploration import CHECKED_READINGS_SQL_TEMPLATE
 from drivewatch.schemas import RAW_COLUMNS, READING_COLUMNS
 from drivewatch.session import run_folder

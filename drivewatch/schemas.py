@@ -76,17 +76,6 @@ READING_SCHEMA = T.StructType(
     ]
 )
 
-# SQL type names of the typed reading, as profiles report them.
-READING_TYPE_NAMES = {
-    "date": "TIMESTAMP",
-    "serial_number": "STRING",
-    "model": "STRING",
-    "failure": "INT",
-    "vault_id": "INT",
-    "s9_power_on_hours": "DOUBLE",
-    "s194_temperature_celsius": "INT",
-}
-
 # Shape of a message as a topic source delivers it.
 TOPIC_MESSAGE_SCHEMA = T.StructType(
     [
