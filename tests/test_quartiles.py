@@ -60,3 +60,26 @@ def test_merged_sketches_close_to_exact(spark):
     assert merged["n_events"] == n and merged["min_hours"] == values[0]
     for q, name in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75")]:
         assert _within(values, q, merged[name], 0.01 * n), (name, merged[name])
+
+
+def test_merged_daily_sketches_match_direct_daily_quartiles(spark, sf001):
+    from drivewatch.plans.power_on_hours import (
+        merged_power_on_hours_quartiles_1d,
+        power_on_hours_quartiles_1d,
+    )
+    from drivewatch.sources.files import read_table
+
+    direct = {(r["window_start"], r["vault_id"]): r for r in power_on_hours_quartiles_1d(spark, sf001).collect()}
+    merged = {(r["window_start"], r["vault_id"]): r for r in merged_power_on_hours_quartiles_1d(spark, sf001).collect()}
+    assert direct.keys() == merged.keys()
+    typed = read_table(spark, sf001, "smart_typed").where("vault_id BETWEEN 1090 AND 1120")
+    values = {}
+    for r in typed.select("date", "vault_id", "s9_power_on_hours").collect():
+        day = r["date"].replace(hour=0, minute=0, second=0, microsecond=0)
+        values.setdefault((day, r["vault_id"]), []).append(r["s9_power_on_hours"])
+    for key, m in merged.items():
+        d = direct[key]
+        assert (m["n_events"], m["min_hours"], m["max_hours"]) == (d["n_events"], d["min_hours"], d["max_hours"])
+        group = sorted(values[key])
+        for q, name in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75")]:
+            assert _within(group, q, m[name], 1), (key, name)
