@@ -124,3 +124,32 @@ def test_topic_jobs_agree_with_batch(spark, sf001):
     for r in streamed:
         start = r["window_start"].strftime("%Y-%m-%dT%H:%M:%S.%fZ") if r["window_start"] else None
         assert (r["window_size"], start, r["vault_id"], r["n_events"]) in keys
+
+
+def test_csv_ingest_restart_adds_each_file_once(spark, tmp_path):
+    from drivewatch.schemas import RAW_COLUMNS
+    from drivewatch.streaming.ingest import start_csv_ingest
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def land(step: int, rows: list[tuple[str, str]]) -> None:
+        lines = [",".join(RAW_COLUMNS)]
+        for date, serial in rows:
+            fields = {c: "" for c in RAW_COLUMNS}
+            fields.update(date=date, serial_number=serial, model="MA", failure="0", vault_id="1000",
+                          s9_power_on_hours="10.0", s194_temperature_celsius="30.0")
+            lines.append(",".join(fields[c] for c in RAW_COLUMNS))
+        path = landing / f"part-{step:03d}.csv"
+        path.write_text("\n".join(lines) + "\n")
+        os.utime(path, (1_700_000_000 + step * 10, 1_700_000_000 + step * 10))
+
+    # Readings made up for the test; the second file repeats a header line inside the data.
+    land(0, [("2026-03-01T00:00:00.000001", "A"), ("2026-03-01T01:00:00.5", "B")])
+    land(1, [("date", "serial_number"), ("2026-03-02T00:00:00.25", "C")])
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    start_csv_ingest(spark, str(landing), table, ckpt, files_per_trigger=1).awaitTermination()
+    assert sorted(r["serial_number"] for r in spark.read.parquet(table).collect()) == ["A", "B", "C"]
+    land(2, [("2026-03-03T00:00:00.1", "D")])
+    start_csv_ingest(spark, str(landing), table, ckpt, files_per_trigger=1).awaitTermination()
+    assert sorted(r["serial_number"] for r in spark.read.parquet(table).collect()) == ["A", "B", "C", "D"]
