@@ -1,8 +1,10 @@
 """Daily vault health: the three queries' measures in one row per day and vault.
 
-One aggregation over one scan computes readings, temperature statistics,
-failures, distinct failed disks and the power-on hours spread for every
-vault and UTC day, so no join between query results is needed.
+One aggregation computes readings, temperature statistics, failures and the
+power-on hours spread for every vault and UTC day. Distinct failed disks are
+counted from the failure rows alone (the failure filter reaches the scan) in
+two aggregation steps, first per disk and day, so no task holds a set of
+disks; the two small per-(day, vault) results are joined.
 """
 
 from __future__ import annotations
@@ -15,8 +17,8 @@ from drivewatch.operators.aggregates import (
     HOURS,
     QUARTILE_ACCURACY,
     event_count,
-    failed_disk,
     failure_count,
+    is_failure,
     mean_stddev,
     min_max,
 )
@@ -30,19 +32,26 @@ def vault_day_summary(readings: DataFrame, accuracy: int = QUARTILE_ACCURACY) ->
         event_count(),
         *mean_stddev(),
         failure_count(),
-        F.size(F.collect_set(failed_disk())).cast("bigint").alias("failed_disk_count"),
         *min_max(),
         F.percentile_approx(HOURS, 0.5, accuracy).alias("median_hours"),
+    ).select(event_day("window.start").alias("day"), "*")
+    disks = (
+        readings.where(is_failure())
+        .groupBy(event_day("date").alias("day"), "vault_id", "model", "serial_number")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("day", "vault_id")
+        .agg(F.count(F.lit(1)).alias("failed_disk_count"))
     )
-    return grouped.select(
-        event_day("window.start").alias("day"),
+    joined = grouped.join(disks, ["day", "vault_id"], "left")
+    return joined.select(
+        "day",
         "vault_id",
         "n_events",
         "n_temps",
         "mean_temp",
         "stddev_temp",
         "failures",
-        "failed_disk_count",
+        F.coalesce("failed_disk_count", F.lit(0)).cast("bigint").alias("failed_disk_count"),
         "min_hours",
         "median_hours",
         "max_hours",
