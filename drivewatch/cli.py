@@ -19,7 +19,8 @@ Jobs:
   Parquet tables and CSV folders;
 * ``topic_reading_stream``: decode the input topic into a readings table;
 * ``stream_queries``: the three queries as streams over the input topic,
-  results as CSV (and JSON topics with ``--publish``); with
+  results as CSV (and JSON messages with ``--publish``: to Kafka output
+  topics when ``--servers`` is given, else to Parquet files per topic); with
   ``--readings-table`` they read the table ``topic_reading_stream`` appends
   to, so each message is decoded once for all nine streams;
 * ``csv_ingest``: append cleaned readings of CSV files landing in ``--landing``.
@@ -115,7 +116,8 @@ def start(args) -> None:
                 query,
                 folder,
                 delay=args.delay,
-                topic_folder=f"{folder}/topics" if args.publish else None,
+                topic_folder=f"{folder}/topics" if args.publish and not args.servers else None,
+                kafka_servers=args.servers if args.publish else None,
                 trigger=trigger,
             )
         _wait([h.handle for h in handles], args.work, args.name)

@@ -46,6 +46,7 @@ def run_query_streams(
     entry_column: str | None = None,
     trigger: dict | None = None,
     csv: bool = True,
+    kafka_servers: str | None = None,
 ) -> list[ResultStream]:
     """Start one stream per window size of ``query``; ``readings_for()`` gives a fresh reading stream."""
     streams = []
@@ -63,6 +64,7 @@ def run_query_streams(
                 topic_folder=topic_folder,
                 entry_column=entry_column,
                 csv=csv,
+                kafka_servers=kafka_servers,
             )
         )
     return streams

@@ -30,7 +30,7 @@ from drivewatch.plans.failures import TOP_K, failure_counts, leaderboard
 from drivewatch.plans.power_on_hours import power_on_hours_quartiles
 from drivewatch.plans.temperature import vault_temperature
 from drivewatch.sinks.files import write_csv
-from drivewatch.sinks.topics import json_messages
+from drivewatch.sinks.topics import json_messages, publish_kafka
 
 # Window sizes of each query.
 QUERY_SIZES = {
@@ -98,14 +98,18 @@ def start_result_stream(
     topic_folder: str | None = None,
     entry_column: str | None = None,
     csv: bool = True,
+    kafka_servers: str | None = None,
 ) -> ResultStream:
     """Start the stream of ``query`` at ``size`` over streaming typed readings.
 
     ``trigger`` defaults to ``availableNow`` (process what is there, then
     stop); pass ``{"processingTime": "1 minute"}`` for a continuous job.
     With ``topic_folder``, each result row is also published as a JSON
-    message of its query's output topic. ``csv=False`` skips the CSV copy
-    (for runs that only measure).
+    message of its query's output topic (Parquet files per topic and batch);
+    with ``kafka_servers`` the messages go to Kafka instead. A retried batch
+    rewrites its own files, whereas Kafka may receive a retried batch twice
+    (at least once). ``csv=False`` skips the CSV copy (for runs that only
+    measure).
     """
     spark = readings.sparkSession
     watermarked = emit_on_close(readings, delay)
@@ -124,12 +128,16 @@ def start_result_stream(
         written = batch.sparkSession.read.schema(finished_schema).parquet(target)
         if csv:
             write_csv(written, f"{output}/csv/batch_id={batch_id}")
-        if topic_folder:
+        if topic_folder or kafka_servers:
             labelled = written.select(F.lit(label).alias("window_size"), *written.columns)
             messages = json_messages(labelled.drop("last_entry", "emitted_at"), OUTPUT_TOPICS[query])
-            messages.write.mode("overwrite").parquet(
-                f"{topic_folder}/{OUTPUT_TOPICS[query]}/{label}/batch_id={batch_id}"
-            )
+            if kafka_servers:
+                keyless = messages.select(F.lit(None).cast("binary").alias("key"), "value", "topic")
+                publish_kafka(keyless, kafka_servers)
+            else:
+                messages.write.mode("overwrite").parquet(
+                    f"{topic_folder}/{OUTPUT_TOPICS[query]}/{label}/batch_id={batch_id}"
+                )
 
     mode = "complete" if size is None else "append"
     writer = (
