@@ -64,3 +64,17 @@ def test_validation_fails_on_wrong_schema(spark, sf001):
     with pytest.raises(ValueError):
         typed_readings_validation(typed.withColumn("vault_id", typed["vault_id"].cast("string")))
     assert typed_readings_validation(typed).count() == 8
+
+
+def test_kafka_subscription_options():
+    from drivewatch.sources.kafka import kafka_source_options
+
+    options = kafka_source_options("broker:9092", "disk-readings", "earliest", "fleet", 5000)
+    assert options == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "disk-readings",
+        "startingOffsets": "earliest",
+        "groupIdPrefix": "fleet",
+        "failOnDataLoss": "true",
+        "maxOffsetsPerTrigger": "5000",
+    }
