@@ -61,3 +61,34 @@ def test_event_gaps_brute_force(spark):
         assert abs(got[i]["gap_days"] - want / 86400) < 1e-9
     zero = sum(1 for r in got[1:] if r["gap_seconds"] == 0)
     assert zero >= len(rows) // 3 - 1
+
+
+def test_replay_delivers_messages_in_order(spark, tmp_path):
+    import os
+
+    from drivewatch.plans.replay import deliver_in_order, replay_sequence
+    from drivewatch.schemas import RAW_COLUMNS
+
+    # Raw readings made up for the test: shuffled times, a repeated row, a header and a bad time.
+    times = [f"2026-03-0{1 + i % 5}T0{i % 10}:00:00.{i:06d}" for i in range(40)]
+    rows = []
+    for i, t in enumerate(times):
+        row = {c: None for c in RAW_COLUMNS}
+        row.update(date=t, serial_number=f"S{i % 7}", model="MA", failure="0", vault_id="1000")
+        rows.append(tuple(row[c] for c in RAW_COLUMNS))
+    rows.append(rows[3])
+    rows.append(tuple(c for c in RAW_COLUMNS))
+    rows.append(tuple(["not-a-time"] + [None] * (len(RAW_COLUMNS) - 1)))
+    raw = spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in RAW_COLUMNS)).repartition(3)
+    sequence = replay_sequence(raw)
+    expected = [r["message"] for r in sequence.orderBy("tuple_no").collect()]
+    assert len(expected) == 41
+    times_in_order = [m.split(", ")[0] for m in expected]
+    assert times_in_order == sorted(times_in_order)
+    folder = str(tmp_path / "messages")
+    deliver_in_order(sequence, folder)
+    delivered = []
+    for name in sorted(f for f in os.listdir(folder) if f.startswith("part-")):
+        with open(os.path.join(folder, name)) as handle:
+            delivered += handle.read().splitlines()
+    assert delivered == expected
