@@ -42,6 +42,19 @@ def read_snapshot(spark: SparkSession, table: str, schema: T.StructType, before:
     return spark.read.schema(schema).parquet(f"{table}/version={versions[-1]}")
 
 
+def upsert_batch(batch: DataFrame, batch_id: int, table: str, schema: T.StructType) -> None:
+    """Merge one batch of changed vault rows into version ``batch_id`` of ``table``.
+
+    The version is built from the newest earlier version only, so running it
+    again for the same batch writes the same rows.
+    """
+    spark = batch.sparkSession
+    current = read_snapshot(spark, table, schema, before=batch_id)
+    changed = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    kept = current.join(changed.select("vault_id"), "vault_id", "left_anti")
+    kept.unionByName(changed).write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+
+
 def start_snapshot_upsert(
     readings: DataFrame,
     table: str,
@@ -53,12 +66,7 @@ def start_snapshot_upsert(
     schema = T.StructType(changes.schema.fields + [T.StructField("batch_id", T.LongType())])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = read_snapshot(spark, table, schema, before=batch_id)
-        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        kept = current.join(changed.select("vault_id"), "vault_id", "left_anti")
-        merged = kept.unionByName(changed)
-        merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+        upsert_batch(batch, batch_id, table, schema)
 
     writer = (
         changes.writeStream.outputMode("update")

@@ -153,3 +153,23 @@ def test_csv_ingest_restart_adds_each_file_once(spark, tmp_path):
     land(2, [("2026-03-03T00:00:00.1", "D")])
     start_csv_ingest(spark, str(landing), table, ckpt, files_per_trigger=1).awaitTermination()
     assert sorted(r["serial_number"] for r in spark.read.parquet(table).collect()) == ["A", "B", "C", "D"]
+
+
+def test_snapshot_upsert_is_idempotent(spark, tmp_path):
+    import datetime as dt
+
+    from drivewatch.streaming.snapshots import read_snapshot, upsert_batch
+
+    schema = "vault_id int, first_event_ts timestamp, n_events bigint, n_temps bigint, mean_temp double, stddev_temp double"
+    full = spark.createDataFrame([], schema + ", batch_id bigint").schema
+    table = str(tmp_path / "table")
+    t = dt.datetime(2026, 3, 1)
+    first = spark.createDataFrame([(1000, t, 1, 1, 20.0, None), (1001, t, 2, 2, 21.0, 1.0)], schema)
+    second = spark.createDataFrame([(1000, t, 3, 3, 22.0, 2.0)], schema)
+    upsert_batch(first, 0, table, full)
+    upsert_batch(second, 1, table, full)
+    once = sorted(tuple(r) for r in read_snapshot(spark, table, full).collect())
+    upsert_batch(second, 1, table, full)
+    again = sorted(tuple(r) for r in read_snapshot(spark, table, full).collect())
+    assert once == again
+    assert [(r[0], r[2], r[-1]) for r in once] == [(1000, 3, 1), (1001, 2, 0)]
