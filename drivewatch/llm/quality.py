@@ -104,10 +104,11 @@ class _WordShares(dict):
 
     def __init__(self, shares: np.ndarray) -> None:
         super().__init__()
-        self.shares = shares
+        self.share_of = shares.tolist().__getitem__
 
     def __missing__(self, word: bytes) -> float:
-        share = float(self.shares[word_features(word)].mean())
+        features = word_features(word)
+        share = sum(map(self.share_of, features)) / len(features)
         if len(self) < WORDS_CACHED and len(word) <= LONGEST_CACHED:
             self[word] = share
         return share
