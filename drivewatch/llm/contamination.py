@@ -110,21 +110,22 @@ def find_benchmark_passages(
     item_id_column: str = "item_id",
     item_text_column: str = "text",
     window_words: int = WINDOW_WORDS,
+    output_column: str = "passages",
 ) -> DataFrame:
-    """All columns of ``docs``, and a column ``passages`` of ``(n_words, spans, items)``.
+    """All columns of ``docs``, and ``output_column``, which holds ``(n_words, spans, items)``.
 
     ``spans`` are the merged word ranges (end exclusive) covered by windows of
     ``window_words`` consecutive words of an item, ``items`` the ids (as text)
     that such windows belong to, sorted. An item of fewer words is one window.
     Null and empty texts, and items without an id or words, match nothing.
-    Repeated rows are kept; an earlier column ``passages`` is replaced.
+    Repeated rows are kept; an earlier column of the same name is replaced.
     """
-    columns = [c for c in docs.columns if c.lower() != "passages"]
+    columns = [c for c in docs.columns if c.lower() != output_column.lower()]
     found = docs.select(F.struct(*columns).alias("row"), F.lit(None).cast(HITS).alias("passages"))
     for part in _passes(items, item_id_column, item_text_column):
         shared = docs.sparkSession.sparkContext.broadcast(part)
         found = found.mapInArrow(_scan(shared, text_column, window_words), found.schema)
-    return found.select("row.*", "passages")
+    return found.select("row.*", F.col("passages").alias(output_column))
 
 
 def _scan(shared, text_column: str, window_words: int):

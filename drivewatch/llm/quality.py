@@ -121,11 +121,13 @@ def _score(text: bytes, words: _WordShares, model: QualityModel) -> float:
     return 1 / (1 + math.exp(-max(-500.0, min(500.0, total / max(1, len(tokens) + repeats) + model.bias))))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
-    """All columns of ``docs``, and ``quality_score``: the probability of class 1.
+def score_quality(
+    docs: DataFrame, model: QualityModel, text_column: str = "text", output_column: str = "quality_score"
+) -> DataFrame:
+    """All columns of ``docs``, and ``output_column``: the probability of class 1.
 
     Null and empty texts get the score of a text without features. Repeated
-    rows are kept; an earlier column ``quality_score`` is replaced.
+    rows are kept; an earlier column of the same name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -136,9 +138,9 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
             scores = pa.array([_score(t.as_py() or b"", words, shared.value) for t in texts], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column("row"), scores], schema=batch.schema)
 
-    columns = [c for c in docs.columns if c.lower() != "quality_score"]
-    rows = docs.select(F.struct(*columns).alias("row"), F.lit(None).cast("double").alias("quality_score"))
-    return rows.mapInArrow(run, rows.schema).select("row.*", "quality_score")
+    columns = [c for c in docs.columns if c.lower() != output_column.lower()]
+    rows = docs.select(F.struct(*columns).alias("row"), F.lit(None).cast("double").alias("score"))
+    return rows.mapInArrow(run, rows.schema).select("row.*", F.col("score").alias(output_column))
 
 
 def train_quality_model(

@@ -171,17 +171,19 @@ def _scan(rules: tuple[Rule, ...], text_column: str):
     return run
 
 
-def find_secrets(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """All columns of ``docs``, and ``secrets``: ``(kind, start, end)`` of every find.
+def find_secrets(
+    docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES, output_column: str = "secrets"
+) -> DataFrame:
+    """All columns of ``docs``, and ``output_column``: ``(kind, start, end)`` of every find.
 
     Positions count characters, ends are exclusive; finds are sorted by start,
     then by the order of the rules. Null and empty texts hold none. Repeated
-    rows are kept; an earlier column ``secrets`` is replaced.
+    rows are kept; an earlier column of the same name is replaced.
     """
-    columns = [c for c in docs.columns if c.lower() != "secrets"]
+    columns = [c for c in docs.columns if c.lower() != output_column.lower()]
     none = F.lit(None).cast("array<struct<kind:string,start:long,end:long>>")
     rows = docs.select(F.struct(*columns).alias("row"), none.alias("secrets"))
-    return rows.mapInArrow(_scan(rules, text_column), rows.schema).select("row.*", "secrets")
+    return rows.mapInArrow(_scan(rules, text_column), rows.schema).select("row.*", F.col("secrets").alias(output_column))
 
 
 def redact(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:

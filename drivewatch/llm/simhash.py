@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drivewatch.llm.columns import unused_name
 from drivewatch.llm.components import connected_components
 from drivewatch.session import cut_lineage
 from drivewatch.sources.files import read_table
@@ -148,6 +149,24 @@ def near_duplicates(
     return rows.join(components, "fingerprint").select("id", "fingerprint", "component_id")
 
 
+def drop_near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """One row of each near-duplicate group of ``docs``: that with the smallest id, and of rows with that id the first.
+
+    Rows with a null id stay only where a group has no other. ``docs`` must
+    return the same rows each time it is read, as stored tables do.
+    """
+    row = unused_name(docs, "row")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    number = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.col(row).alias("row"))
+    groups = near_duplicates(
+        numbered.select(number.alias("id"), F.col(text_column).alias("text")), "id", "text", shingle_words, max_distance
+    )
+    kept = groups.where(F.col("id") == F.col("component_id")).select(F.col("id.row").alias(row))
+    return numbered.join(kept.hint("shuffle_hash"), row, "left_semi").select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_duplicates(read_table(spark, tables_dir, "documents"))
