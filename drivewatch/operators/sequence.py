@@ -37,7 +37,8 @@ def sequence_rows(
     keyed = df.withColumn("_src", F.spark_partition_id())
     key = [_sort(c) for c in order_by] + [_sort("_src")]
     ranged = keyed.repartitionByRange(n, *key).withColumn("_part", F.spark_partition_id())
-    ranged = cut_lineage(ranged)
+    # One range per task; hashing the ranges' numbers would give some tasks several and others none.
+    ranged = cut_lineage(ranged).repartitionById(n, "_part")
 
     in_part = Window.partitionBy("_part").orderBy(*key)
     local = (

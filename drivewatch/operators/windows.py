@@ -20,6 +20,13 @@ WINDOW_SIZES = {
     "3d": "3 days",
 }
 
+# A stream's first watermark is the Unix epoch, so windows that ended by then
+# would count as late at once. Streams therefore run on event times moved ahead
+# by this many days, from the year 0 on; a multiple of three, so that windows
+# of every size keep their borders.
+STREAM_SHIFT_DAYS = 719_529
+_SHIFT_MICROS = STREAM_SHIFT_DAYS * 86_400_000_000
+
 
 def window_duration(size: str) -> str:
     """Spark interval text of a window size given by short name or interval text."""
@@ -59,5 +66,16 @@ def window_start_column(size: str | None) -> list[Column]:
 def emit_on_close(readings: DataFrame, delay: str = "0 seconds", time_column: str = "date") -> DataFrame:
     """Declare event time on a stream so windowed results are emitted once,
     when event time passes a window's end plus ``delay``; rows arriving later
-    for a closed window are dropped and counted as late."""
-    return readings.withWatermark(time_column, delay)
+    for a closed window are dropped and counted as late.
+
+    Event times are moved ahead by ``STREAM_SHIFT_DAYS``, so that readings from
+    before 1970 count too; ``true_times`` moves those of the results back.
+    """
+    moved = F.timestamp_micros(F.unix_micros(time_column) + F.lit(_SHIFT_MICROS))
+    return readings.withColumn(time_column, moved).withWatermark(time_column, delay)
+
+
+def true_times(results: DataFrame, columns: tuple[str, ...] = ("window_start", "first_event_ts")) -> DataFrame:
+    """Results of a stream behind ``emit_on_close`` with their event times as they were."""
+    back = {c: F.timestamp_micros(F.unix_micros(c) - F.lit(_SHIFT_MICROS)) for c in columns if c in results.columns}
+    return results.withColumns(back) if back else results

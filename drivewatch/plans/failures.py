@@ -112,8 +112,11 @@ def vault_failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_failure_rates(readings: DataFrame) -> DataFrame:
-    """Per drive model: drives, drive-days observed, failures and the
-    annualized failure rate (failures per drive-year, in percent).
+    """Per drive model: drives, drive-days observed, drives that failed, and
+    the annualized failure rate (failed drives per drive-year, in percent).
+
+    A drive that reports its failure again counts once; ``failure_readings``
+    counts each report.
 
     A drive-day is a (serial, UTC day) with at least one reading. Readings
     are first reduced to one row per (model, serial, day), combining map-side,
@@ -129,10 +132,11 @@ def model_failure_rates(readings: DataFrame) -> DataFrame:
     per_model = per_drive.groupBy("model").agg(
         F.count(F.lit(1)).alias("drives"),
         F.sum("_days").cast("bigint").alias("drive_days"),
-        F.sum("_failures").cast("bigint").alias("failures"),
+        F.count_if(F.col("_failures") > 0).alias("failed_drives"),
+        F.sum("_failures").cast("bigint").alias("failure_readings"),
     )
     return per_model.withColumn(
-        "annualized_failure_rate", F.col("failures") * F.lit(36500.0) / F.col("drive_days")
+        "annualized_failure_rate", F.col("failed_drives") * F.lit(36500.0) / F.col("drive_days")
     )
 
 
@@ -230,7 +234,7 @@ SELECT vault_id, min(day) AS streak_start, max(day) AS streak_end, count(*) AS d
 FROM r GROUP BY vault_id, run
 """
 
-# Drives, drive-days, failures and annualized failure rate per model, for DuckDB over smart_typed.
+# Drives, drive-days, failed drives and annualized failure rate per model, for DuckDB over smart_typed.
 MODEL_FAILURE_RATES_SQL = """
 WITH d AS (
   SELECT model, serial_number, CAST(timezone('UTC', date) AS DATE) AS day,
@@ -238,7 +242,8 @@ WITH d AS (
   FROM smart_typed GROUP BY ALL
 )
 SELECT model, count(DISTINCT serial_number) AS drives, count(*) AS drive_days,
-       sum(failures)::BIGINT AS failures,
-       sum(failures) * 36500.0 / count(*) AS annualized_failure_rate
+       count(DISTINCT serial_number) FILTER (WHERE failures > 0) AS failed_drives,
+       sum(failures)::BIGINT AS failure_readings,
+       count(DISTINCT serial_number) FILTER (WHERE failures > 0) * 36500.0 / count(*) AS annualized_failure_rate
 FROM d GROUP BY model
 """

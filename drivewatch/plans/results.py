@@ -28,7 +28,7 @@ from drivewatch.plans import temperature as q1
 from drivewatch.plans.exploration import explore_and_clean
 from drivewatch.plans.failures import TOP_K
 from drivewatch.session import run_folder
-from drivewatch.sinks.files import write_csv
+from drivewatch.sinks.files import write_csv_counted
 from drivewatch.sinks.topics import json_messages
 from drivewatch.sources.files import read_table
 
@@ -167,10 +167,7 @@ def export_results_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = read_table(spark, tables_dir, "smart_typed")
     counts = []
     for query, rows in all_results(readings, f"{folder}/families").items():
-        path = f"{folder}/csv/{query}"
-        write_csv(rows, path)
-        written = spark.read.option("header", True).csv(path).count()
-        counts.append((query, written))
+        counts.append((query, write_csv_counted(rows, f"{folder}/csv/{query}")))
     return spark.createDataFrame(counts, "query string, rows_written bigint")
 
 

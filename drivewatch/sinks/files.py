@@ -8,7 +8,7 @@ values holding a comma, quote or line break are quoted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +56,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     flatten_for_csv(df).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+def write_csv_counted(df: DataFrame, path: str) -> int:
+    """``write_csv``, with the number of rows counted as they are written."""
+    written = Observation()
+    write_csv(df.observe(written, F.count(F.lit(1)).alias("rows")), path)
+    return written.get["rows"]
+
+
 def read_csv_result(spark, path: str, schema: T.StructType) -> DataFrame:
     """Read a result folder written by ``write_csv`` with its flattened schema.
 
@@ -63,7 +70,7 @@ def read_csv_result(spark, path: str, schema: T.StructType) -> DataFrame:
     string: Spark maps a field equal to ``nullValue`` to null after unquoting,
     so it is set to a text no field holds.
     """
-    return spark.read.schema(schema).options(**dict(CSV_OPTIONS, nullValue="\u0000")).csv(path)
+    return spark.read.schema(schema).options(**dict(CSV_OPTIONS, nullValue="\u0000", multiLine="true")).csv(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -71,13 +78,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def sink_csv(df: DataFrame, path: str, checkpoint: str | None = None, trigger: dict | None = None):
+def sink_csv(
+    df: DataFrame, path: str, checkpoint: str | None = None, trigger: dict | None = None, output_mode: str = "append"
+):
     """Write results as CSV with a header, batch or streaming.
 
     A batch frame is written (overwriting) to ``path``. A stream is written
     from ``foreachBatch`` into ``path/batch_id=N``, overwritten when a batch is
     retried, so a restart from ``checkpoint`` neither loses nor repeats rows;
-    returns the started query.
+    returns the started query. With the output mode ``complete``, each batch
+    holds the whole result and replaces ``path``.
     """
     if not df.isStreaming:
         write_csv(df, path)
@@ -86,7 +96,7 @@ def sink_csv(df: DataFrame, path: str, checkpoint: str | None = None, trigger: d
         raise ValueError("a streaming CSV sink needs a checkpoint folder")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_csv(batch, f"{path}/batch_id={batch_id}")
+        write_csv(batch, path if output_mode == "complete" else f"{path}/batch_id={batch_id}")
 
-    writer = df.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = df.writeStream.outputMode(output_mode).foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

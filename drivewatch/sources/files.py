@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 
 from drivewatch.schemas import RAW_SCHEMA
 
+# Standard CSV: a quote inside a quoted field is doubled.
+CSV_QUOTING = {"quote": '"', "escape": '"'}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``tables_dir``."""
@@ -32,9 +35,12 @@ def scan_csv(
     path: str,
     columns: list[str] | None = None,
     schema: T.StructType = RAW_SCHEMA,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read reading CSV files with a header line by a declared text schema.
 
+    ``multi_line`` reads quoted fields that hold line breaks. It makes one task
+    read each file whole, so turn it off for large files without such fields.
     Empty fields are null. Header lines repeated inside the data stay in it
     (they are removed by cleaning). ``columns`` keeps a subset by name.
     """
@@ -43,6 +49,8 @@ def scan_csv(
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", multi_line)
+        .options(**CSV_QUOTING)
         .csv(path)
     )
     return df.select(*columns) if columns else df
@@ -53,12 +61,15 @@ def stream_csv(
     folder: str,
     files_per_trigger: int | None = None,
     schema: T.StructType = RAW_SCHEMA,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read reading CSV files as they land in ``folder``, as a stream.
 
-    ``files_per_trigger`` bounds how many new files one micro-batch takes.
+    ``files_per_trigger`` bounds how many new files one micro-batch takes;
+    ``multi_line`` is that of ``scan_csv``.
     """
     reader = spark.readStream.schema(schema).option("header", True).option("enforceSchema", True)
+    reader = reader.option("multiLine", multi_line).options(**CSV_QUOTING)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     return reader.csv(folder)

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivewatch.session import run_folder
-from drivewatch.streaming.readings import reading_stream, start_reading_table, topic_table_stream
+from drivewatch.streaming.readings import (
+    decoded_topic,
+    reading_stream,
+    readings_table_stream,
+    start_reading_table,
+    topic_table_stream,
+)
 from drivewatch.streaming.results import (
     OUTPUT_TOPICS,
     QUERY_SIZES,
@@ -105,7 +111,8 @@ def row_counts(spark: SparkSession, streams: list[ResultStream]) -> DataFrame:
 def stream_query_results(spark: SparkSession, tables_dir: str, query: str) -> DataFrame:
     """Run ``query`` as streams over the topic table; rows of every window size."""
     folder = run_folder(spark, f"stream_{query}")
-    streams = run_query_streams(lambda: reading_stream(topic_table_stream(spark, tables_dir), None), query, folder)
+    table = decoded_topic(spark, tables_dir, folder)
+    streams = run_query_streams(lambda: readings_table_stream(spark, table), query, folder)
     await_all(streams)
     return labelled_results(spark, streams).select("window_size", *STREAM_COLUMNS[query])
 
@@ -139,11 +146,11 @@ def stream_results_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All three queries as streams over the topic, each result row published
     as JSON to its query's output topic; the published messages."""
     folder = run_folder(spark, "stream_results_to_topics")
-    topics = f"{folder}/topics"
+    topics, table = f"{folder}/topics", decoded_topic(spark, tables_dir, folder)
     streams = []
     for query in QUERY_SIZES:
         streams += run_query_streams(
-            lambda: reading_stream(topic_table_stream(spark, tables_dir), None),
+            lambda: readings_table_stream(spark, table),
             query,
             folder,
             topic_folder=topics,
@@ -152,14 +159,12 @@ def stream_results_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = []
     for query, topic in OUTPUT_TOPICS.items():
         for size in QUERY_SIZES[query]:
-            stream = next(s for s in streams if s.query == query and s.size == size)
             path = f"{topics}/{topic}/{size_label(size)}"
             messages = spark.read.schema("topic string, value string, batch_id bigint").parquet(path)
             if size is None:
                 latest = messages.agg(F.max("batch_id").alias("batch_id"))
                 messages = messages.join(F.broadcast(latest), "batch_id")
             frames.append(messages.select("topic", "value"))
-            del stream
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

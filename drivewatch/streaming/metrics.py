@@ -101,22 +101,16 @@ def late_drops(progress: DataFrame) -> DataFrame:
     )
 
 
-def result_latencies(results: DataFrame) -> DataFrame:
-    """Latency of each emitted result, in seconds."""
-    return with_latency(results)
-
-
 def latency_summary(latencies: DataFrame) -> DataFrame:
     """Median and 95th percentile of result latency per query and window size."""
     return latencies.groupBy("query", "window_size").agg(
         F.count(F.lit(1)).alias("n_results"),
-        F.percentile("latency_seconds", 0.5).alias("median_seconds"),
-        F.percentile("latency_seconds", 0.95).alias("p95_seconds"),
+        F.percentile_approx("latency_seconds", 0.5).alias("median_seconds"),
+        F.percentile_approx("latency_seconds", 0.95).alias("p95_seconds"),
         F.max("latency_seconds").alias("max_seconds"),
     )
 
 
-
 def with_latency(results: DataFrame, last_entry: str = "last_entry", emitted_at: str = "emitted_at") -> DataFrame:
     """Add ``latency_seconds`` to emitted results carrying their latest entry
     time (``result_frame(..., entry_column=...)``) and their emit time."""

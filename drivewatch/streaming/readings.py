@@ -50,6 +50,13 @@ def start_reading_table(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def decoded_topic(spark: SparkSession, tables_dir: str, folder: str) -> str:
+    """Decode all of the topic in ``tables_dir`` once, into a table under ``folder``; its path."""
+    table = f"{folder}/readings"
+    start_reading_table(topic_table_stream(spark, tables_dir), table, f"{folder}/checkpoints/readings").awaitTermination()
+    return table
+
+
 def readings_table_stream(spark: SparkSession, table: str, files_per_trigger: int | None = None) -> DataFrame:
     """The readings table written by ``start_reading_table``, read as a stream.
 

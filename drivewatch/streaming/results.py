@@ -6,7 +6,8 @@ Each (query, window size) is one streaming query over typed readings:
   window's rows are emitted once, in the micro-batch after event time passes
   its end; later rows for a closed window are dropped and counted;
 * the global window runs in complete mode: every micro-batch emits the full
-  per-vault table, written as a snapshot versioned by batch id.
+  per-vault table, written as a snapshot versioned by batch id; its CSV copy
+  is replaced, so the CSV folder holds each vault once.
 
 Rows are written from ``foreachBatch`` into ``{output}/rows/batch_id=N``
 (Parquet, typed) and ``{output}/csv/batch_id=N`` (CSV, flattened), each
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from drivewatch.operators.windows import emit_on_close
+from drivewatch.operators.windows import emit_on_close, true_times
 from drivewatch.plans.failures import TOP_K, failure_counts, leaderboard
 from drivewatch.plans.power_on_hours import power_on_hours_quartiles
 from drivewatch.plans.temperature import vault_temperature
@@ -120,14 +121,14 @@ def start_result_stream(
         finished_schema = finished_schema.add("emitted_at", T.TimestampType(), True)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = finish_batch(query, batch)
+        rows = finish_batch(query, true_times(batch))
         if entry_column:
             rows = rows.withColumn("emitted_at", F.current_timestamp())
         target = f"{output}/rows/batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(target)
         written = batch.sparkSession.read.schema(finished_schema).parquet(target)
         if csv:
-            write_csv(written, f"{output}/csv/batch_id={batch_id}")
+            write_csv(written, f"{output}/csv" if size is None else f"{output}/csv/batch_id={batch_id}")
         if topic_folder or kafka_servers:
             labelled = written.select(F.lit(label).alias("window_size"), *written.columns)
             messages = json_messages(labelled.drop("last_entry", "emitted_at"), OUTPUT_TOPICS[query])

@@ -50,9 +50,11 @@ def upsert_batch(batch: DataFrame, batch_id: int, table: str, schema: T.StructTy
     """
     spark = batch.sparkSession
     current = read_snapshot(spark, table, schema, before=batch_id)
-    changed = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    # The batch is read twice below; without this, so would be the stream's aggregation.
+    changed = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
     kept = current.join(changed.select("vault_id"), "vault_id", "left_anti")
     kept.unionByName(changed).write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+    changed.unpersist()
 
 
 def start_snapshot_upsert(

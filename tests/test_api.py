@@ -78,3 +78,18 @@ def test_kafka_subscription_options():
         "failOnDataLoss": "true",
         "maxOffsetsPerTrigger": "5000",
     }
+
+
+def test_csv_fields_hold_commas_quotes_and_line_breaks(spark, tmp_path):
+    from drivewatch.sinks.files import write_csv_counted
+    from drivewatch.sources.files import scan_csv, stream_csv
+
+    awkward = 'ST "4000",\nDM'
+    schema = "model string, vault_id int"
+    path = str(tmp_path / "csv")
+    assert write_csv_counted(spark.createDataFrame([(awkward, 1), ("plain", 2)], schema), path) == 2
+    names = spark.createDataFrame([], schema).schema
+    assert sorted(scan_csv(spark, path, schema=names).collect()) == [(awkward, 1), ("plain", 2)]
+    query = stream_csv(spark, path, schema=names).writeStream.format("memory").queryName("awkward_csv").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("awkward_csv").where("vault_id = 1").first().model == awkward
