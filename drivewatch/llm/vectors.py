@@ -135,9 +135,11 @@ def near_duplicate_vectors(
 
     sizes = distinct.groupBy(F.size("vector").alias("width")).agg(F.count(F.lit(1)).alias("n"))
     sizes = sizes.select("width", F.ceil(F.col("n") / block_rows).cast("int").alias("blocks"))
-    blocks = distinct.withColumn("width", F.size("vector")).join(sizes, "width")
+    # One row per vector length, so this table is tiny. Most vectors share a length, which is no key to shuffle by.
+    blocks = distinct.withColumn("width", F.size("vector")).join(F.broadcast(sizes), "width")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = blocks.select("width", "node", "copies", "vector", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = blocks.select("width", "node", "copies", "vector", block.alias("block"), others.alias("other"))
     tiles = dealt.select(
         "width",
         F.least("block", "other").alias("i"),
@@ -147,7 +149,7 @@ def near_duplicate_vectors(
         "copies",
         "vector",
     )
-    links = tiles.groupBy("width", "i", "j").applyInArrow(_tile_links(threshold), "a long, b long, links long")
+    links = tiles.repartition("width", "i", "j").groupBy("width", "i", "j").applyInArrow(_tile_links(threshold), "a long, b long, links long")
     links = cut_lineage(links)
 
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
