@@ -6,22 +6,25 @@ first with ties to the lower vault id, with the distinct (model, serial)
 pairs of their failed disks sorted by model, then serial.
 
 Batch plan: the ``failure = 1`` filter reaches the Parquet scan, so only
-failure rows are read and shuffled; counts and disk sets are combined
-map-side; ranking shuffles one row per (window, vault) and keeps the top k
-per partition before the exchange. A stream cannot filter first (only
+failure rows are read and shuffled; counts are combined map-side; ranking
+shuffles one row per (window, vault) and keeps the top k per partition before
+the exchange; disks are then gathered for the ranked vaults only. A stream cannot filter first (only
 failures would advance event time), so it aggregates every row
 conditionally and drops vaults without failures afterwards.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drivewatch.functions.scalars import event_day
 from drivewatch.operators.aggregates import failed_disks, failure_count, is_failure
 from drivewatch.operators.ranking import rank_vaults
-from drivewatch.operators.windows import group_keys, window_start_column
+from drivewatch.operators.windows import group_keys, tumbling, window_start_column
 from drivewatch.sources.files import read_table
 
 TOP_K = 10
@@ -47,8 +50,18 @@ def failure_counts(
 
 
 def top_failing_vaults(readings: DataFrame, size: str | None, k: int = TOP_K) -> DataFrame:
-    """The top ``k`` vaults by failures per window, with rank and failed disks."""
-    return leaderboard(failure_counts(readings, size), k)
+    """The top ``k`` vaults by failures per window, with rank and failed disks.
+
+    Vaults are counted and ranked first, so disks are only gathered for those that are kept.
+    """
+    kept = rank_vaults(failure_counts(readings, size, with_disks=False), k)
+    keys = [c for c in ("window_start", "vault_id") if c in kept.columns]
+    window = [] if size is None else [tumbling(size).alias("window")]
+    failures = readings.where(is_failure()).select(*window, "vault_id", "model", "serial_number", "failure")
+    failures = failures.select(*window_start_column(size), "vault_id", "model", "serial_number", "failure").alias("f")
+    same = reduce(and_, [F.col(f"f.{c}").eqNullSafe(F.col(f"kept.{c}")) for c in keys])
+    gathered = failures.join(kept.alias("kept"), same).groupBy(*[F.col(f"kept.{c}") for c in kept.columns])
+    return gathered.agg(failed_disks()).select(*keys[:-1], "rank", "vault_id", "failures", "failed_disks")
 
 
 def leaderboard(counts: DataFrame, k: int = TOP_K) -> DataFrame:
