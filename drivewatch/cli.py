@@ -23,10 +23,17 @@ Jobs:
   topics when ``--servers`` is given, else to Parquet files per topic); with
   ``--readings-table`` they read the table ``topic_reading_stream`` appends
   to, so each message is decoded once for all nine streams;
+* ``drive_status``: keep the current status of every drive on the input topic
+  in one CSV;
+* ``distinct_readings``: keep a table that holds every reading of the input
+  topic once;
+* ``backfill``: load the reading CSV files in ``--raw`` into the table
+  ``--readings``, kept by day;
 * ``csv_ingest``: append cleaned readings of CSV files landing in ``--landing``.
 
 The input topic is Kafka (``--servers``, ``--topic``, ``--starting-offsets``)
-or a folder of topic message files (``--topic-folder``).
+or a folder of topic message files (``--topic-folder``). One micro-batch takes
+at most ``--max-offsets-per-trigger`` messages or ``--files-per-trigger`` files.
 """
 
 from __future__ import annotations
@@ -35,7 +42,7 @@ import argparse
 import os
 import time
 
-from drivewatch.session import build_session
+from drivewatch.session import build_session, file_system
 
 STOP_PREFIX = "stop-requested-"
 
@@ -44,27 +51,29 @@ def _stop_dir(work: str, name: str) -> str:
     return os.path.join(work, name, "control")
 
 
-def _stop_requested(work: str, name: str, since_ms: int) -> bool:
+def _stop_requested(spark, work: str, name: str, since_ms: int) -> bool:
     """True when ``stop`` was called for this job after it started."""
-    folder = _stop_dir(work, name)
-    if not os.path.isdir(folder):
+    files, folder = file_system(spark, _stop_dir(work, name))
+    if not files.exists(folder):
         return False
-    stamps = [int(f[len(STOP_PREFIX):]) for f in os.listdir(folder) if f.startswith(STOP_PREFIX)]
-    return any(stamp >= since_ms for stamp in stamps)
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return any(int(n[len(STOP_PREFIX):]) >= since_ms for n in names if n.startswith(STOP_PREFIX))
 
 
 def _messages(spark, args):
     from drivewatch.sources.kafka import stream_kafka, stream_topic_files
 
     if args.servers:
-        return stream_kafka(spark, args.servers, args.topic, args.starting_offsets, args.group_prefix)
+        return stream_kafka(
+            spark, args.servers, args.topic, args.starting_offsets, args.group_prefix, args.max_offsets_per_trigger
+        )
     return stream_topic_files(spark, args.topic_folder, args.topic_glob, args.files_per_trigger)
 
 
-def _wait(queries, work: str, name: str, poll_seconds: float = 5.0) -> None:
+def _wait(spark, queries, work: str, name: str, poll_seconds: float = 5.0) -> None:
     started_ms = int(time.time() * 1000)
     while any(q.isActive for q in queries):
-        if _stop_requested(work, name, started_ms):
+        if _stop_requested(spark, work, name, started_ms):
             for q in queries:
                 q.stop()
             break
@@ -96,7 +105,7 @@ def start(args) -> None:
         from drivewatch.streaming.readings import start_reading_table
 
         query = start_reading_table(_messages(spark, args), f"{folder}/readings", f"{folder}/checkpoint", trigger)
-        _wait([query], args.work, args.name)
+        _wait(spark, [query], args.work, args.name)
     elif args.name == "stream_queries":
         from drivewatch.streaming.jobs import run_query_streams
         from drivewatch.streaming.readings import reading_stream, readings_table_stream
@@ -120,24 +129,41 @@ def start(args) -> None:
                 kafka_servers=args.servers if args.publish else None,
                 trigger=trigger,
             )
-        _wait([h.handle for h in handles], args.work, args.name)
+        _wait(spark, [h.handle for h in handles], args.work, args.name)
+    elif args.name == "drive_status":
+        from drivewatch.streaming.drives import start_drive_status
+        from drivewatch.streaming.readings import reading_stream
+
+        readings = reading_stream(_messages(spark, args), None)
+        query = start_drive_status(readings, f"{folder}/status", f"{folder}/checkpoint", trigger)
+        _wait(spark, [query], args.work, args.name)
+    elif args.name == "distinct_readings":
+        from drivewatch.streaming.distinct import start_distinct_readings
+        from drivewatch.streaming.readings import reading_stream
+
+        readings = reading_stream(_messages(spark, args), None)
+        query = start_distinct_readings(readings, folder, f"{folder}/checkpoint", trigger)
+        _wait(spark, [query], args.work, args.name)
+    elif args.name == "backfill":
+        from drivewatch.plans.backfill import backfill_readings
+
+        backfill_readings(spark, args.raw, args.readings)
     elif args.name == "csv_ingest":
         from drivewatch.streaming.ingest import start_csv_ingest
 
         query = start_csv_ingest(
             spark, args.landing, f"{folder}/readings", f"{folder}/checkpoint", args.files_per_trigger, trigger
         )
-        _wait([query], args.work, args.name)
+        _wait(spark, [query], args.work, args.name)
     else:
         raise SystemExit(f"unknown job {args.name}")
     return spark
 
 
 def stop(args) -> None:
-    folder = _stop_dir(args.work, args.name)
-    os.makedirs(folder, exist_ok=True)
-    with open(os.path.join(folder, f"{STOP_PREFIX}{int(time.time() * 1000)}"), "w") as handle:
-        handle.write("stop requested\n")
+    request = os.path.join(_stop_dir(args.work, args.name), f"{STOP_PREFIX}{int(time.time() * 1000)}")
+    files, path = file_system(build_session(app_name=f"drivewatch-stop-{args.name}"), request)
+    files.create(path).close()
 
 
 def parser() -> argparse.ArgumentParser:
@@ -158,6 +184,7 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--topic", default="disk-readings")
     s.add_argument("--starting-offsets", default="latest")
     s.add_argument("--group-prefix", default="drivewatch")
+    s.add_argument("--max-offsets-per-trigger", type=int, default=1_000_000)
     s.add_argument("--topic-folder")
     s.add_argument("--topic-glob", help="only files of the topic folder matching this name pattern")
     s.add_argument("--files-per-trigger", type=int, default=1)

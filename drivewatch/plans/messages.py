@@ -117,19 +117,38 @@ def topic_line(readings: DataFrame) -> F.Column:
     return F.concat_ws(", ", *fields)
 
 
+def unpublishable_reason() -> F.Column:
+    """Why no topic message can carry a typed reading, or null if one can.
+
+    A message separates its fields by commas without quoting, and white space
+    around a field is dropped when it is decoded.
+    """
+    reason = F.lit(None).cast("string")
+    for name in ("model", "serial_number"):
+        field = F.col(name)
+        reason = (
+            F.when(field.contains(","), f"comma_in_{name}")
+            .when(F.btrim(field, F.lit(codec.FIELD_SPACE)) == "", f"blank_{name}")
+            .otherwise(reason)
+        )
+    return reason
+
+
 def publish_posts(posts: DataFrame, folder: str, topic: str = INPUT_TOPIC) -> DataFrame:
     """The ingestion flow: type posted lines and publish them as topic messages.
 
-    The typed readings are written once to ``{folder}/readings``; the topic
-    messages, one per reading, are produced from that table into
-    ``{folder}/topic``. Returns the written readings.
+    The typed readings are written once to ``{folder}/readings``; from that
+    table, each reading becomes one topic message in ``{folder}/topic``. Those
+    that no message can carry go to ``{folder}/set_aside`` with the reason
+    instead. Returns all the written readings.
     """
     spark = posts.sparkSession
     posted_readings(posts).write.mode("overwrite").parquet(f"{folder}/readings")
     readings = spark.read.parquet(f"{folder}/readings")
-    lines = readings.select(
-        F.col("post_id").alias("key"), topic_line(readings).alias("line"), "received_at"
-    )
+    judged = readings.withColumn("reason", unpublishable_reason())
+    judged.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{folder}/set_aside")
+    sound = judged.where("reason IS NULL")
+    lines = sound.select(F.col("post_id").alias("key"), topic_line(sound).alias("line"), "received_at")
     write_topic_batch(topic_messages_from_lines(lines, topic), f"{folder}/topic", mode="overwrite")
     return readings
 

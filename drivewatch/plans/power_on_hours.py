@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drivewatch.functions.scalars import event_day
 from drivewatch.operators.aggregates import (
     HOURS,
     QUARTILE_ACCURACY,
@@ -29,6 +30,8 @@ from drivewatch.operators.aggregates import (
 )
 from drivewatch.operators.scope import drop_out_of_scope, vault_scope
 from drivewatch.operators.windows import group_keys, tumbling, window_start_column
+from drivewatch.session import run_folder
+from drivewatch.sinks.files import read_days, replace_days
 from drivewatch.sources.files import read_table
 
 # Query 3's vault range, inclusive.
@@ -153,9 +156,21 @@ def pooled_power_on_hours_quartiles_1d(spark: SparkSession, tables_dir: str) ->
     return _job("1d", False)(spark, tables_dir)
 
 
+def store_hours_sketches(readings: DataFrame, table: str) -> DataFrame:
+    """Write the 30-minute sketches of ``readings`` into ``table``, kept by UTC day; the whole table.
+
+    Days that ``readings`` holds are replaced and others stay, so a later day
+    is added by reading that day's readings alone.
+    """
+    sketches = hours_sketches(readings, "30m").withColumn("day", event_day("window_start"))
+    replace_days(sketches, table)
+    return read_days(readings.sparkSession, table, sketches.schema).drop("day")
+
+
 def power_on_hours_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored KLL sketches of power-on hours per 30-minute window and vault (all vaults)."""
-    return hours_sketches(read_table(spark, tables_dir, "smart_typed"), "30m")
+    """Store KLL sketches of power-on hours per 30-minute window and vault (all vaults); the table."""
+    table = f"{run_folder(spark, 'power_on_hours_sketches')}/sketches"
+    return store_hours_sketches(read_table(spark, tables_dir, "smart_typed"), table)
 
 
 _QUARTILES_SQL = """
@@ -195,12 +210,8 @@ POOLED_POWER_ON_HOURS_QUARTILES_1D_SQL = _quartiles_sql(86_400_000_000, False)
 
 
 def merged_power_on_hours_quartiles_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Query 3 per 1-day window and vault, merged from 30-minute sketches.
+    """Query 3 per 1-day window and vault, merged from the stored 30-minute sketches.
 
-    The sketches are built once per 30-minute window and vault; the daily
-    figures merge them, so later days or coarser windows need no reread of
-    the readings. Counts and extremes are exact; quartiles carry the KLL
-    sketch's rank error.
+    Counts and extremes are exact; quartiles carry the KLL sketch's rank error.
     """
-    sketches = hours_sketches(read_table(spark, tables_dir, "smart_typed"), "30m", VAULT_LOW, VAULT_HIGH)
-    return merge_hours_sketches(sketches, "1d")
+    return merge_hours_sketches(power_on_hours_sketches(spark, tables_dir), "1d")

@@ -8,7 +8,7 @@ values holding a comma, quote or line break are quoted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,6 +78,22 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def replace_days(df: DataFrame, path: str) -> None:
+    """Write rows into a Parquet table kept by ``day``, replacing the days that ``df`` holds.
+
+    All other days stay as they are, so a repeated load changes nothing. Rows
+    are gathered by day before they are written, and a day too large for one
+    task is split among several.
+    """
+    gathered = df.hint("rebalance", F.col("day"))
+    gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def read_days(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table written by ``replace_days``, with the columns of ``schema`` in its order."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def sink_csv(
     df: DataFrame, path: str, checkpoint: str | None = None, trigger: dict | None = None, output_mode: str = "append"
 ):

@@ -16,22 +16,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from drivewatch.plans.temperature import vault_temperature
+from drivewatch.session import file_system
 
 
 def _versions(spark: SparkSession, table: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    files, folder = file_system(spark, table)
+    if not files.exists(folder):
         return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    versions = [int(n.split("=", 1)[1]) for n in names if n.startswith("version=")]
+    return sorted(v for v in versions if files.exists(file_system(spark, f"{table}/version={v}/_SUCCESS")[1]))
 
 
 def read_snapshot(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:

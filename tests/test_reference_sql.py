@@ -4,7 +4,19 @@ from __future__ import annotations
 
 import pytest
 
-from drivewatch.plans import exploration, failures, messages, power_on_hours, replay, results, summary, temperature
+from drivewatch.plans import (
+    attributes,
+    corrections,
+    exploration,
+    failures,
+    messages,
+    power_on_hours,
+    replay,
+    results,
+    summary,
+    temperature,
+)
+from drivewatch.streaming import distinct, drives
 from drivewatch.streaming import jobs as streams
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -116,6 +128,16 @@ MORE_CASES = {
     "preview_clean_readings": (exploration.preview_clean_readings, exploration.PREVIEW_CLEAN_READINGS_SQL),
     "vault_failure_streaks": (failures.vault_failure_streaks, failures.VAULT_FAILURE_STREAKS_SQL),
     "model_failure_rates": (failures.model_failure_rates_job, failures.MODEL_FAILURE_RATES_SQL),
+    "latest_drive_status": (drives.latest_drive_status, drives.LATEST_DRIVE_STATUS_SQL),
+    "deduplicated_topic_readings": (distinct.deduplicated_topic_readings, distinct.DEDUPLICATED_TOPIC_READINGS_SQL),
+    "late_temperature_corrections": (
+        corrections.late_temperature_corrections,
+        corrections.LATE_TEMPERATURE_CORRECTIONS_SQL,
+    ),
+    "attribute_failure_contrast": (
+        attributes.attribute_failure_contrast,
+        attributes.ATTRIBUTE_FAILURE_CONTRAST_SQL,
+    ),
 }
 CASES.update(MORE_CASES)
 
