@@ -43,59 +43,27 @@ STREAM_COLUMNS = {
 }
 
 
-def run_query_streams(
-    readings_for,
-    query: str,
-    folder: str,
-    delay: str = "0 seconds",
-    topic_folder: str | None = None,
-    entry_column: str | None = None,
-    trigger: dict | None = None,
-    csv: bool = True,
-    kafka_servers: str | None = None,
-) -> list[ResultStream]:
-    """Start one stream per window size of ``query``; ``readings_for()`` gives a fresh reading stream."""
-    streams = []
-    for size in QUERY_SIZES[query]:
-        label = size_label(size)
-        streams.append(
-            start_result_stream(
-                readings_for(),
-                query,
-                size,
-                f"{folder}/{query}/{label}",
-                f"{folder}/checkpoints/{query}_{label}",
-                delay=delay,
-                trigger=trigger,
-                topic_folder=topic_folder,
-                entry_column=entry_column,
-                csv=csv,
-                kafka_servers=kafka_servers,
-            )
+def run_query_streams(readings_for, query: str, folder: str, **options) -> list[ResultStream]:
+    """Start one stream per window size of ``query``; ``readings_for()`` gives a fresh reading stream.
+
+    ``options`` are those of ``start_result_stream``.
+    """
+    return [
+        start_result_stream(
+            readings_for(),
+            query,
+            size,
+            f"{folder}/{query}/{size_label(size)}",
+            f"{folder}/checkpoints/{query}_{size_label(size)}",
+            **options,
         )
-    return streams
+        for size in QUERY_SIZES[query]
+    ]
 
 
-def run_all_streams(
-    readings_for,
-    folder: str,
-    delay: str = "0 seconds",
-    entry_column: str | None = None,
-    topic_folder: str | None = None,
-    csv: bool = True,
-) -> list[ResultStream]:
+def run_all_streams(readings_for, folder: str, **options) -> list[ResultStream]:
     """Start every query at every window size over ``readings_for()`` and wait for all."""
-    streams = []
-    for query in QUERY_SIZES:
-        streams += run_query_streams(
-            readings_for,
-            query,
-            folder,
-            delay=delay,
-            topic_folder=topic_folder,
-            entry_column=entry_column,
-            csv=csv,
-        )
+    streams = [s for query in QUERY_SIZES for s in run_query_streams(readings_for, query, folder, **options)]
     await_all(streams)
     return streams
 

@@ -1,103 +1,127 @@
-"""Run metrics of streaming queries: throughput, late rows and result latency.
+"""Run metrics of streaming queries: throughput, late readings and result latency.
 
-Throughput and late-row counts come from each query's progress reports
-(``numInputRows``, ``durationMs``, ``numRowsDroppedByWatermark``), one small
-record per micro-batch, turned into DataFrames. Latency is measured per
-emitted result: the time from the latest of its readings entering the
-system (``last_entry``) to the result being written (``emitted_at``).
+Spark reports on every micro-batch but remembers only the latest reports, so
+``ProgressLog`` stores each one as it comes. Late readings are those that
+arrived for a closed window and are not in its result. Latency is measured per
+emitted result: the time from the latest of its readings entering the system
+(``last_entry``) to its batch being written (``emitted_at``).
 """
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryListener
 
-# Progress reports kept per query; raise before starting long runs.
-PROGRESS_RETENTION = "100000"
-
-PROGRESS_SCHEMA = T.StructType(
-    [
-        T.StructField("query", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("num_input_rows", T.LongType()),
-        T.StructField("duration_ms", T.LongType()),
-        T.StructField("rows_dropped_late", T.LongType()),
-    ]
-)
-
+from drivewatch.operators.aggregates import is_failure
+from drivewatch.operators.cleaning import vault_range
+from drivewatch.operators.windows import tumbling
+from drivewatch.plans import power_on_hours, temperature
+from drivewatch.session import file_system
+from drivewatch.streaming.results import ResultStream, read_results, size_label
 
-def keep_progress(spark: SparkSession) -> None:
-    """Keep every progress report of queries started from now on."""
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", PROGRESS_RETENTION)
+# The fields of a stored progress report that are read back.
+PROGRESS_FIELDS = "name string, batchId bigint, numInputRows bigint, durationMs struct<triggerExecution: bigint>"
 
 
-def progress_records(queries: list[StreamingQuery]) -> list[tuple]:
-    """One record per micro-batch of each query."""
-    records = []
-    for q in queries:
-        for p in q.recentProgress:
-            dropped = sum(int(s.get("numRowsDroppedByWatermark", 0) or 0) for s in p.get("stateOperators", []))
-            records.append(
-                (
-                    p.get("name") or q.name,
-                    int(p["batchId"]),
-                    int(p.get("numInputRows", 0) or 0),
-                    int((p.get("durationMs") or {}).get("triggerExecution", 0) or 0),
-                    dropped,
-                )
-            )
-    return records
+class ProgressLog(StreamingQueryListener):
+    """Stores the progress report of every micro-batch as a JSON file in ``folder``.
 
+    Covers all queries started in the session from its creation to ``finish``.
+    """
 
-def progress_frame(spark: SparkSession, queries: list[StreamingQuery]) -> DataFrame:
-    return spark.createDataFrame(progress_records(queries), PROGRESS_SCHEMA)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._ended: set[str] = set()
+        self._change = threading.Condition()
+        files, path = file_system(spark, folder)
+        files.mkdirs(path)
+        spark.streams.addListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        files, path = file_system(self.spark, f"{self.folder}/{progress.runId}-{progress.batchId}.json")
+        stream = files.create(path, True)
+        stream.write(bytearray(" ".join(progress.json.split("\n")), "utf-8"))
+        stream.close()
+
+    def onQueryTerminated(self, event) -> None:
+        with self._change:
+            self._ended.add(str(event.runId))
+            self._change.notify_all()
+
+    def finish(self, queries: list[StreamingQuery]) -> DataFrame:
+        """Wait for the last reports of ended ``queries``, stop listening and read all reports."""
+        runs = {str(q.runId) for q in queries}
+        with self._change:
+            self._change.wait_for(lambda: runs <= self._ended)
+        self.spark.streams.removeListener(self)
+        return read_progress(self.spark, self.folder)
+
+
+def read_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports that ``ProgressLog`` stored, one row per micro-batch."""
+    reports = spark.read.schema(PROGRESS_FIELDS).json(folder)
+    return reports.select(
+        F.col("name").alias("query"),
+        F.col("batchId").alias("batch_id"),
+        F.col("numInputRows").alias("num_input_rows"),
+        F.coalesce("durationMs.triggerExecution", F.lit(0)).alias("duration_ms"),
+    )
 
 
 def throughput(progress: DataFrame) -> DataFrame:
     """Rows per second per micro-batch, and overall per query (``batch_id`` null)."""
-    per_batch = progress.select(
-        "query",
-        "batch_id",
-        "num_input_rows",
-        "duration_ms",
-        F.when(F.col("duration_ms") > 0, F.col("num_input_rows") * 1000.0 / F.col("duration_ms")).alias(
-            "rows_per_second"
-        ),
-    )
     overall = progress.groupBy("query").agg(
-        F.sum("num_input_rows").alias("num_input_rows"), F.sum("duration_ms").alias("duration_ms")
-    )
-    overall = overall.select(
-        "query",
         F.lit(None).cast("bigint").alias("batch_id"),
-        "num_input_rows",
-        "duration_ms",
-        F.when(F.col("duration_ms") > 0, F.col("num_input_rows") * 1000.0 / F.col("duration_ms")).alias(
-            "rows_per_second"
-        ),
+        F.sum("num_input_rows").alias("num_input_rows"),
+        F.sum("duration_ms").alias("duration_ms"),
     )
-    return per_batch.unionByName(overall)
+    rate = F.when(F.col("duration_ms") > 0, F.col("num_input_rows") * 1000.0 / F.col("duration_ms"))
+    return progress.unionByName(overall).withColumn("rows_per_second", rate)
+
+
+def _in_query(readings: DataFrame, query: str) -> DataFrame:
+    """The readings that count towards the results of ``query``."""
+    if query == "failing_vaults":
+        return readings.where(is_failure())
+    plan = temperature if query == "vault_temperature" else power_on_hours
+    return vault_range(readings, plan.VAULT_LOW, plan.VAULT_HIGH)
 
 
-def late_drops(progress: DataFrame) -> DataFrame:
-    """Readings dropped as late, and readings read, per query and window size.
+def late_readings(readings: DataFrame, streams: list[ResultStream]) -> DataFrame:
+    """Per query and window size, the readings of its closed windows and how many of them came too late.
 
-    Query names are ``{query}_{window size}``. Spark drops an input row when
-    its window ended at or before the watermark of the previous micro-batch
-    (the current one only evicts), and counts dropped rows after map-side
-    partial aggregation, so ``dropped_rows`` is a lower bound on readings.
+    ``streams`` have read all of ``readings`` with no delay of the watermark,
+    and kept all failing vaults (``top_k=None``). Readings outside a query's
+    scope do not count.
     """
-    split = F.split(F.col("query"), "_")
-    return progress.groupBy("query").agg(
-        F.sum("num_input_rows").alias("input_rows"),
-        F.sum("rows_dropped_late").alias("dropped_rows"),
-    ).select(
-        F.regexp_replace("query", "_[^_]+$", "").alias("query"),
-        F.element_at(split, -1).alias("window_size"),
-        "input_rows",
-        "dropped_rows",
+    spark = readings.sparkSession
+    last = readings.agg(F.max(F.unix_micros("date"))).first()[0]
+    counts = []
+    for s in streams:
+        arrived = _in_query(readings, s.query)
+        if s.size is not None:
+            arrived = arrived.where(F.unix_micros(tumbling(s.size)["end"]) <= F.lit(last))
+        measure = "failures" if s.query == "failing_vaults" else "n_events"
+        results = read_results(spark, s).agg(F.coalesce(F.sum(measure), F.lit(0)).alias("n"))
+        for frame, sign in ((arrived.agg(F.count(F.lit(1)).alias("n")), 1), (results, -1)):
+            labels = F.lit(s.query).alias("query"), F.lit(size_label(s.size)).alias("window_size")
+            counts.append(frame.select(*labels, (F.col("n") * sign).alias("n")))
+    rows = counts[0]
+    for more in counts[1:]:
+        rows = rows.unionByName(more)
+    return rows.groupBy("query", "window_size").agg(
+        F.sum(F.greatest("n", F.lit(0))).alias("closed_readings"), F.sum("n").alias("late_readings")
     )
 
 

@@ -70,7 +70,7 @@ def result_frame(
     raise ValueError(f"unknown query {query}")
 
 
-def finish_batch(query: str, rows: DataFrame, k: int = TOP_K) -> DataFrame:
+def finish_batch(query: str, rows: DataFrame, k: int | None = TOP_K) -> DataFrame:
     """Batch-only steps applied to each micro-batch of results (the leaderboard)."""
     if query == "failing_vaults":
         return leaderboard(rows, k)
@@ -86,6 +86,7 @@ class ResultStream:
     output: str
     schema: T.StructType
     handle: StreamingQuery
+    timed: bool = False
 
 
 def start_result_stream(
@@ -100,6 +101,7 @@ def start_result_stream(
     entry_column: str | None = None,
     csv: bool = True,
     kafka_servers: str | None = None,
+    top_k: int | None = TOP_K,
 ) -> ResultStream:
     """Start the stream of ``query`` at ``size`` over streaming typed readings.
 
@@ -110,20 +112,19 @@ def start_result_stream(
     with ``kafka_servers`` the messages go to Kafka instead. A retried batch
     rewrites its own files, whereas Kafka may receive a retried batch twice
     (at least once). ``csv=False`` skips the CSV copy (for runs that only
-    measure).
+    measure). ``top_k=None`` keeps all failing vaults of a window.
+
+    With ``entry_column``, ``{output}/emitted`` also holds one row per batch,
+    written after all its results: the time at which they were out.
     """
     spark = readings.sparkSession
     watermarked = emit_on_close(readings, delay)
     frame = result_frame(watermarked, query, size, entry_column)
     label = size_label(size)
-    finished_schema = finish_batch(query, spark.createDataFrame([], frame.schema)).schema
-    if entry_column:
-        finished_schema = finished_schema.add("emitted_at", T.TimestampType(), True)
+    finished_schema = finish_batch(query, spark.createDataFrame([], frame.schema), top_k).schema
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = finish_batch(query, true_times(batch))
-        if entry_column:
-            rows = rows.withColumn("emitted_at", F.current_timestamp())
+        rows = finish_batch(query, true_times(batch), top_k)
         target = f"{output}/rows/batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(target)
         written = batch.sparkSession.read.schema(finished_schema).parquet(target)
@@ -131,7 +132,7 @@ def start_result_stream(
             write_csv(written, f"{output}/csv" if size is None else f"{output}/csv/batch_id={batch_id}")
         if topic_folder or kafka_servers:
             labelled = written.select(F.lit(label).alias("window_size"), *written.columns)
-            messages = json_messages(labelled.drop("last_entry", "emitted_at"), OUTPUT_TOPICS[query])
+            messages = json_messages(labelled.drop("last_entry"), OUTPUT_TOPICS[query])
             if kafka_servers:
                 keyless = messages.select(F.lit(None).cast("binary").alias("key"), "value", "topic")
                 publish_kafka(keyless, kafka_servers)
@@ -139,6 +140,9 @@ def start_result_stream(
                 messages.write.mode("overwrite").parquet(
                     f"{topic_folder}/{OUTPUT_TOPICS[query]}/{label}/batch_id={batch_id}"
                 )
+        if entry_column:
+            done = batch.sparkSession.range(1).select(F.current_timestamp().alias("emitted_at"))
+            done.write.mode("overwrite").parquet(f"{output}/emitted/batch_id={batch_id}")
 
     mode = "complete" if size is None else "append"
     writer = (
@@ -148,17 +152,20 @@ def start_result_stream(
         .queryName(f"{query}_{label}")
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return ResultStream(query, size, output, finished_schema, writer.start())
+    return ResultStream(query, size, output, finished_schema, writer.start(), bool(entry_column))
 
 
 def read_results(spark: SparkSession, stream: ResultStream) -> DataFrame:
     """Rows a result stream has written: every emitted window, or for the
-    global window the latest snapshot."""
+    global window the latest snapshot. Those of a timed stream carry ``emitted_at``."""
     schema = T.StructType(stream.schema.fields + [T.StructField("batch_id", T.LongType())])
     rows = spark.read.schema(schema).parquet(f"{stream.output}/rows")
     if stream.size is None:
         latest = rows.agg(F.max("batch_id").alias("batch_id"))
         rows = rows.join(F.broadcast(latest), "batch_id")
+    if stream.timed:
+        emitted = spark.read.schema("emitted_at timestamp, batch_id bigint").parquet(f"{stream.output}/emitted")
+        rows = rows.join(emitted, "batch_id")
     return rows.drop("batch_id")
 
 

@@ -173,3 +173,52 @@ def test_snapshot_upsert_is_idempotent(spark, tmp_path):
     again = sorted(tuple(r) for r in read_snapshot(spark, table, full).collect())
     assert once == again
     assert [(r[0], r[2], r[-1]) for r in once] == [(1000, 3, 1), (1001, 2, 0)]
+
+
+def test_late_readings_are_counted_one_by_one(spark, tmp_path):
+    from drivewatch.streaming.metrics import late_readings
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    steps = [[_day(d, failure=1)] for d in (1, 2, 3, 4)] + [[_day(1, hour=h, failure=1) for h in range(10)]]
+    for step, rows in enumerate(steps):
+        _land(spark, landing, step, rows)
+    readings = spark.read.schema(READING_SCHEMA).option("pathGlobFilter", "step-*.parquet").parquet(landing)
+    streams = []
+    for query, size in [("vault_temperature", "1d"), ("failing_vaults", "1d"), ("vault_temperature", None)]:
+        target = f"{out}/{query}-{size}"
+        stream = start_result_stream(_source(spark, landing), query, size, target, f"{target}-ckpt", top_k=None)
+        stream.handle.awaitTermination()
+        streams.append(stream)
+    got = {(r["query"], r["window_size"]): tuple(r)[2:] for r in late_readings(readings, streams).collect()}
+    assert got == {
+        ("vault_temperature", "1d"): (13, 10),
+        ("failing_vaults", "1d"): (13, 10),
+        ("vault_temperature", "global"): (14, 0),
+    }
+
+
+def test_every_batch_is_reported_and_timed_after_its_write(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from drivewatch.streaming.metrics import ProgressLog, throughput, with_latency
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    for step in range(4):
+        _land(spark, landing, step, [_day(step + 1), _day(step + 1, vault=1001)])
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+    log = ProgressLog(spark, str(tmp_path / "progress"))
+    source = _source(spark, landing).withColumn("entered_at", F.current_timestamp())
+    stream = start_result_stream(source, "vault_temperature", None, out, f"{out}-ckpt", entry_column="entered_at")
+    stream.handle.awaitTermination()
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+    rows = throughput(log.finish([stream.handle])).collect()
+    assert [r["num_input_rows"] for r in rows if r["batch_id"] is None] == [8]
+    assert sum(r["num_input_rows"] for r in rows if r["batch_id"] is not None) == 8
+
+    timed = with_latency(read_results(spark, stream)).collect()
+    newest = max(os.path.getmtime(p) for p in (tmp_path / "out" / "rows" / "batch_id=3").glob("part-*.parquet"))
+    assert len(timed) == 2
+    assert all(r["latency_seconds"] > 0 and r["emitted_at"].timestamp() >= newest for r in timed)
