@@ -62,12 +62,6 @@ def narrow_readings(raw: DataFrame, with_temperature: bool = True) -> DataFrame:
     return raw.select(*[blank_to_null(c).alias(c) for c in names])
 
 
-def project_readings(raw: DataFrame, with_temperature: bool = True) -> DataFrame:
-    """The 39 raw columns narrowed to the reading fields (seven, or six
-    without temperature), as text."""
-    return narrow_readings(raw, with_temperature)
-
-
 def is_header_row(vault_id: Column | str = "vault_id") -> Column:
     """True where vault_id holds its own column name (null-safe)."""
     c = F.col(vault_id) if isinstance(vault_id, str) else vault_id

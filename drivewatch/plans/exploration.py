@@ -22,74 +22,6 @@ from drivewatch.sources.files import read_table
 PROFILE_SCHEMA = "metric string, column_name string, value string"
 
 
-def _metric(name: str, column: str | None, value) -> Column:
-    return F.struct(
-        F.lit(name).alias("metric"),
-        F.lit(column).cast("string").alias("column_name"),
-        (value if isinstance(value, Column) else F.lit(value)).cast("string").alias("value"),
-    )
-
-
-def _long_form(wide: DataFrame, metrics: list) -> DataFrame:
-    return wide.select(F.explode(F.array(*metrics)).alias("m")).select("m.*")
-
-
-def profile_raw(raw: DataFrame) -> DataFrame:
-    """The pre-cleaning profile as ``(metric, column_name, value)`` rows, one scan.
-
-    Null counts (null or empty text) and type of every column, repeated
-    header rows, hyphenated serials and the row count.
-    """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs.append(F.count_if(cleaning.is_header_row("vault_id")).alias("header_rows"))
-    aggs.append(F.count_if(has_hyphen("serial_number")).alias("hyphenated_serials"))
-    for i, c in enumerate(RAW_COLUMNS):
-        aggs.append(F.count_if(blank_to_null(c).isNull()).alias(f"n{i}"))
-    wide = raw.agg(*aggs)
-    metrics = [
-        _metric("rows", None, F.col("rows")),
-        _metric("header_rows", None, F.col("header_rows")),
-        _metric("hyphenated_serials", None, F.col("hyphenated_serials")),
-    ]
-    for i, c in enumerate(RAW_COLUMNS):
-        metrics.append(_metric("null_count", c, F.col(f"n{i}")))
-        metrics.append(_metric("data_type", c, profiling.type_name(raw.schema[c].dataType)))
-    return _long_form(wide, metrics)
-
-
-def profile_clean(readings: DataFrame, raw: DataFrame) -> DataFrame:
-    """The post-cleaning profile as ``(metric, column_name, value)`` rows.
-
-    Null counts and types per column, cell count, hours below 1, fractional
-    hours (one scan of the typed table), and the vault id texts that are not
-    integers (one scan of the raw vault ids).
-    """
-    aggs = [
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("s9_power_on_hours") < 1).alias("low_hours"),
-        F.count_if(has_fraction("s9_power_on_hours")).alias("fractional_hours"),
-    ]
-    for i, c in enumerate(READING_COLUMNS):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-    wide = readings.agg(*aggs)
-    metrics = [
-        _metric("rows", None, F.col("rows")),
-        _metric("cells", None, F.col("rows") * len(READING_COLUMNS)),
-        _metric("low_hours", None, F.col("low_hours")),
-        _metric("fractional_hours", None, F.col("fractional_hours")),
-    ]
-    for i, c in enumerate(READING_COLUMNS):
-        metrics.append(_metric("null_count", c, F.col(f"n{i}")))
-        metrics.append(_metric("data_type", c, profiling.type_name(readings.schema[c].dataType)))
-    after = _long_form(wide, metrics)
-    bad_vaults = profiling.non_integer_values(raw).select(
-        F.lit("non_integer_vault_id").alias("metric"),
-        F.col("value").alias("column_name"),
-        F.col("n_rows").cast("string").alias("value"),
-    )
-    return after.unionByName(bad_vaults)
-
-
 def _raw_metrics(raw: DataFrame) -> list[Column]:
     aggs = [
         F.count(F.lit(1)).alias("rows"),

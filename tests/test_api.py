@@ -6,9 +6,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from drivewatch.operators.cleaning import narrow_readings, project_readings
+from drivewatch.operators.cleaning import narrow_readings
 from drivewatch.operators.windows import global_window
-from drivewatch.schemas import TEXT_READING_SCHEMA
+from drivewatch.schemas import READING_COLUMNS, REQUIRED_COLUMNS, TEXT_READING_SCHEMA
 from drivewatch.sinks.files import read_csv_result, sink_csv
 from drivewatch.sinks.topics import json_messages
 from drivewatch.sources.files import read_table
@@ -47,8 +47,8 @@ def test_json_messages(spark):
 
 def test_projection_and_global_window(spark, sf001):
     raw = read_table(spark, sf001, "smart_raw")
-    assert project_readings(raw, False).columns == narrow_readings(raw, False).columns
-    assert len(project_readings(raw).columns) == 7
+    assert narrow_readings(raw).columns == READING_COLUMNS
+    assert narrow_readings(raw, with_temperature=False).columns == REQUIRED_COLUMNS
     typed = read_table(spark, sf001, "smart_typed")
     assert global_window(typed).count().count() == typed.select("vault_id").distinct().count()
 
