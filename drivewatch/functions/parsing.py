@@ -65,7 +65,7 @@ def is_finite(c: Column | str) -> Column:
 def parse_finite_double(c: Column | str) -> Column:
     """A finite double from decimal or exponent text; NaN, Infinity and junk are null."""
     c = _col(c)
-    value = F.regexp_extract(c, NUMBER_TEXT, 1).try_cast("double")
+    value = c.try_cast("double")
     return F.when(c.rlike(NUMBER_TEXT) & is_finite(value), value)
 
 
