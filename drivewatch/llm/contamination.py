@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drivewatch.session import cut_lineage
 from drivewatch.sources.files import read_table
 
 WINDOW_WORDS = 10
 BLOCK_WORDS = 2
-ITEM_BYTES_PER_PASS = 16 << 20
+ITEM_BYTES_PER_PASS = 4 << 20
 
 # Letters A-Z are lower-cased; all other ASCII characters but letters and digits separate words.
 _WORD_BYTES = bytes(
@@ -90,12 +91,12 @@ def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 HITS = "struct<n_words:long,spans:array<struct<start:long,end:long>>,items:array<string>>"
 
 
-def _passes(items: DataFrame, id_column: str, text_column: str) -> Iterator[list[tuple[str, bytes]]]:
-    """The items in parts of bounded size, so that no more is ever broadcast at once."""
+def _passes(items: DataFrame, id_column: str, text_column: str, most_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
+    """The items in parts of at most ``most_bytes`` of text, or of one longer item."""
     rows = items.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull())
     part, held = [], 0
     for item_id, text in rows.select(F.col(id_column).cast("string"), F.col(text_column).cast("binary")).toLocalIterator():
-        if part and held + len(text) > ITEM_BYTES_PER_PASS:
+        if part and held + len(text) > most_bytes:
             yield part
             part, held = [], 0
         part.append((item_id, bytes(text)))
@@ -111,6 +112,7 @@ def find_benchmark_passages(
     item_text_column: str = "text",
     window_words: int = WINDOW_WORDS,
     output_column: str = "passages",
+    item_bytes_per_pass: int = ITEM_BYTES_PER_PASS,
 ) -> DataFrame:
     """All columns of ``docs``, and ``output_column``, which holds ``(n_words, spans, items)``.
 
@@ -119,10 +121,16 @@ def find_benchmark_passages(
     that such windows belong to, sorted. An item of fewer words is one window.
     Null and empty texts, and items without an id or words, match nothing.
     Repeated rows are kept; an earlier column of the same name is replaced.
+
+    Items with more than ``item_bytes_per_pass`` of text take several passes
+    over the documents. What one pass found is stored before the next begins,
+    so tasks never hold the search tables of more than one.
     """
     columns = [c for c in docs.columns if c.lower() != output_column.lower()]
     found = docs.select(F.struct(*columns).alias("row"), F.lit(None).cast(HITS).alias("passages"))
-    for part in _passes(items, item_id_column, item_text_column):
+    for number, part in enumerate(_passes(items, item_id_column, item_text_column, item_bytes_per_pass)):
+        if number:
+            found = cut_lineage(found)
         shared = docs.sparkSession.sparkContext.broadcast(part)
         found = found.mapInArrow(_scan(shared, text_column, window_words), found.schema)
     return found.select("row.*", F.col("passages").alias(output_column))

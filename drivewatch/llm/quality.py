@@ -155,7 +155,8 @@ def train_quality_model(
     ``max_examples`` labels, chosen by a hash of their ids.
 
     Labels with a null id or another value are left out. Whole texts are read;
-    they reach the trainer as hashed features.
+    they reach the trainer as hashed features. Should ids repeat among the
+    documents, no more than ``max_examples`` texts are learned from either.
     """
     label = F.col(label_column).cast("int").alias("label")
     marked = labels.select(F.col(id_column).alias("id"), label).where("id is not null and label in (0, 1)")
@@ -174,8 +175,8 @@ def train_quality_model(
 
     kind = texts.schema["id"].dataType.simpleString()
     joined = texts.join(F.broadcast(chosen), "id").select("id", "text", "label")
-    found = joined.mapInArrow(run, f"id {kind}, features binary, weights binary, label int").toArrow()
-    rows = sorted(found.to_pylist(), key=lambda r: (r["id"], r["features"], r["label"]))
+    found = joined.mapInArrow(run, f"id {kind}, features binary, weights binary, label int")
+    rows = found.orderBy("id", "features", "label").limit(max_examples).toArrow().to_pylist()
     return train([(np.frombuffer(r["features"], np.int32), np.frombuffer(r["weights"], np.float32), r["label"]) for r in rows])
 
 
