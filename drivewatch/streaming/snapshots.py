@@ -5,7 +5,8 @@ vaults whose statistics changed. ``foreachBatch`` merges them into the table:
 the latest earlier version minus the changed vaults, plus the changed rows
 stamped with the batch id, written as version ``batch_id``. A retried batch
 rewrites the same version from the same inputs, so the table is idempotent;
-readers take the newest version. The table holds one row per vault.
+readers take the newest version. The table holds one row per vault. A running
+stream keeps the last two versions that it wrote and removes those before.
 """
 
 from __future__ import annotations
@@ -60,9 +61,17 @@ def start_snapshot_upsert(
     """Keep ``table`` equal to whole-stream Query 1 statistics, upserted by vault."""
     changes = vault_temperature(readings, None)
     schema = T.StructType(changes.schema.fields + [T.StructField("batch_id", T.LongType())])
+    made: list[str] = []
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        version = f"{table}/version={batch_id}"
+        files, folder = file_system(batch.sparkSession, version)
+        is_new = not files.exists(folder)
         upsert_batch(batch, batch_id, table, schema)
+        if is_new:
+            made.append(version)
+        while len(made) > 2:
+            files.delete(file_system(batch.sparkSession, made.pop(0))[1], True)
 
     writer = (
         changes.writeStream.outputMode("update")

@@ -92,12 +92,14 @@ def test_global_snapshot_upserts_by_vault(spark, tmp_path):
     os.makedirs(landing)
     _land(spark, landing, 0, [_day(1), _day(1, vault=1001)])
     _land(spark, landing, 1, [_day(2)])
+    _land(spark, landing, 2, [_day(3)])
     query, schema = start_snapshot_upsert(_source(spark, landing), table, str(tmp_path / "ckpt"))
     query.awaitTermination()
     rows = {r["vault_id"]: r for r in read_snapshot(spark, table, schema).collect()}
     assert set(rows) == {1000, 1001}
-    assert rows[1000]["n_events"] == 2 and rows[1001]["n_events"] == 1
+    assert rows[1000]["n_events"] == 3 and rows[1001]["n_events"] == 1
     assert rows[1000]["batch_id"] > rows[1001]["batch_id"]
+    assert len(os.listdir(table)) == 2
 
 
 def test_topic_jobs_agree_with_batch(spark, sf001):
