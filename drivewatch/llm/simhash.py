@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from drivewatch.llm.columns import unused_name
 from drivewatch.llm.components import connected_components
-from drivewatch.session import cut_lineage
+from drivewatch.session import cut_lineage, run_folder
 from drivewatch.sources.files import read_table
 
 BITS = 64
@@ -154,11 +154,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each near-duplicate group of ``docs``: that with the smallest id, and of rows with that id the first.
 
-    Rows with a null id stay only where a group has no other. ``docs`` must
-    return the same rows each time it is read, as stored tables do.
+    Rows with a null id stay only where a group has no other. Row numbers depend
+    on how the input is split, which can differ each time it is read. So the
+    numbered rows are stored once, and groups and result both come from that copy.
     """
+    spark = docs.sparkSession
     row = unused_name(docs, "row")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    stored = f"{run_folder(spark, 'near-duplicates')}/numbered"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(stored)
+    numbered = spark.read.parquet(stored)
     number = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.col(row).alias("row"))
     groups = near_duplicates(
         numbered.select(number.alias("id"), F.col(text_column).alias("text")), "id", "text", shingle_words, max_distance

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from drivewatch.llm.components import connected_components
 from drivewatch.llm.simhash import close_fingerprints, drop_near_duplicates, fingerprint, near_duplicates
@@ -77,6 +78,20 @@ def test_odd_documents(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays_when_the_input_is_split_anew(spark, scratch):
+    docs = spark.range(0, 600, 1, 12).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *[F.sha2(F.concat(F.lit(f"{i} "), F.col("id") % 300), 256) for i in range(6)]).alias("text"))
+    docs.write.parquet(f"{scratch}/docs")
+    kept = drop_near_duplicates(spark.read.parquet(f"{scratch}/docs"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for name in before:
+            spark.conf.set(name, "1000")
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(300))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @pytest.mark.parametrize("block_rows", [7, 4096])
 def test_vectors_match_double_precision(spark, block_rows):
     rng = np.random.default_rng(2)
