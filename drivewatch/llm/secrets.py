@@ -44,6 +44,14 @@ class Rule:
                 yield m.span()
 
 
+# A key runs to its END line, whatever its line breaks look like. One that is cut off before that has
+# header lines and base64 text, with line breaks as they are or escaped.
+KEY_NAME = r"[A-Z ]{0,20}PRIVATE KEY-----"
+PRIVATE_KEY = (
+    rf"-----BEGIN {KEY_NAME}(?:(?:[^-]++|-(?!----(?:BEGIN|END) {KEY_NAME}))*+-----END {KEY_NAME}"
+    r"|(?:[ \t]*(?:\\+[nr]|[\r\n])+[ \t]*[A-Za-z][A-Za-z0-9-]*:[^\\\r\n]*)*[A-Za-z0-9+/=\s\\]*)"
+)
+
 # Spans that start together are listed in this order.
 BASE_RULES = (
     Rule(
@@ -56,7 +64,7 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("code_host", r"(?:ghp|gho|ghs|ghr)_[A-Za-z0-9]{36,}"),
     Rule("chat_app", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
