@@ -24,18 +24,34 @@ ROUNDS = 4
 # Days from 1900-01-01 to 2099-12-31: 17 x 4297, so a day is a pair of such numbers.
 FIRST_DAY, DAY_PLACES = "1900-01-01", (17, 4297)
 
+# How many places an account number has, by country.
+ACCOUNT_PLACES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _accounts() -> str:
+    each = [rf"(?:{'|'.join(c.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in ACCOUNT_PLACES.items()]
+    return rf"(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(each)})"
+
+
 # Kinds of values in order of preference where they overlap. None starts or ends inside a word.
+# Addresses and undivided card numbers don't start inside a longer number with points, such as a decimal fraction.
 KINDS = {
-    "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "address": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}",
+    "email": r"(?<![._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
+    "address": r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}",
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}",
-    "account": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}",
+    "account": _accounts(),
     "national_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
-    "card": r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
+    "card": r"(?<![0-9]\.)[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}"
     r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}",
 }
-VALUE = rf"(?<![A-Za-z0-9._%+-])(?:{'|'.join(KINDS.values())})(?![A-Za-z0-9])"
+VALUE = rf"(?<![A-Za-z0-9])(?:{'|'.join(KINDS.values())})(?![A-Za-z0-9])"
 PLACE = "[A-Za-z0-9]"
 
 
