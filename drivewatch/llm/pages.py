@@ -6,7 +6,8 @@ counts on how many different pages of a host each hash occurs. Subtrees that
 recur are the site's template and are deleted. Containers whose tag, role or
 class says that they are furniture go too, since a host with few pages shows
 no repetition. An article element and the text blocks in it are never taken for
-template, so passages that articles share stay.
+template, so passages that articles share stay. Sections inside an article are
+template only if a large share of the host's pages hold them.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from drivewatch.session import cut_lineage
 from drivewatch.sources.files import read_table
 
 RECURRING_PAGES = 5
+# Template subtrees are on at least this share of a host's different pages.
+RECURRING_SHARE = 0.001
+RECURRING_SHARE_IN_ARTICLES = 0.5
 MOST_BROADCAST = 1_000_000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,7 +60,8 @@ class PageReader(HTMLParser):
     """Collects a page's text parts and its container subtrees.
 
     ``parts`` holds text in page order, with a space at the border of each
-    block. ``subtrees`` holds ``(hash, first part, end part)``, ``cuts`` the
+    block. ``subtrees`` holds ``(hash, first part, end part)``, where odd
+    hashes are those of subtrees inside an article. ``cuts`` holds the
     part ranges that are furniture or not text at all, and ``identity`` the
     hash of the article, or of the whole page if none is marked.
     """
@@ -118,7 +123,8 @@ class PageReader(HTMLParser):
             self.main.update(digest)
             self.main_parts += 1
         if element.tag in CONTAINERS and not (element.inside_main and element.tag in CONTENT):
-            self.subtrees.append((int.from_bytes(digest, "big", signed=True), element.first, end))
+            key = int.from_bytes(digest, "big", signed=True) & ~1 | element.inside_main
+            self.subtrees.append((key, element.first, end))
         if element.furniture:
             self.cuts.append((element.first, end))
 
@@ -140,14 +146,17 @@ def host_of(url: Column) -> Column:
 
 
 def page_subtrees(pages: DataFrame) -> DataFrame:
-    """``(row, host, subtree, page)``: the container subtrees of ``pages(row, host, html)`` and what each page is known by."""
+    """``(row, host, subtree, page)``: the container subtrees of ``pages(row, host, html)`` and what each page is known by.
+
+    Each page has one more row, with a null subtree, so that pages without containers count too.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row, host, html in zip(*batch.columns):
                 page = PageReader(html.as_py() or "")
-                rows += [(row.as_py(), host.as_py(), digest, page.identity) for digest in {s[0] for s in page.subtrees}]
+                rows += [(row.as_py(), host.as_py(), digest, page.identity) for digest in {None, *(s[0] for s in page.subtrees)}]
             types = [pa.int64(), pa.string(), pa.int64(), pa.int64()]
             columns = zip(*rows) if rows else [()] * len(types)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["row", "host", "subtree", "page"])
@@ -156,13 +165,19 @@ def page_subtrees(pages: DataFrame) -> DataFrame:
 
 
 def site_templates(subtrees: DataFrame, recurring_pages: int = RECURRING_PAGES) -> DataFrame:
-    """``(host, subtree)`` of the subtrees that at least ``recurring_pages`` different pages of a host hold.
+    """``(host, subtree)`` of the subtrees that recur on a host's different pages.
 
-    Pages with the same article count as one, so an article published several
-    times under one host does not become template.
+    They are on at least ``recurring_pages`` pages and on a share of all, which
+    is larger for subtrees inside articles: a few articles of many may quote
+    the same passage. Pages with the same article count as one, so an article
+    published several times under one host does not become template.
     """
-    seen = subtrees.select("host", "subtree", "page").distinct().groupBy("host", "subtree").count()
-    return seen.where(F.col("count") >= recurring_pages).select("host", "subtree")
+    seen = subtrees.select("host", "subtree", "page").distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
+    recurring = cut_lineage(seen.where(F.col("subtree").isNull() | (F.col("n") >= recurring_pages)))
+    hosts = recurring.where(F.col("subtree").isNull()).select("host", F.col("n").alias("pages"))
+    share = F.when(F.col("subtree").bitwiseAND(F.lit(1)) == 1, RECURRING_SHARE_IN_ARTICLES).otherwise(RECURRING_SHARE)
+    found = recurring.where(F.col("subtree").isNotNull()).join(hosts, "host")
+    return found.where(F.col("n") >= share * F.col("pages")).select("host", "subtree")
 
 
 def extract_main_text(
