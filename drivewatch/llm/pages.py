@@ -37,6 +37,7 @@ FURNITURE = frozenset("nav footer aside form button select textarea dialog menu"
 CONTENT = frozenset("ul ol dl table details figure".split())
 CONTAINERS = frozenset("div section header center".split()) | FURNITURE | CONTENT
 MAIN = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A new one of these ends an open one of the same kind.
 SELF_CLOSING = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form alert alertdialog dialog".split())
@@ -48,6 +49,17 @@ FURNITURE_NAMES = re.compile(
 )
 
 
+def _naming_attributes(tag: str, inside_main: bool) -> tuple[str, ...]:
+    """The attributes that can name an element as furniture.
+
+    Ids of headings, and of sections in articles, are often made from their
+    titles. Text blocks in an article are part of it, whatever their class.
+    """
+    if inside_main:
+        return ("class",) if tag in CONTAINERS else ()
+    return ("class",) if tag in HEADINGS else ("class", "id")
+
+
 class _Element:
     __slots__ = ("tag", "digest", "first", "inside_main", "furniture")
 
@@ -90,7 +102,8 @@ class PageReader(HTMLParser):
         above = self.open[-1]
         furniture = tag in UNSEEN or tag in FURNITURE or (tag == "header" and not above.inside_main)
         if attrs and not furniture and tag not in MAIN and tag != "body" and tag != "html":
-            named = " ".join(v for k, v in attrs if v and k in ("class", "id"))
+            naming = _naming_attributes(tag, above.inside_main)
+            named = " ".join(v for k, v in attrs if v and k in naming)
             furniture = FURNITURE_NAMES.search(named) is not None or any(k == "role" and v in FURNITURE_ROLES for k, v in attrs)
         self.open.append(_Element(tag, len(self.parts), above.inside_main or tag in MAIN, furniture))
 
