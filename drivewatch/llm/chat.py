@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivewatch.llm.tokens import load_encoding, read_vocabulary
+from drivewatch.llm.tokens import load_encoding, read_vocabulary, text_encoder
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # Strings that chat templates in common use give a meaning.
@@ -130,7 +130,7 @@ def conversation_trees(
     ordered = ordered.sortWithinPartitions("path", "id").select("id", "turns")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, tree, kind = load_encoding(vocabulary.value).encode_ordinary, _Tree(), None
+        encode, tree, kind = text_encoder(vocabulary.value, special_tokens=False), _Tree(), None
         for batch in batches:
             kind = batch.schema.field("id").type
             for conversation, turns in zip(*batch.columns):

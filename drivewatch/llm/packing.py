@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivewatch.llm.tokens import load_encoding, read_vocabulary
+from drivewatch.llm.tokens import read_vocabulary, text_encoder
 from drivewatch.sources.files import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -169,7 +169,7 @@ def pack_documents(
     )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(vocabulary.value).encode_ordinary
+        encode = text_encoder(vocabulary.value)
         kind = None
         packer, next_id = Packer(limits), TaskContext.get().partitionId() * PARTITION_IDS
 
