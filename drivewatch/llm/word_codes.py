@@ -1,6 +1,6 @@
 """Byte-level BPE over a corpus that encodes every distinct word once.
 
-Texts are cut into words in blocks of a few megabytes. A block keeps its
+Texts are cut into words in blocks of some megabytes. A block keeps its
 distinct words and, for each position, which of them stands there. The words
 of all blocks are brought together, each distinct one is encoded once, and its
 ids are joined back to the blocks, which put them in their positions again.
@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drivewatch.llm.tokens import SPLIT_PATTERN
-from drivewatch.session import run_folder
 from drivewatch.sources.files import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
-BLOCK_CHARS = 4 << 20
+BLOCK_CHARS = 32 << 20
+WORDS_AT_ONCE = 1 << 19
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -51,24 +51,39 @@ def _word_encoder(ranks: bytes) -> Callable[[str], list[int]]:
     return tiktoken.Encoding("words", pat_str="(?s:.+)", mergeable_ranks=by_token, special_tokens={}).encode_ordinary
 
 
-def _block(first_row: int, ids: list, id_type: pa.DataType, lengths: list[int], words: list[str]) -> pa.RecordBatch:
-    coded = pa.array(words, pa.string()).dictionary_encode()
-    places = coded.indices.to_numpy().astype(np.uint16 if len(coded.dictionary) <= 1 << 16 else np.uint32)
-    return pa.RecordBatch.from_pydict(
-        {
-            "block": pa.array([first_row], pa.int64()),
-            "ids": pa.array([ids], pa.list_(id_type)),
-            "lengths": pa.array([lengths], pa.list_(pa.int32())),
-            "places": pa.array([places.tobytes()], pa.binary()),
-            "words": pa.array([coded.dictionary.to_pylist()], pa.list_(pa.string())),
-        }
-    )
+def _pack(words: pa.DictionaryArray) -> bytes:
+    """Words in their positions as compressed Arrow data, with its dictionary in order, which packs best."""
+    ranks = pc.rank(words.dictionary, tiebreaker="first")
+    order = pc.sort_indices(words.dictionary)
+    places = pc.subtract(ranks, pa.scalar(1, pa.uint64())).take(words.indices)
+    narrow = pa.uint16() if len(order) <= 1 << 16 else pa.uint32()
+    packed = pa.DictionaryArray.from_arrays(places.cast(narrow), words.dictionary.take(order))
+    sink = pa.BufferOutputStream()
+    batch = pa.RecordBatch.from_arrays([packed], names=["words"])
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(block: bytes) -> pa.DictionaryArray:
+    return pa.ipc.open_stream(block).read_all()["words"].combine_chunks()
 
 
 def _cut_into_blocks(pattern: str, block_chars: int):
+    """One row for every block of texts: their ids, how many words each has, and all words."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern).findall
-        first, ids, lengths, words, chars = None, [], [], [], 0
+        first, ids, lengths, parts, words, chars = None, [], [], [], [], 0
+
+        def block() -> pa.RecordBatch:
+            parts.append(pa.array(words, pa.string()).dictionary_encode())
+            whole = pa.chunked_array(parts).unify_dictionaries().combine_chunks()
+            types = {"block": pa.int64(), "ids": pa.list_(id_type), "lengths": pa.list_(pa.int32()), "words": pa.binary()}
+            return pa.RecordBatch.from_pylist(
+                [{"block": first, "ids": ids, "lengths": lengths, "words": _pack(whole)}], pa.schema(types.items())
+            )
+
         for batch in batches:
             id_type = batch.schema.field("id").type
             for row, id_, text in zip(*(batch[c].to_pylist() for c in ("row", "id", "text"))):
@@ -78,21 +93,38 @@ def _cut_into_blocks(pattern: str, block_chars: int):
                 lengths.append(len(found))
                 words += found
                 chars += len(text)
+                if len(words) >= WORDS_AT_ONCE:
+                    parts.append(pa.array(words, pa.string()).dictionary_encode())
+                    words = []
                 if chars >= block_chars:
-                    yield _block(first, ids, id_type, lengths, words)
-                    first, ids, lengths, words, chars = None, [], [], [], 0
+                    yield block()
+                    first, ids, lengths, parts, words, chars = None, [], [], [], [], 0
         if ids:
-            yield _block(first, ids, id_type, lengths, words)
+            yield block()
 
     return run
 
 
+def _list_distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, packed in zip(batch["block"].to_pylist(), batch["words"]):
+            words = _unpack(packed.as_buffer()).dictionary
+            numbers = pa.array(np.arange(len(words), dtype=np.int32))
+            yield pa.RecordBatch.from_arrays([pa.repeat(block, len(words)), numbers, words], names=["block", "number", "word"])
+
+
 def _encode_words(ranks: bytes):
+    """Ids of words that come in order, so that each distinct one is encoded once."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _word_encoder(ranks)
+        encode, last, ids = _word_encoder(ranks), None, []
         for batch in batches:
-            codes = pa.array([encode(w) for w in batch["word"].to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_pydict({"word": batch["word"], "codes": codes})
+            codes = []
+            for word in batch["word"].to_pylist():
+                if word != last:
+                    last, ids = word, np.array(encode(word), np.int32).tobytes()
+                codes.append(ids)
+            yield pa.RecordBatch.from_pydict({"block": batch["block"], "number": batch["number"], "codes": pa.array(codes, pa.binary())})
 
     return run
 
@@ -105,22 +137,29 @@ def put_in_place(lengths: np.ndarray, starts: np.ndarray, values: np.ndarray, pl
     return values[np.repeat(starts[places], counts) + inside], offsets
 
 
-def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            block = {name: batch[name][i] for name in batch.schema.names}
-            ids, lengths = block["ids"].values, block["lengths"].values.to_numpy()
-            coded = block["coded"].values
-            tokens, offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
-            if coded is not None and len(coded):
-                numbers, codes = coded.field("number").to_numpy(), coded.field("codes")
-                size = np.zeros((2, len(numbers)), np.int64)
-                bounds = codes.offsets.to_numpy()
-                size[0, numbers], size[1, numbers] = np.diff(bounds), bounds[:-1]
-                places = np.frombuffer(block["places"].as_py(), np.uint16 if len(numbers) <= 1 << 16 else np.uint32)
-                tokens, offsets = put_in_place(size[0], size[1], codes.values.to_numpy(), places)
-            ends = offsets[np.concatenate([[0], lengths.cumsum()]).astype(np.int64)].astype(np.int32)
-            yield pa.RecordBatch.from_pydict({"id": ids, "tokens": pa.ListArray.from_arrays(ends, pa.array(tokens, pa.int32()))})
+def _reassemble(blocks: pa.Table, coded: pa.Table) -> pa.Table:
+    """The token ids of each text in a block, from its words and the codes of its distinct words."""
+    words = _unpack(blocks["words"][0].as_buffer())
+    codes = coded["codes"].combine_chunks()
+    if len(codes) != len(words.dictionary):
+        raise RuntimeError("the texts were cut into other blocks when they were read again")
+    sizes, starts = np.zeros((2, len(words.dictionary)), np.int64)
+    numbers = coded["number"].to_numpy()
+    sizes[numbers] = pc.binary_length(codes).to_numpy() // 4
+    starts[numbers] = np.concatenate([[0], sizes[numbers].cumsum()])[:-1]
+    values = np.frombuffer(b"".join(codes.to_pylist()), np.int32)
+
+    ids, ends = blocks["ids"][0].values, blocks["lengths"][0].values.to_numpy().cumsum(dtype=np.int64)
+    places, parts, done = words.indices.to_numpy(), [], 0
+    while done < len(ids):
+        before = ends[done - 1] if done else 0
+        until = max(done + 1, int(np.searchsorted(ends, before + WORDS_AT_ONCE, side="right")))
+        tokens, offsets = put_in_place(sizes, starts, values, places[before : ends[until - 1]])
+        bounds = offsets[np.concatenate([[before], ends[done:until]]) - before].astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(tokens, pa.int32()))
+        parts.append(pa.RecordBatch.from_arrays([ids[done:until], lists], names=["id", "tokens"]))
+        done = until
+    return pa.Table.from_batches(parts)
 
 
 def encode_corpus(
@@ -145,19 +184,14 @@ def encode_corpus(
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
     )
     id_type = docs.schema[id_column].dataType.simpleString()
-    cut = texts.mapInArrow(
-        _cut_into_blocks(pattern, block_chars),
-        f"block long, ids array<{id_type}>, lengths array<int>, places binary, words array<string>",
-    )
-    folder = f"{run_folder(docs.sparkSession, 'word-codes')}/blocks"
-    cut.write.option("compression", "zstd").parquet(folder)
-    blocks = docs.sparkSession.read.parquet(folder)
-
-    words = blocks.select("block", F.posexplode("words").alias("number", "word"))
-    codes = words.select("word").distinct().mapInArrow(_encode_words(ranks), "word string, codes array<int>")
-    coded = words.join(codes, "word").groupBy("block").agg(F.collect_list(F.struct("number", "codes")).alias("coded"))
-    whole = blocks.select("block", "ids", "lengths", "places").join(coded, "block", "left").drop("block")
-    return whole.mapInArrow(_reassemble, f"id {id_type}, tokens array<int>")
+    layout = f"block long, ids array<{id_type}>, lengths array<int>, words binary"
+    # Both readers below take whole rows from this shuffle, so Spark cuts the texts and stores the blocks once.
+    blocks = texts.mapInArrow(_cut_into_blocks(pattern, block_chars), layout).repartition("block")
+    words = blocks.mapInArrow(_list_distinct_words, "block long, number int, word string")
+    words = words.repartition("word").sortWithinPartitions("word")
+    codes = words.mapInArrow(_encode_words(ranks), "block long, number int, codes binary")
+    both = blocks.groupBy("block").cogroup(codes.groupBy("block"))
+    return both.applyInArrow(_reassemble, f"id {id_type}, tokens array<int>")
 
 
 def _join_bytes(table: pa.Array, tokens_column: str, output_column: str):
