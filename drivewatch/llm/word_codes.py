@@ -31,6 +31,7 @@ from drivewatch.sources.files import read_table
 RANKS = "byte_bpe_multi_50k.tiktoken"
 BLOCK_CHARS = 32 << 20
 WORDS_AT_ONCE = 1 << 19
+ROWS_AT_ONCE = 256
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -51,22 +52,33 @@ def _word_encoder(ranks: bytes) -> Callable[[str], list[int]]:
     return tiktoken.Encoding("words", pat_str="(?s:.+)", mergeable_ranks=by_token, special_tokens={}).encode_ordinary
 
 
-def _pack(words: pa.DictionaryArray) -> bytes:
-    """Words in their positions as compressed Arrow data, with its dictionary in order, which packs best."""
-    ranks = pc.rank(words.dictionary, tiebreaker="first")
-    order = pc.sort_indices(words.dictionary)
-    places = pc.subtract(ranks, pa.scalar(1, pa.uint64())).take(words.indices)
-    narrow = pa.uint16() if len(order) <= 1 << 16 else pa.uint32()
-    packed = pa.DictionaryArray.from_arrays(places.cast(narrow), words.dictionary.take(order))
+def _pack(words: pa.DictionaryArray) -> tuple[bytes, bytes]:
+    """Distinct words, and which of them stands at each position, both compressed.
+
+    Frequent words come first and equally frequent ones in order, so that
+    numbers are small and neighbouring words alike. Numbers are stored byte by
+    byte: the first bytes of all, then the second ones, and so on.
+    """
+    counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+    table = pa.table({"count": counts, "word": words.dictionary})
+    order = pc.sort_indices(table, [("count", "descending"), ("word", "ascending")]).to_numpy()
+    numbers = np.empty(len(order), np.uint32)
+    numbers[order] = np.arange(len(order), dtype=np.uint32)
+    places = numbers[words.indices.to_numpy()].view(np.uint8).reshape(-1, 4).T
     sink = pa.BufferOutputStream()
-    batch = pa.RecordBatch.from_arrays([packed], names=["words"])
+    batch = pa.RecordBatch.from_arrays([words.dictionary.take(pa.array(order))], names=["word"])
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
         stream.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+    return sink.getvalue().to_pybytes(), pa.compress(places.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack_words(words: pa.Scalar) -> pa.Array:
+    return pa.ipc.open_stream(words.as_buffer()).read_all()["word"].combine_chunks()
 
 
-def _unpack(block: bytes) -> pa.DictionaryArray:
-    return pa.ipc.open_stream(block).read_all()["words"].combine_chunks()
+def _unpack_places(places: pa.Scalar, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(places.as_buffer(), 4 * count, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
 
 
 def _cut_into_blocks(pattern: str, block_chars: int):
@@ -79,10 +91,9 @@ def _cut_into_blocks(pattern: str, block_chars: int):
         def block() -> pa.RecordBatch:
             parts.append(pa.array(words, pa.string()).dictionary_encode())
             whole = pa.chunked_array(parts).unify_dictionaries().combine_chunks()
-            types = {"block": pa.int64(), "ids": pa.list_(id_type), "lengths": pa.list_(pa.int32()), "words": pa.binary()}
-            return pa.RecordBatch.from_pylist(
-                [{"block": first, "ids": ids, "lengths": lengths, "words": _pack(whole)}], pa.schema(types.items())
-            )
+            types = [pa.int64(), pa.list_(id_type), pa.list_(pa.int32()), pa.binary(), pa.binary()]
+            row = [pa.array([value], type_) for value, type_ in zip((first, ids, lengths, *_pack(whole)), types)]
+            return pa.RecordBatch.from_arrays(row, names=["block", "ids", "lengths", "words", "places"])
 
         for batch in batches:
             id_type = batch.schema.field("id").type
@@ -108,21 +119,21 @@ def _cut_into_blocks(pattern: str, block_chars: int):
 def _list_distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, packed in zip(batch["block"].to_pylist(), batch["words"]):
-            words = _unpack(packed.as_buffer()).dictionary
+            words = _unpack_words(packed)
             numbers = pa.array(np.arange(len(words), dtype=np.int32))
             yield pa.RecordBatch.from_arrays([pa.repeat(block, len(words)), numbers, words], names=["block", "number", "word"])
 
 
-def _encode_words(ranks: bytes):
+def _encode_words(ranks: bytes, kind: type):
     """Ids of words that come in order, so that each distinct one is encoded once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, last, ids = _word_encoder(ranks), None, []
+        encode, last, ids = _word_encoder(ranks), None, b""
         for batch in batches:
             codes = []
             for word in batch["word"].to_pylist():
                 if word != last:
-                    last, ids = word, np.array(encode(word), np.int32).tobytes()
+                    last, ids = word, np.array(encode(word), kind).tobytes()
                 codes.append(ids)
             yield pa.RecordBatch.from_pydict({"block": batch["block"], "number": batch["number"], "codes": pa.array(codes, pa.binary())})
 
@@ -137,29 +148,31 @@ def put_in_place(lengths: np.ndarray, starts: np.ndarray, values: np.ndarray, pl
     return values[np.repeat(starts[places], counts) + inside], offsets
 
 
-def _reassemble(blocks: pa.Table, coded: pa.Table) -> pa.Table:
+def _reassemble(kind: type):
     """The token ids of each text in a block, from its words and the codes of its distinct words."""
-    words = _unpack(blocks["words"][0].as_buffer())
-    codes = coded["codes"].combine_chunks()
-    if len(codes) != len(words.dictionary):
-        raise RuntimeError("the texts were cut into other blocks when they were read again")
-    sizes, starts = np.zeros((2, len(words.dictionary)), np.int64)
-    numbers = coded["number"].to_numpy()
-    sizes[numbers] = pc.binary_length(codes).to_numpy() // 4
-    starts[numbers] = np.concatenate([[0], sizes[numbers].cumsum()])[:-1]
-    values = np.frombuffer(b"".join(codes.to_pylist()), np.int32)
-
-    ids, ends = blocks["ids"][0].values, blocks["lengths"][0].values.to_numpy().cumsum(dtype=np.int64)
-    places, parts, done = words.indices.to_numpy(), [], 0
-    while done < len(ids):
-        before = ends[done - 1] if done else 0
-        until = max(done + 1, int(np.searchsorted(ends, before + WORDS_AT_ONCE, side="right")))
-        tokens, offsets = put_in_place(sizes, starts, values, places[before : ends[until - 1]])
-        bounds = offsets[np.concatenate([[before], ends[done:until]]) - before].astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(tokens, pa.int32()))
-        parts.append(pa.RecordBatch.from_arrays([ids[done:until], lists], names=["id", "tokens"]))
-        done = until
-    return pa.Table.from_batches(parts)
+
+    def run(blocks: pa.Table, coded: pa.Table) -> pa.Table:
+        codes, numbers = coded["codes"].combine_chunks(), coded["number"].to_numpy()
+        if len(codes) != len(_unpack_words(blocks["words"][0])):
+            raise RuntimeError("the texts were cut into other blocks when they were read again")
+        sizes, starts = np.zeros((2, len(codes)), np.int64)
+        sizes[numbers] = pc.binary_length(codes).to_numpy() // np.dtype(kind).itemsize
+        starts[numbers] = sizes[numbers].cumsum() - sizes[numbers]
+        values = np.frombuffer(b"".join(codes.to_pylist()), kind)
+
+        ids, ends = blocks["ids"][0].values, blocks["lengths"][0].values.to_numpy().cumsum(dtype=np.int64)
+        places, parts, done = _unpack_places(blocks["places"][0], ends[-1]), [], 0
+        while done < len(ids):
+            before = ends[done - 1] if done else 0
+            until = max(done + 1, int(np.searchsorted(ends, before + WORDS_AT_ONCE, side="right")))
+            tokens, offsets = put_in_place(sizes, starts, values, places[before : ends[until - 1]])
+            bounds = offsets[np.concatenate([[before], ends[done:until]]) - before].astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(tokens.astype(np.int32)))
+            parts.append(pa.RecordBatch.from_arrays([ids[done:until], lists], names=["id", "tokens"]))
+            done = until
+        return pa.Table.from_batches(parts)
+
+    return run
 
 
 def encode_corpus(
@@ -178,20 +191,21 @@ def encode_corpus(
     are ignored, and an empty table gives no rows.
     """
     ranks = read_ranks(ranks_path)
+    kind = np.uint16 if max(token_bytes(ranks)) < 1 << 16 else np.int32
     texts = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col(id_column).alias("id"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
     )
     id_type = docs.schema[id_column].dataType.simpleString()
-    layout = f"block long, ids array<{id_type}>, lengths array<int>, words binary"
+    layout = f"block long, ids array<{id_type}>, lengths array<int>, words binary, places binary"
     # Both readers below take whole rows from this shuffle, so Spark cuts the texts and stores the blocks once.
     blocks = texts.mapInArrow(_cut_into_blocks(pattern, block_chars), layout).repartition("block")
     words = blocks.mapInArrow(_list_distinct_words, "block long, number int, word string")
     words = words.repartition("word").sortWithinPartitions("word")
-    codes = words.mapInArrow(_encode_words(ranks), "block long, number int, codes binary")
+    codes = words.mapInArrow(_encode_words(ranks, kind), "block long, number int, codes binary")
     both = blocks.groupBy("block").cogroup(codes.groupBy("block"))
-    return both.applyInArrow(_reassemble, f"id {id_type}, tokens array<int>")
+    return both.applyInArrow(_reassemble(kind), f"id {id_type}, tokens array<int>")
 
 
 def _join_bytes(table: pa.Array, tokens_column: str, output_column: str):
@@ -199,7 +213,8 @@ def _join_bytes(table: pa.Array, tokens_column: str, output_column: str):
     unknown = len(table) - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        slices = (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE))
+        for batch in slices:
             lists = batch[tokens_column]
             ends = np.concatenate([[0], lists.value_lengths().fill_null(0).to_numpy().cumsum()]).astype(np.int64)
             ids = lists.flatten().cast(pa.int64()).fill_null(-1).to_numpy()
