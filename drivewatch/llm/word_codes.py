@@ -97,8 +97,9 @@ def _cut_into_blocks(pattern: str, block_chars: int):
 
         for batch in batches:
             id_type = batch.schema.field("id").type
-            for row, id_, text in zip(*(batch[c].to_pylist() for c in ("row", "id", "text"))):
+            for row, id_, text in zip(batch["row"].to_pylist(), batch["id"].to_pylist(), batch["text"]):
                 first = row if first is None else first
+                text = text.as_py()
                 found = split(text)
                 ids.append(id_)
                 lengths.append(len(found))
@@ -109,6 +110,7 @@ def _cut_into_blocks(pattern: str, block_chars: int):
                     words = []
                 if chars >= block_chars:
                     yield block()
+                    pa.default_memory_pool().release_unused()
                     first, ids, lengths, parts, words, chars = None, [], [], [], [], 0
         if ids:
             yield block()
@@ -124,18 +126,25 @@ def _list_distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             yield pa.RecordBatch.from_arrays([pa.repeat(block, len(words)), numbers, words], names=["block", "number", "word"])
 
 
-def _encode_words(ranks: bytes, kind: type):
-    """Ids of words that come in order, so that each distinct one is encoded once."""
+def _encode_words(ranks: bytes, kind: type, end: int):
+    """Ids of words that come in order, so that each distinct one is encoded once.
+
+    The words of a block that come together leave in one row: their numbers,
+    and their ids with ``end`` after each word.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, last, ids = _word_encoder(ranks), None, b""
         for batch in batches:
-            codes = []
-            for word in batch["word"].to_pylist():
+            rows = {}
+            for block, number, word in zip(*(batch[c].to_pylist() for c in ("block", "number", "word"))):
                 if word != last:
-                    last, ids = word, np.array(encode(word), kind).tobytes()
+                    last, ids = word, np.array([*encode(word), end], kind).tobytes()
+                numbers, codes = rows.setdefault(block, ([], []))
+                numbers.append(number)
                 codes.append(ids)
-            yield pa.RecordBatch.from_pydict({"block": batch["block"], "number": batch["number"], "codes": pa.array(codes, pa.binary())})
+            packed = [(block, np.array(numbers, np.int32).tobytes(), b"".join(codes)) for block, (numbers, codes) in rows.items()]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*packed)], names=["block", "numbers", "codes"])
 
     return run
 
@@ -148,17 +157,18 @@ def put_in_place(lengths: np.ndarray, starts: np.ndarray, values: np.ndarray, pl
     return values[np.repeat(starts[places], counts) + inside], offsets
 
 
-def _reassemble(kind: type):
+def _reassemble(kind: type, end: int):
     """The token ids of each text in a block, from its words and the codes of its distinct words."""
 
     def run(blocks: pa.Table, coded: pa.Table) -> pa.Table:
-        codes, numbers = coded["codes"].combine_chunks(), coded["number"].to_numpy()
-        if len(codes) != len(_unpack_words(blocks["words"][0])):
+        numbers = np.frombuffer(b"".join(coded["numbers"].to_pylist()), np.int32)
+        values = np.frombuffer(b"".join(coded["codes"].to_pylist()), kind)
+        if len(numbers) != len(_unpack_words(blocks["words"][0])):
             raise RuntimeError("the texts were cut into other blocks when they were read again")
-        sizes, starts = np.zeros((2, len(codes)), np.int64)
-        sizes[numbers] = pc.binary_length(codes).to_numpy() // np.dtype(kind).itemsize
-        starts[numbers] = sizes[numbers].cumsum() - sizes[numbers]
-        values = np.frombuffer(b"".join(codes.to_pylist()), kind)
+        word_ends = np.flatnonzero(values == end)
+        sizes, starts = np.zeros((2, len(numbers)), np.int64)
+        starts[numbers] = np.concatenate([[0], word_ends + 1])[:-1]
+        sizes[numbers] = word_ends - starts[numbers]
 
         ids, ends = blocks["ids"][0].values, blocks["lengths"][0].values.to_numpy().cumsum(dtype=np.int64)
         places, parts, done = _unpack_places(blocks["places"][0], ends[-1]), [], 0
@@ -191,7 +201,8 @@ def encode_corpus(
     are ignored, and an empty table gives no rows.
     """
     ranks = read_ranks(ranks_path)
-    kind = np.uint16 if max(token_bytes(ranks)) < 1 << 16 else np.int32
+    end = max(token_bytes(ranks)) + 1
+    code = np.uint16 if end < 1 << 16 else np.int32, end
     texts = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col(id_column).alias("id"),
@@ -203,9 +214,9 @@ def encode_corpus(
     blocks = texts.mapInArrow(_cut_into_blocks(pattern, block_chars), layout).repartition("block")
     words = blocks.mapInArrow(_list_distinct_words, "block long, number int, word string")
     words = words.repartition("word").sortWithinPartitions("word")
-    codes = words.mapInArrow(_encode_words(ranks, kind), "block long, number int, codes binary")
+    codes = words.mapInArrow(_encode_words(ranks, *code), "block long, numbers binary, codes binary")
     both = blocks.groupBy("block").cogroup(codes.groupBy("block"))
-    return both.applyInArrow(_reassemble(kind), f"id {id_type}, tokens array<int>")
+    return both.applyInArrow(_reassemble(*code), f"id {id_type}, tokens array<int>")
 
 
 def _join_bytes(table: pa.Array, tokens_column: str, output_column: str):
