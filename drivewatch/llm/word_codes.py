@@ -29,8 +29,8 @@ from drivewatch.llm.tokens import SPLIT_PATTERN
 from drivewatch.sources.files import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
-BLOCK_CHARS = 32 << 20
-WORDS_AT_ONCE = 1 << 19
+BLOCK_CHARS = 24 << 20
+WORDS_AT_ONCE = 1 << 17
 ROWS_AT_ONCE = 256
 
 
