@@ -45,19 +45,20 @@ def drive_periods(readings: DataFrame, cutoff: dt.datetime = CUTOFF, horizon_day
 def with_outcomes(periods: DataFrame) -> DataFrame:
     """The periods before the cutoff of drives that had not failed by their end, with what came next.
 
-    ``failed_next`` is 1 if the drive failed in the period that follows;
-    ``latest`` marks a drive's last period before the cutoff, for which
-    ``failed_next`` tells of the horizon.
+    ``failed_next`` is 1 if the drive failed in the period that follows, and is
+    what the model learns from. ``latest`` marks a drive's last period before
+    the cutoff, and only there ``failed_later`` tells of the horizon.
     """
     in_time = Window.partitionBy("serial_number").orderBy(F.desc("period"))
     following, failed = F.lead("period").over(in_time), F.lead("failed").over(in_time)
     latest = F.coalesce(following < 0, F.lit(True))
-    outcome = F.when((following == F.col("period") - 1) | (following < 0), failed)
+    known_by_cutoff = (F.col("period") > 0) & (following == F.col("period") - 1)
     return (
         periods.withColumns(
             {
                 "latest": latest,
-                "failed_next": F.coalesce(outcome, F.lit(0)),
+                "failed_next": F.coalesce(F.when(known_by_cutoff, failed), F.lit(0)),
+                "failed_later": F.coalesce(F.when(following < 0, failed), F.lit(0)),
                 "failed_so_far": F.max("failed").over(in_time.rowsBetween(Window.unboundedPreceding, 0)),
             }
         )
@@ -92,7 +93,7 @@ def score_drives(outcomes: DataFrame, model: LogisticRegressionModel) -> DataFra
     """Each drive still running at the cutoff, whether it failed within the horizon, and its learned risk."""
     scored = model.transform(with_features(outcomes.where("latest")))
     risk = vector_to_array("probability")[1].alias("risk")
-    return scored.select("serial_number", F.col("failed_next").alias("failed_later"), risk)
+    return scored.select("serial_number", "failed_later", risk)
 
 
 def failure_risk(

@@ -37,7 +37,23 @@ def read_snapshot(spark: SparkSession, table: str, schema: T.StructType, before:
     return spark.read.schema(schema).parquet(f"{table}/version={versions[-1]}")
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, table: str, schema: T.StructType) -> None:
+def write_version(rows: DataFrame, batch_id: int, table: str, made: list[str]) -> None:
+    """Write ``rows`` as version ``batch_id`` of ``table``.
+
+    ``made`` lists the versions that this run has written; the last two of
+    them stay, and those before are removed.
+    """
+    version = f"{table}/version={batch_id}"
+    files, folder = file_system(rows.sparkSession, version)
+    is_new = not files.exists(folder)
+    rows.write.mode("overwrite").parquet(version)
+    if is_new:
+        made.append(version)
+    while len(made) > 2:
+        files.delete(file_system(rows.sparkSession, made.pop(0))[1], True)
+
+
+def upsert_batch(batch: DataFrame, batch_id: int, table: str, schema: T.StructType, made: list[str] | None = None) -> None:
     """Merge one batch of changed vault rows into version ``batch_id`` of ``table``.
 
     The version is built from the newest earlier version only, so running it
@@ -48,7 +64,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, table: str, schema: T.StructTy
     # The batch is read twice below; without this, so would be the stream's aggregation.
     changed = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
     kept = current.join(changed.select("vault_id"), "vault_id", "left_anti")
-    kept.unionByName(changed).write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+    write_version(kept.unionByName(changed), batch_id, table, [] if made is None else made)
     changed.unpersist()
 
 
@@ -64,14 +80,7 @@ def start_snapshot_upsert(
     made: list[str] = []
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = f"{table}/version={batch_id}"
-        files, folder = file_system(batch.sparkSession, version)
-        is_new = not files.exists(folder)
-        upsert_batch(batch, batch_id, table, schema)
-        if is_new:
-            made.append(version)
-        while len(made) > 2:
-            files.delete(file_system(batch.sparkSession, made.pop(0))[1], True)
+        upsert_batch(batch, batch_id, table, schema, made)
 
     writer = (
         changes.writeStream.outputMode("update")

@@ -88,3 +88,16 @@ def test_risk_without_any_failure_or_reading(spark, tmp_path):
     assert sorted((r["serial_number"], r["failed_later"]) for r in rows) == [("A", 0), ("B", 0)]
     assert all(0 <= r["risk"] <= 1 for r in rows)
     assert failure_risk(_raw(spark, []), str(tmp_path / "none")).collect() == []
+
+
+def test_later_failures_of_silent_drives_change_no_risk(spark, tmp_path):
+    """Drives that say nothing in the week before the cutoff and fail after it."""
+    silent_from = CUTOFF.replace(tzinfo=None) - dt.timedelta(days=8)
+    past = [_reading(f"Q{n}", silent_from - dt.timedelta(days=d), **{SECTORS: "7.0"}) for n in range(40) for d in range(3)]
+    later = [_reading(f"Q{n}", CUTOFF.replace(tzinfo=None) + dt.timedelta(days=1), failure="1") for n in range(30)]
+    risks = []
+    for name, readings in (("past", past), ("all", past + later)):
+        rows = failure_risk(_raw(spark, readings), str(tmp_path / name)).collect()
+        risks.append({r["serial_number"]: round(r["risk"], 9) for r in rows})
+    assert risks[0] == risks[1]
+    assert sum(r["failed_later"] for r in rows) == 30

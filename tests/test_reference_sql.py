@@ -14,9 +14,11 @@ from drivewatch.plans import (
     replay,
     results,
     summary,
+    survival,
     temperature,
+    warnings,
 )
-from drivewatch.streaming import distinct, drives
+from drivewatch.streaming import distinct, drives, periods
 from drivewatch.streaming import jobs as streams
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -138,6 +140,12 @@ MORE_CASES = {
         attributes.attribute_failure_contrast,
         attributes.ATTRIBUTE_FAILURE_CONTRAST_SQL,
     ),
+    "drive_survival": (survival.drive_survival, survival.DRIVE_SURVIVAL_SQL),
+    "spare_drive_forecast": (survival.spare_drive_forecast, survival.SPARE_DRIVE_FORECAST_SQL),
+    "attributes_before_failure": (warnings.attributes_before_failure, warnings.ATTRIBUTES_BEFORE_FAILURE_SQL),
+    "silent_drives": (periods.silent_drives, periods.SILENT_DRIVES_SQL),
+    "drive_reporting_periods": (periods.drive_reporting_periods, periods.DRIVE_REPORTING_PERIODS_SQL),
+    "rising_error_counters": (warnings.rising_error_counters, warnings.RISING_ERROR_COUNTERS_SQL),
 }
 CASES.update(MORE_CASES)
 
