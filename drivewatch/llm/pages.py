@@ -1,7 +1,7 @@
 """Main text of web pages, by removing what a site repeats on its pages.
 
-Menus, footers and notices are the same on many pages of a host, while what a
-page is about is not. Every container element's subtree is hashed, and Spark
+Where a page marks its article, only the text in it counts. Menus, footers and
+notices are the same on many pages of a host, while what a page is about is not. Every container element's subtree is hashed, and Spark
 counts on how many different pages of a host each hash occurs. Subtrees that
 recur are the site's template and are deleted. Containers whose tag, role or
 class says that they are furniture go too, since a host with few pages shows
@@ -12,7 +12,7 @@ template only if a large share of the host's pages hold them.
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -32,39 +32,53 @@ MOST_BROADCAST = 1_000_000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
-UNSEEN = frozenset("head script style noscript template svg math iframe object canvas audio video".split())
+FORMULA = frozenset("math semantics mrow mi mn mo ms mtext mstyle msup msub msubsup mfrac msqrt mroot mover munder munderover mtable mtr mtd annotation annotation-xml".split())
+WITHIN_LINES = INLINE | FORMULA
+UNSEEN = frozenset("head script style noscript template svg annotation annotation-xml iframe object canvas audio video".split())
 FURNITURE = frozenset("nav footer aside form button select textarea dialog menu".split())
 CONTENT = frozenset("ul ol dl table details figure".split())
 CONTAINERS = frozenset("div section header center".split()) | FURNITURE | CONTENT
 MAIN = frozenset(("article", "main"))
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A new one of these ends an open one of the same kind.
 SELF_CLOSING = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form alert alertdialog dialog".split())
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|notice|menu|nav|navbar|navigation"
-    r"|breadcrumbs?|sidebar|footer|masthead|site-?header|page-?header|comments?|comment-?list|disqus|respond|replies|share|sharing|social|related"
-    r"|newsletter|subscribe|signup|popup|modal|login)(?:$|[\s_-])",
-    re.IGNORECASE,
+# Whole class names, or ids of containers, that say what an element is for; an underscore counts as a hyphen.
+FURNITURE_NAMES = frozenset(
+    """
+    ad ads advert adverts advertisement advertisements adsense ad-banner ad-container sponsor sponsored promo
+    banner cookie cookies cookie-banner cookie-notice cookie-consent consent gdpr notice notices
+    menu main-menu nav navbar navigation main-nav site-nav breadcrumb breadcrumbs sidebar side-bar
+    footer site-footer page-footer masthead site-header page-header
+    comment comments comment-list comments-area comment-section disqus disqus-thread respond replies reply
+    share sharing share-buttons social social-links social-media related related-posts related-articles
+    newsletter subscribe signup popup modal login
+    """.split()
 )
 
 
-def _naming_attributes(tag: str, inside_main: bool) -> tuple[str, ...]:
-    """The attributes that can name an element as furniture.
+def _is_named_furniture(tag: str, inside_main: bool, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class, id or role names an element as furniture.
 
-    Ids of headings, and of sections in articles, are often made from their
-    titles. Text blocks in an article are part of it, whatever their class.
+    Ids of headings and text blocks, and of sections in articles, are often
+    made from their titles. Text blocks in an article are part of it, whatever
+    their class.
     """
-    if inside_main:
-        return ("class",) if tag in CONTAINERS else ()
-    return ("class",) if tag in HEADINGS else ("class", "id")
+    for name, value in attrs:
+        if name == "role" and value in FURNITURE_ROLES:
+            return True
+        is_container = tag in CONTAINERS or tag in MAIN
+        if name == "class" and inside_main <= is_container or name == "id" and is_container and not inside_main:
+            if not FURNITURE_NAMES.isdisjoint((value or "").lower().replace("_", "-").split()):
+                return True
+    return False
 
 
 class _Element:
-    __slots__ = ("tag", "digest", "first", "inside_main", "furniture")
+    __slots__ = ("tag", "digest", "first", "inside_main", "furniture", "inside_furniture")
 
-    def __init__(self, tag: str, first: int, inside_main: bool, furniture: bool) -> None:
+    def __init__(self, tag: str, first: int, inside_main: bool, furniture: bool, inside_furniture: bool) -> None:
         self.tag, self.first, self.inside_main, self.furniture = tag, first, inside_main, furniture
+        self.inside_furniture = inside_furniture
         self.digest = xxh64(tag.encode())
 
 
@@ -74,8 +88,9 @@ class PageReader(HTMLParser):
     ``parts`` holds text in page order, with a space at the border of each
     block. ``subtrees`` holds ``(hash, first part, end part)``, where odd
     hashes are those of subtrees inside an article. ``cuts`` holds the
-    part ranges that are furniture or not text at all, and ``identity`` the
-    hash of the article, or of the whole page if none is marked.
+    part ranges that are furniture or not text at all, ``marked`` those of the
+    article and main elements outside them, and ``identity`` the hash of the
+    article, or of the whole page if none is marked.
     """
 
     def __init__(self, html: str) -> None:
@@ -83,8 +98,10 @@ class PageReader(HTMLParser):
         self.parts: list[str] = []
         self.subtrees: list[tuple[int, int, int]] = []
         self.cuts: list[tuple[int, int]] = []
+        self.marked: dict[str, list[tuple[int, int]]] = {tag: [] for tag in MAIN}
         self.main, self.main_parts = xxh64(), 0
-        self.open: list[_Element] = [_Element("", 0, False, False)]
+        self.open: list[_Element] = [_Element("", 0, False, False, False)]
+        self.open_tags: Counter[str] = Counter()
         self.feed(html)
         self.close()
         while len(self.open) > 1:
@@ -93,7 +110,7 @@ class PageReader(HTMLParser):
         self.identity = int.from_bytes(whole.digest(), "big", signed=True)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE:
+        if tag not in WITHIN_LINES:
             self.parts.append(" ")
             for closed in SELF_CLOSING.get(tag, ()):
                 self._close_within_container(closed)
@@ -101,16 +118,16 @@ class PageReader(HTMLParser):
             return
         above = self.open[-1]
         furniture = tag in UNSEEN or tag in FURNITURE or (tag == "header" and not above.inside_main)
-        if attrs and not furniture and tag not in MAIN and tag != "body" and tag != "html":
-            naming = _naming_attributes(tag, above.inside_main)
-            named = " ".join(v for k, v in attrs if v and k in naming)
-            furniture = FURNITURE_NAMES.search(named) is not None or any(k == "role" and v in FURNITURE_ROLES for k, v in attrs)
-        self.open.append(_Element(tag, len(self.parts), above.inside_main or tag in MAIN, furniture))
+        if attrs and not furniture and tag != "body" and tag != "html":
+            furniture = _is_named_furniture(tag, above.inside_main, attrs)
+        inside_main = above.inside_main or tag in MAIN
+        self.open.append(_Element(tag, len(self.parts), inside_main, furniture, furniture or above.inside_furniture))
+        self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag not in WITHIN_LINES:
             self.parts.append(" ")
-        if any(e.tag == tag for e in self.open):
+        if self.open_tags[tag]:
             while self.open[-1].tag != tag:
                 self._end()
             self._end()
@@ -120,6 +137,8 @@ class PageReader(HTMLParser):
         self.open[-1].digest.update(data.encode(errors="replace"))
 
     def _close_within_container(self, tag: str) -> None:
+        if not self.open_tags[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 while len(self.open) > i:
@@ -130,25 +149,39 @@ class PageReader(HTMLParser):
 
     def _end(self) -> None:
         element, end = self.open.pop(), len(self.parts)
+        self.open_tags[element.tag] -= 1
         digest = element.digest.digest()
         self.open[-1].digest.update(digest)
         if element.tag in MAIN:
             self.main.update(digest)
             self.main_parts += 1
+            if not element.inside_furniture:
+                self.marked[element.tag].append((element.first, end))
         if element.tag in CONTAINERS and not (element.inside_main and element.tag in CONTENT):
             key = int.from_bytes(digest, "big", signed=True) & ~1 | element.inside_main
             self.subtrees.append((key, element.first, end))
         if element.furniture:
             self.cuts.append((element.first, end))
 
+    def _outside_article(self) -> Iterator[tuple[int, int]]:
+        """The part ranges outside the marked articles, or else outside the main element; none if neither is marked."""
+        inside = sorted(self.marked["article"] or self.marked["main"])
+        at = 0
+        for first, end in inside:
+            if first > at:
+                yield at, first
+            at = max(at, end)
+        if inside:
+            yield at, len(self.parts)
+
     def text(self, is_template: Collection[int]) -> str:
-        """The text outside furniture and template subtrees, white space reduced to single spaces."""
-        cuts = self.cuts + [(first, end) for digest, first, end in self.subtrees if digest in is_template]
+        """The article's text without furniture and template subtrees, white space reduced to single spaces."""
+        cuts = [*self.cuts, *self._outside_article()]
+        cuts += [(first, end) for digest, first, end in self.subtrees if digest in is_template]
         kept, at = [], 0
         for first, end in sorted(cuts):
             if first > at:
                 kept += self.parts[at:first]
-            kept.append(" ")
             at = max(at, end)
         return " ".join("".join(kept + self.parts[at:]).split())
 
@@ -226,7 +259,9 @@ def extract_main_text(
         rows = rows.withColumn("templates", none)
     else:
         shared = None
-        held = subtrees.join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("templates"))
+        # Pages are joined by their row number, so they must be numbered only once.
+        rows = cut_lineage(rows)
+        held = page_subtrees(rows.select("row", "host", "html")).join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("templates"))
         rows = rows.join(held, "row", "left")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,8 @@ without a match are passed on untouched.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,9 @@ def _accounts() -> str:
     return rf"(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(each)})"
 
 
+# Groups of four digits. A card number is four of them, and other numbers may stand right before or after it.
+FOURS = "[0-9]{4}(?:[ -][0-9]{4}){3,}"
+
 # Kinds of values in order of preference where they overlap. None starts or ends inside a word.
 # Addresses and undivided card numbers don't start inside a longer number with points, such as a decimal fraction.
 KINDS = {
@@ -47,11 +52,12 @@ KINDS = {
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}",
     "account": _accounts(),
     "national_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
-    "card": r"(?<![0-9]\.)[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
+    "card": rf"(?<![0-9]\.)[0-9]{{13,19}}|{FOURS}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{5}}",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}"
     r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}",
 }
-VALUE = rf"(?<![A-Za-z0-9])(?:{'|'.join(KINDS.values())})(?![A-Za-z0-9])"
+ALONE = r"(?<![A-Za-z0-9])(?:{})(?![A-Za-z0-9])"
+VALUE = ALONE.format("|".join(KINDS.values()))
 PLACE = "[A-Za-z0-9]"
 
 
@@ -109,6 +115,29 @@ def _card(value: Column, key: str) -> Column:
     ).otherwise(value)
 
 
+def _cards_in_fours(value: Column, key: str) -> Column:
+    """Groups of four digits with every four that form a valid card number replaced, the first ones first."""
+    fours = F.regexp_extract_all(value, F.lit("([ -]?[0-9]{4})"), 1)
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+
+    def add(s: Column, four: Column) -> Column:
+        found = F.concat(s["open"], four)
+        digits = F.regexp_replace(found, "[ -]", "")
+        full = F.length(digits) == 16
+        first = F.regexp_extract(found, "^[ -]?[0-9]{4}", 0)
+        return (
+            F.when(full & (_luhn(digits) % 10 == 0), F.struct(F.concat(s["done"], _card(found, key)).alias("done"), F.lit("").alias("open")))
+            .when(full, F.struct(F.concat(s["done"], first).alias("done"), F.substr(found, F.length(first) + 1).alias("open")))
+            .otherwise(F.struct(s["done"].alias("done"), found.alias("open")))
+        )
+
+    return F.aggregate(fours, start, add, lambda s: F.concat(s["done"], s["open"]))
+
+
+def _replace_each(text: Column, pattern: str, new: Callable[[Column], Column]) -> Column:
+    return _join(F.split(text, pattern, -1), F.transform(F.regexp_extract_all(text, F.lit(f"({pattern})"), 1), new))
+
+
 def _remainder(account: Column) -> Column:
     """The account number without spaces, its first four places at the end, letters as numbers from 10, modulo 97."""
     plain = F.regexp_replace(account, " ", "")
@@ -120,7 +149,9 @@ def _remainder(account: Column) -> Column:
 def _account(value: Column, key: str) -> Column:
     country, body = F.substr(value, F.lit(1), F.lit(2)), _permute_places(F.substr(value, F.lit(5)), f"{key}/account")
     check = F.lpad((98 - _remainder(F.concat(country, F.lit("00"), body))).cast("string"), 2, "0")
-    return F.when(_remainder(value) == 1, F.concat(country, check, body)).otherwise(value)
+    # What only looks like an account number may hold a card number.
+    cards = _replace_each(value, ALONE.format(FOURS), lambda v: _cards_in_fours(v, key))
+    return F.when(_remainder(value) == 1, F.concat(country, check, body)).otherwise(cards)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -152,6 +183,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_a("address"), _address(value, key))
         .when(is_a("date"), _date(value, key))
         .when(is_a("account"), _account(value, key))
+        .when(value.rlike(f"^(?:{FOURS})$"), _cards_in_fours(value, key))
         .when(is_a("card"), _card(value, key))
         .otherwise(number)
     )
@@ -164,16 +196,17 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     All other columns and repeated rows are kept.
     """
     text = F.col(text_column)
-    values = F.transform(F.regexp_extract_all(text, F.lit(f"({VALUE})"), 1), lambda v: pseudonym(v, key))
-    replaced = F.when(text.rlike("[0-9][0-9 ().-]*[0-9]|@"), _join(F.split(text, VALUE, -1), values)).otherwise(text)
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+    replaced = F.when(text.rlike("[0-9][0-9 ().-]*[0-9]|@"), _replace_each(text, VALUE, lambda v: pseudonym(v, key))).otherwise(text)
     return docs.withColumn(text_column, replaced)
 
 
-def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
     """Every document's text with personal values replaced.
 
-    The key comes from the setting ``spark.drivewatch.pseudonymKey``; set one
-    that only you know, since its default is public.
+    The secret key is ``key`` or else the setting ``spark.drivewatch.pseudonymKey``;
+    without either this is an error, since a known key would undo the pseudonyms.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pseudonymise(docs, spark.conf.get("spark.drivewatch.pseudonymKey", "drivewatch"))
+    return pseudonymise(docs, key or spark.conf.get("spark.drivewatch.pseudonymKey", ""))
