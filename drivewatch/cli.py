@@ -91,7 +91,7 @@ def start(args) -> None:
         from drivewatch.plans.exploration import explore_and_clean
         from drivewatch.sources.files import scan_csv, scan_parquet
 
-        raw = scan_parquet(spark, args.raw) if args.raw_format == "parquet" else scan_csv(spark, args.raw)
+        raw = scan_parquet(spark, args.raw) if args.raw_format == "parquet" else scan_csv(spark, args.raw, multi_line=not args.split_files)
         explore_and_clean(raw, folder)
     elif args.name == "results":
         from drivewatch.plans.results import all_results
@@ -137,6 +137,13 @@ def start(args) -> None:
         readings = reading_stream(_messages(spark, args), None)
         query = start_drive_status(readings, f"{folder}/status", f"{folder}/checkpoint", trigger)
         _wait(spark, [query], args.work, args.name)
+    elif args.name == "reporting_periods":
+        from drivewatch.streaming.periods import start_reporting_periods
+        from drivewatch.streaming.readings import reading_stream
+
+        readings = reading_stream(_messages(spark, args), None)
+        query = start_reporting_periods(readings, folder, f"{folder}/checkpoint", args.silence_hours, trigger=trigger)
+        _wait(spark, [query], args.work, args.name)
     elif args.name == "distinct_readings":
         from drivewatch.streaming.distinct import start_distinct_readings
         from drivewatch.streaming.readings import reading_stream
@@ -147,12 +154,12 @@ def start(args) -> None:
     elif args.name == "backfill":
         from drivewatch.plans.backfill import backfill_readings
 
-        backfill_readings(spark, args.raw, args.readings)
+        backfill_readings(spark, args.raw, args.readings, multi_line=not args.split_files)
     elif args.name == "csv_ingest":
         from drivewatch.streaming.ingest import start_csv_ingest
 
         query = start_csv_ingest(
-            spark, args.landing, f"{folder}/readings", f"{folder}/checkpoint", args.files_per_trigger, trigger
+            spark, args.landing, f"{folder}/readings", f"{folder}/checkpoint", args.files_per_trigger, trigger, not args.split_files
         )
         _wait(spark, [query], args.work, args.name)
     else:
@@ -174,6 +181,11 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--work", required=True)
     s.add_argument("--raw")
     s.add_argument("--raw-format", default="csv", choices=["csv", "parquet"])
+    s.add_argument(
+        "--split-files",
+        action="store_true",
+        help="let several tasks read one CSV file; for files without line breaks inside quoted fields",
+    )
     s.add_argument("--readings")
     s.add_argument(
         "--readings-table",
@@ -190,6 +202,7 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--files-per-trigger", type=int, default=1)
     s.add_argument("--delay", default="0 seconds")
     s.add_argument("--trigger", default="30 seconds")
+    s.add_argument("--silence-hours", type=float, default=24.0, help="how long a drive may be silent without an alert")
     s.add_argument("--once", action="store_true")
     s.add_argument("--publish", action="store_true")
     t = sub.add_parser("stop")

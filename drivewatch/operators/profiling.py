@@ -15,6 +15,8 @@ from drivewatch.functions.parsing import blank_to_null, is_finite, parse_finite_
 from drivewatch.functions.scalars import has_fraction, has_hyphen
 from drivewatch.operators.cleaning import (
     HEADER_MARK,
+    drop_header_rows,
+    drop_incomplete,
     is_header_row,
     typed_values,
     with_checks,
@@ -134,11 +136,7 @@ def non_integer_values(raw: DataFrame, column: str = "vault_id") -> DataFrame:
     Only rows that pass the completeness and header checks are examined;
     texts are compared exactly.
     """
-    checked = with_checks(raw)
-    eligible = checked.where(
-        F.col("reason").isNull() | ~F.col("reason").isin("missing_field", "header_row")
-    )
-    bad = eligible.where(parse_int32(F.col(column)).isNull())
+    bad = drop_header_rows(drop_incomplete(raw)).where(parse_int32(F.col(column)).isNull())
     return bad.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -8,10 +8,17 @@ values holding a comma, quote or line break are quoted.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from drivewatch.session import file_system
+
+CSV_FILE = "rows.csv"
+
 # Options of result CSV files.
 CSV_OPTIONS = {
     "header": "true",
@@ -56,6 +63,32 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     flatten_for_csv(df).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+def replace_csv_file(df: DataFrame, folder: str) -> None:
+    """Replace the one CSV file in ``folder``; readers find the old one until the new one is complete.
+
+    The new file is written beside the folder and then takes the old one's
+    place in one step of the file system. One task writes it, so this is for
+    results with one short row for each drive or vault.
+    """
+    spark = df.sparkSession
+    staged = f"{folder.rstrip('/')}-{uuid.uuid4().hex}"
+    write_csv(df.repartition(1), staged)
+    files, made = file_system(spark, staged)
+    new = next(f.getPath() for f in files.listStatus(made) if f.getPath().getName().startswith("part-"))
+    files.mkdirs(file_system(spark, folder)[1])
+    target = file_system(spark, f"{folder}/{CSV_FILE}")[1]
+    if files.getScheme() == "file":
+        # Hadoop would first delete a local file that it replaces.
+        os.replace(new.toUri().getPath(), target.toUri().getPath())
+    else:
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(new.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+        context.rename(new, files.makeQualified(target), overwrite)
+    files.delete(made, True)
+
+
 def write_csv_counted(df: DataFrame, path: str) -> int:
     """``write_csv``, with the number of rows counted as they are written."""
     written = Observation()
@@ -103,7 +136,7 @@ def sink_csv(
     from ``foreachBatch`` into ``path/batch_id=N``, overwritten when a batch is
     retried, so a restart from ``checkpoint`` neither loses nor repeats rows;
     returns the started query. With the output mode ``complete``, each batch
-    holds the whole result and replaces ``path``.
+    holds the whole result and replaces the one file in ``path``.
     """
     if not df.isStreaming:
         write_csv(df, path)
@@ -112,7 +145,10 @@ def sink_csv(
         raise ValueError("a streaming CSV sink needs a checkpoint folder")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_csv(batch, path if output_mode == "complete" else f"{path}/batch_id={batch_id}")
+        if output_mode == "complete":
+            replace_csv_file(batch, path)
+        else:
+            write_csv(batch, f"{path}/batch_id={batch_id}")
 
     writer = df.writeStream.outputMode(output_mode).foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -28,6 +28,23 @@ def json_messages(results: DataFrame, topic: str) -> DataFrame:
     return results.select(F.lit(topic).alias("topic"), json_value(results.columns).alias("value"))
 
 
+# What tells a result apart from all others; a result has those of these columns that its query gives.
+KEY_COLUMNS = ["window_size", "window_start", "vault_id"]
+
+
+def keyed_messages(results: DataFrame, topic: str, batch_id: int | None = None) -> DataFrame:
+    """``json_messages`` with a ``key``: a JSON object of the topic, the result's window and vault, and the batch.
+
+    A topic may receive a batch twice when its writer is restarted. The copies
+    have the same key, so readers can drop them, and a compacted topic does. Of
+    results that are published again in every batch, the last batch counts.
+    """
+    names = [c for c in KEY_COLUMNS if c in results.columns]
+    parts = [F.lit(topic).alias("topic"), *map(F.col, names), F.lit(batch_id).cast("long").alias("batch_id")]
+    key = F.to_json(F.struct(*parts), JSON_OPTIONS).cast("binary").alias("key")
+    return results.select(key, F.lit(topic).alias("topic"), json_value(results.columns).alias("value"))
+
+
 def topic_messages_from_lines(lines: DataFrame, topic: str) -> DataFrame:
     """Records of a topic from ``key``, ``line`` and ``received_at`` columns."""
     return lines.select(
@@ -53,24 +70,13 @@ def publish_kafka(records: DataFrame, servers: str) -> None:
     )
 
 
-def stream_to_kafka(records: DataFrame, servers: str, checkpoint: str):
-    """Start a streaming query publishing records to Kafka, checkpointed."""
-    return (
-        records.select("key", "value", "topic")
-        .writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
-
-
 def sink_kafka_json(results: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
     """Publish result rows as JSON messages to ``topic``: in one batch, or as a
-    checkpointed stream (returns the started query)."""
-    records = json_messages(results, topic).select(F.lit(None).cast("binary").alias("key"), "value", "topic")
+    checkpointed stream (returns the started query). See ``keyed_messages``."""
     if not results.isStreaming:
-        publish_kafka(records, servers)
+        publish_kafka(keyed_messages(results, topic), servers)
         return None
     if checkpoint is None:
         raise ValueError("a streaming Kafka sink needs a checkpoint folder")
-    return stream_to_kafka(records, servers, checkpoint)
+    publish = lambda batch, batch_id: publish_kafka(keyed_messages(batch, topic, batch_id), servers)
+    return results.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).start()

@@ -15,9 +15,11 @@ from drivewatch.operators.cleaning import clean_readings
 from drivewatch.sources.files import stream_csv
 
 
-def csv_reading_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Typed readings of raw CSV files landing in ``folder``."""
-    return clean_readings(stream_csv(spark, folder, files_per_trigger))
+def csv_reading_stream(
+    spark: SparkSession, folder: str, files_per_trigger: int | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Typed readings of raw CSV files landing in ``folder``; ``multi_line`` is that of ``scan_csv``."""
+    return clean_readings(stream_csv(spark, folder, files_per_trigger, multi_line=multi_line))
 
 
 def start_csv_ingest(
@@ -27,9 +29,10 @@ def start_csv_ingest(
     checkpoint: str,
     files_per_trigger: int | None = 1,
     trigger: dict | None = None,
+    multi_line: bool = True,
 ) -> StreamingQuery:
     """Append cleaned readings of files landing in ``folder`` to the Parquet ``table``."""
-    readings = csv_reading_stream(spark, folder, files_per_trigger)
+    readings = csv_reading_stream(spark, folder, files_per_trigger, multi_line)
     writer = (
         readings.writeStream.format("parquet")
         .outputMode("append")

@@ -31,7 +31,7 @@ from drivewatch.plans.failures import TOP_K, failure_counts, leaderboard
 from drivewatch.plans.power_on_hours import power_on_hours_quartiles
 from drivewatch.plans.temperature import vault_temperature
 from drivewatch.sinks.files import write_csv
-from drivewatch.sinks.topics import json_messages, publish_kafka
+from drivewatch.sinks.topics import keyed_messages, publish_kafka
 
 # Window sizes of each query.
 QUERY_SIZES = {
@@ -110,8 +110,8 @@ def start_result_stream(
     With ``topic_folder``, each result row is also published as a JSON
     message of its query's output topic (Parquet files per topic and batch);
     with ``kafka_servers`` the messages go to Kafka instead. A retried batch
-    rewrites its own files, whereas Kafka may receive a retried batch twice
-    (at least once). ``csv=False`` skips the CSV copy (for runs that only
+    rewrites its own files, whereas Kafka may receive a retried batch twice,
+    with the same message keys. ``csv=False`` skips the CSV copy (for runs that only
     measure). ``top_k=None`` keeps all failing vaults of a window.
 
     With ``entry_column``, ``{output}/emitted`` also holds one row per batch,
@@ -132,10 +132,9 @@ def start_result_stream(
             write_csv(written, f"{output}/csv" if size is None else f"{output}/csv/batch_id={batch_id}")
         if topic_folder or kafka_servers:
             labelled = written.select(F.lit(label).alias("window_size"), *written.columns)
-            messages = json_messages(labelled.drop("last_entry"), OUTPUT_TOPICS[query])
+            messages = keyed_messages(labelled.drop("last_entry"), OUTPUT_TOPICS[query], batch_id)
             if kafka_servers:
-                keyless = messages.select(F.lit(None).cast("binary").alias("key"), "value", "topic")
-                publish_kafka(keyless, kafka_servers)
+                publish_kafka(messages, kafka_servers)
             else:
                 messages.write.mode("overwrite").parquet(
                     f"{topic_folder}/{OUTPUT_TOPICS[query]}/{label}/batch_id={batch_id}"
