@@ -157,8 +157,29 @@ def put_in_place(lengths: np.ndarray, starts: np.ndarray, values: np.ndarray, pl
     return values[np.repeat(starts[places], counts) + inside], offsets
 
 
-def _reassemble(kind: type, end: int):
-    """The token ids of each text in a block, from its words and the codes of its distinct words."""
+def token_table(ranks: bytes) -> pa.Array:
+    """The bytes of all tokens by id. The last row is null and stands for every id that is not in the table."""
+    by_id = token_bytes(ranks)
+    return pa.array([by_id.get(i) for i in range(max(by_id) + 2)], pa.binary())
+
+
+def join_token_bytes(table: pa.Array, lists: pa.ListArray) -> pa.Array:
+    """The bytes of each list of token ids; null for null lists and those with a null or unknown id."""
+    unknown = len(table) - 1
+    ends = np.concatenate([[0], lists.value_lengths().fill_null(0).to_numpy().cumsum()]).astype(np.int64)
+    ids = lists.flatten().cast(pa.int64()).fill_null(-1).to_numpy()
+    found = table.take(pa.array(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+    absent = np.concatenate([[0], found.is_null().to_numpy(zero_copy_only=False).cumsum()])[ends]
+    missing = lists.is_null().to_numpy(zero_copy_only=False) | (np.diff(absent) > 0)
+    # The tokens' bytes already stand one after the other; only the bounds of the texts are new.
+    _, bounds, data = found.buffers()
+    bounds = np.frombuffer(bounds, np.int32, len(found) + 1)[ends]
+    texts = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(bounds), data or pa.py_buffer(b"")])
+    return pc.if_else(pa.array(missing), pa.scalar(None, pa.binary()), texts)
+
+
+def _reassemble(kind: type, end: int, table: pa.Array | None):
+    """The token ids of each text in a block, from its words and the codes of its distinct words, and with ``table`` their bytes."""
 
     def run(blocks: pa.Table, coded: pa.Table) -> pa.Table:
         numbers = np.frombuffer(b"".join(coded["numbers"].to_pylist()), np.int32)
@@ -178,7 +199,8 @@ def _reassemble(kind: type, end: int):
             tokens, offsets = put_in_place(sizes, starts, values, places[before : ends[until - 1]])
             bounds = offsets[np.concatenate([[before], ends[done:until]]) - before].astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(tokens.astype(np.int32)))
-            parts.append(pa.RecordBatch.from_arrays([ids[done:until], lists], names=["id", "tokens"]))
+            decoded = [join_token_bytes(table, lists)] if table is not None else []
+            parts.append(pa.RecordBatch.from_arrays([ids[done:until], lists, *decoded], names=["id", "tokens", "decoded"][: 2 + len(decoded)]))
             done = until
         return pa.Table.from_batches(parts)
 
@@ -191,10 +213,14 @@ def encode_corpus(
     text_column: str = "text",
     ranks_path: str | None = None,
     pattern: str = SPLIT_PATTERN,
+    with_decoded: bool = False,
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """``(id, tokens)`` for every row of ``docs``: the ids of its whole text, without special tokens.
 
+    ``with_decoded`` adds ``decoded``, what ``decode_corpus`` makes of the ids,
+    in the same pass.
+
     ``ranks_path`` names a rank file and ``pattern`` cuts texts into the words
     that it was made for. A null text counts as empty and has no tokens. Rows
     with a null or repeated id come back as often as they stand. Other columns
@@ -216,30 +242,8 @@ def encode_corpus(
     words = words.repartition("word").sortWithinPartitions("word")
     codes = words.mapInArrow(_encode_words(ranks, *code), "block long, numbers binary, codes binary")
     both = blocks.groupBy("block").cogroup(codes.groupBy("block"))
-    return both.applyInArrow(_reassemble(*code), f"id {id_type}, tokens array<int>")
-
-
-def _join_bytes(table: pa.Array, tokens_column: str, output_column: str):
-    """Append the bytes of each row's tokens; the last row of ``table`` is null and stands for every unknown id."""
-    unknown = len(table) - 1
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE))
-        for batch in slices:
-            lists = batch[tokens_column]
-            ends = np.concatenate([[0], lists.value_lengths().fill_null(0).to_numpy().cumsum()]).astype(np.int64)
-            ids = lists.flatten().cast(pa.int64()).fill_null(-1).to_numpy()
-            found = table.take(pa.array(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
-            absent = np.concatenate([[0], found.is_null().to_numpy(zero_copy_only=False).cumsum()])[ends]
-            missing = lists.is_null().to_numpy(zero_copy_only=False) | (np.diff(absent) > 0)
-            # The tokens' bytes already stand one after the other; only the bounds of the texts are new.
-            _, bounds, data = found.buffers()
-            bounds = np.frombuffer(bounds, np.int32, len(found) + 1)[ends]
-            texts = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(bounds), data or pa.py_buffer(b"")])
-            texts = pc.if_else(pa.array(missing), pa.scalar(None, pa.binary()), texts)
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, output_column])
-
-    return run
+    table, decoded = (token_table(ranks), ", decoded binary") if with_decoded else (None, "")
+    return both.applyInArrow(_reassemble(*code, table), f"id {id_type}, tokens array<int>{decoded}")
 
 
 def decode_corpus(
@@ -251,15 +255,22 @@ def decode_corpus(
     numbered by id. The result is null where the ids are null, or where one of
     them is null or not in the table. Other columns and rows stay as they are.
     """
-    by_id = token_bytes(read_ranks(ranks_path))
-    table = pa.array([by_id.get(i) for i in range(max(by_id) + 2)], pa.binary())
-    schema = T.StructType([*encoded.schema.fields, T.StructField(output_column, T.BinaryType())])
-    return encoded.mapInArrow(_join_bytes(table, tokens_column, output_column), schema)
+    table = token_table(read_ranks(ranks_path))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, join_token_bytes(table, part[tokens_column])], names=[*part.schema.names, output_column]
+                )
+
+    return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField(output_column, T.BinaryType())]))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
-    decoded = decode_corpus(encode_corpus(read_table(spark, tables_dir, "documents")))
+    decoded = encode_corpus(read_table(spark, tables_dir, "documents"), with_decoded=True)
     return decoded.select(
         F.col("id").alias("doc_id"),
         F.size("tokens").cast("long").alias("n_tokens"),

@@ -23,7 +23,8 @@ TEXTS = [None, "", " ", "It's  a\n\n test", "ééé naïve 東京 🙂🙂", "<|
 def test_ids_equal_those_of_whole_texts_and_decode_to_them(spark, encode, block_chars):
     rows = [(i, t, 1, 2) for i, t in enumerate(TEXTS)] + [(None, "no id", 1, 2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, words int, tokens int")
-    found = decode_corpus(encode_corpus(docs, block_chars=block_chars)).collect()
+    found = decode_corpus(encode_corpus(docs, with_decoded=True, block_chars=block_chars), output_column="again").collect()
+    assert all(r.again == r.decoded for r in found)
     assert sorted((-1 if r.id is None else r.id, r.tokens, bytes(r.decoded)) for r in found) == sorted(
         (-1 if i is None else i, encode(t or ""), (t or "").encode()) for i, t, _, _ in rows
     )
