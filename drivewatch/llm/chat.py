@@ -105,6 +105,7 @@ def conversation_trees(
     role_column: str = "role",
     text_column: str = "text",
     max_tokens: int = TREE_TOKENS,
+    max_conversations: int = TREE_CONVERSATIONS,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Training trees from one row per turn.
@@ -113,7 +114,9 @@ def conversation_trees(
     their token ranges, the range that bears loss (the text of the assistant's
     turns) and the ranges they attend to; and ``conversations`` with their ids
     and turns. A tree has at most ``max_tokens`` tokens, unless one
-    conversation alone is longer, which then stays whole.
+    conversation alone is longer, which then stays whole. It also holds at most
+    ``max_conversations``, since copies add no tokens and a row must end
+    somewhere; the next tree then repeats the turns that they share.
 
     Turns follow their number, then role and text; repeated rows are repeated
     turns. Null roles and texts are empty, and turns with a null id form one
@@ -138,7 +141,7 @@ def conversation_trees(
                 same = tree.shared(turns)
                 new = [tuple(map(encode, format_turn(*t))) for t in turns[same:]]
                 size = len(tree.ids) + sum(len(part) for t in new for part in t)
-                if tree.conversations and (not same or size > max_tokens or len(tree.conversations) >= TREE_CONVERSATIONS):
+                if tree.conversations and (not same or size > max_tokens or len(tree.conversations) >= max_conversations):
                     yield _tree_row(tree, kind)
                     tree = _Tree()
                     new = [tuple(map(encode, format_turn(*t))) for t in turns[:same]] + new
