@@ -9,6 +9,7 @@ from drivewatch.plans import (
     corrections,
     exploration,
     failures,
+    fleet,
     messages,
     power_on_hours,
     replay,
@@ -143,6 +144,7 @@ MORE_CASES = {
     "drive_survival": (survival.drive_survival, survival.DRIVE_SURVIVAL_SQL),
     "spare_drive_forecast": (survival.spare_drive_forecast, survival.SPARE_DRIVE_FORECAST_SQL),
     "attributes_before_failure": (warnings.attributes_before_failure, warnings.ATTRIBUTES_BEFORE_FAILURE_SQL),
+    "fleet_changes": (fleet.fleet_changes, fleet.FLEET_CHANGES_SQL),
     "silent_drives": (periods.silent_drives, periods.SILENT_DRIVES_SQL),
     "drive_reporting_periods": (periods.drive_reporting_periods, periods.DRIVE_REPORTING_PERIODS_SQL),
     "rising_error_counters": (warnings.rising_error_counters, warnings.RISING_ERROR_COUNTERS_SQL),
