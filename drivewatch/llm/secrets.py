@@ -19,6 +19,7 @@ from re import _parser as regex_parser
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -194,20 +195,24 @@ def find_secrets(
     return rows.mapInArrow(_scan(rules, text_column), rows.schema).select("row.*", F.col("secrets").alias(output_column))
 
 
+def _blank(text: str, spans: list[dict], mark: str) -> str:
+    parts, upto = [], 0
+    for span in spans:
+        if span["start"] >= upto:
+            parts += [text[upto : span["start"]], mark]
+        upto = max(upto, span["end"])
+    return "".join(parts) + text[upto:]
+
+
 def redact(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
-    """``text`` with each find, or run of overlapping finds, replaced by ``mark``."""
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("upto"))
-
-    def step(done: Column, s: Column) -> Column:
-        between = F.substr(text, (done["upto"] + 1).cast("int"), (s["start"] - done["upto"]).cast("int"))
-        new = F.concat(done["text"], between, F.lit(mark))
-        return F.struct(
-            F.when(s["start"] >= done["upto"], new).otherwise(done["text"]).alias("text"),
-            F.greatest(done["upto"], s["end"]).alias("upto"),
-        )
-
-    replaced = F.aggregate(secrets, start, step, lambda done: F.concat(done["text"], F.substr(text, (done["upto"] + 1).cast("int"))))
-    return F.when(F.size(secrets) > 0, replaced).otherwise(text)
+    """``text`` with each find, or run of overlapping finds, replaced by ``mark``; each text is cut up only once."""
+
+    @F.arrow_udf("string")
+    def blank(texts: pa.Array, finds: pa.Array) -> pa.Array:
+        counts = pc.fill_null(pc.list_value_length(finds), 0).to_pylist()
+        return pa.array([_blank(t.as_py(), f.as_py(), mark) if n else t.as_py() for t, f, n in zip(texts, finds, counts)], pa.string())
+
+    return blank(text, secrets)
 
 
 def _listed(secrets: Column) -> Column:
