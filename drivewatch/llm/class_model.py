@@ -4,13 +4,16 @@ Words share classes. A word's probability is that of its class after the
 previous word's class, times that of the word within its class. Words, classes
 and their transitions are counted over the whole training corpus in Spark.
 
-Exchange clustering assigns the classes: the most frequent words are moved,
-one at a time, to the class that raises the corpus likelihood most, until few
-moves help. All rarer words take part as groups that share an ending, so that
-each has a class that its spelling alone decides. Every text can then be
-scored in one pass that holds only tables of a fixed size: the frequent words'
-counts travel to the tasks, and the rarer words' counts are joined to the
-texts afterwards.
+Exchange clustering assigns the classes in three steps. The most frequent
+words are moved, one at a time, to the class that raises the corpus likelihood
+most, until few moves help. All words frequent enough for a table of fixed size
+are then moved together, round by round, by the classes next to them, and last
+all others by the classes of those. What each word stands next to is counted
+once for each step and kept as a Spark table, so a round shares only the class
+tables. Words never seen in training get the class that suits their ending.
+
+A text is scored in one pass that knows the frequent words. The counts and
+classes of its rarer words are joined to it afterwards.
 """
 
 from __future__ import annotations
@@ -38,6 +41,11 @@ SMOOTHING = 0.1
 PRIOR_TRANSITIONS = 20.0
 COUNTED_AT_ONCE = 400_000
 TOKENS_AT_ONCE = 2_000_000
+# What a word stands next to: on either side one of the classes, or a word whose class is still open.
+OPEN = CLASSES
+SIDE = CLASSES + 1
+CONTEXTS = 2 * SIDE
+WORD_ROUNDS = 3
 # The end of a text; no word holds a space.
 END = b" "
 END_ITEM = 0
@@ -186,19 +194,197 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, rounds: int = R
     return of
 
 
+class _Numbers(dict):
+    """Words by number; new ones get the next."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def _binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    offsets = np.concatenate(([0], np.cumsum(lengths) * values.itemsize)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _context_rows(words: list[bytes], row: np.ndarray, context: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """One row per word with its contexts, a byte each, and how often each occurs; ``row`` must not fall."""
+    lengths = np.bincount(row, minlength=len(words))
+    arrays = [pa.array(words, pa.binary()), _binary(context.astype(np.uint8), lengths), _binary(n.astype(np.int64), lengths)]
+    return pa.RecordBatch.from_arrays(arrays, ["word", "contexts", "counts"])
+
+
+def _context_table(batch: pa.RecordBatch) -> np.ndarray:
+    """The counts of each row of ``batch`` by context."""
+    contexts = batch.column("contexts").to_pylist()
+    row = np.repeat(np.arange(len(contexts)), [len(c) for c in contexts])
+    place = row * CONTEXTS + np.frombuffer(b"".join(contexts), np.uint8)
+    n = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int64)
+    return np.bincount(place, n, len(contexts) * CONTEXTS).reshape(-1, CONTEXTS)
+
+
+def _merge_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the rows of each word; they come one after another."""
+    word, held = None, None
+    for batch in batches:
+        if not len(batch):
+            continue
+        found = batch.column("word").to_pylist()
+        starts = [i for i, w in enumerate(found) if i == 0 or w != found[i - 1]]
+        words, table = [found[i] for i in starts], np.add.reduceat(_context_table(batch), starts)
+        if words[0] == word:
+            table[0] += held
+        elif word is not None:
+            words, table = [word, *words], np.vstack((held, table))
+        word, held = words.pop(), table[-1]
+        row, context = np.nonzero(table[:-1])
+        yield _context_rows(words, row, context, table[row, context])
+    if word is not None:
+        context = np.flatnonzero(held)
+        yield _context_rows([word], np.zeros(len(context), np.int64), context, held[context])
+
+
+def count_contexts(texts: DataFrame, words: list[bytes], classes: np.ndarray, others: bool = True) -> DataFrame:
+    """``(word, contexts, counts)``: how often each word stands after and before each class.
+
+    ``words`` are known, with their classes or ``OPEN``. Without ``others`` only
+    they are counted, next to all words. The text's end counts as a word.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((words, classes))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Numbers({w: i for i, w in enumerate([END, *shared.value[0]])})
+        size = len(known)
+        total = np.zeros(size * CONTEXTS, np.int32)
+
+        def add(held: list[int], numbers: dict) -> Iterator[pa.RecordBatch]:
+            kinds = np.full(len(numbers), OPEN, np.int64)
+            kinds[:size] = [0, *shared.value[1]]
+            ids = np.array(held, np.int64)
+            near = kinds[ids]
+            places = np.concatenate((ids[1:] * CONTEXTS + near[:-1], ids[1:-1] * CONTEXTS + SIDE + near[2:]))
+            is_known = places < len(total)
+            np.add.at(total, places[is_known], 1)
+            if others and not is_known.all():
+                places, n = np.unique(places[~is_known], return_counts=True)
+                new, row = np.unique(places // CONTEXTS, return_inverse=True)
+                names = list(numbers)
+                yield _context_rows([names[i] for i in new], row, places % CONTEXTS, n)
+
+        held, numbers = [0], _Numbers(known)
+        for batch in batches:
+            for text in batch.column(0):
+                held += map(numbers.__getitem__, words_of(text.as_py() or b""))
+                held.append(0)
+                if len(held) >= TOKENS_AT_ONCE:
+                    yield from add(held, numbers)
+                    held, numbers = [0], _Numbers(known)
+        yield from add(held, numbers)
+        places = np.flatnonzero(total)
+        seen, row = np.unique(places // CONTEXTS, return_inverse=True)
+        names = list(known)
+        yield _context_rows([names[i] for i in seen], row, places % CONTEXTS, total[places])
+
+    rows = texts.mapInArrow(run, "word binary, contexts binary, counts binary")
+    return rows.repartition("word").sortWithinPartitions("word").mapInArrow(_merge_contexts, rows.schema)
+
+
+def _context_logs(total: np.ndarray) -> np.ndarray:
+    """The logarithm of each context's share in each class, on either side."""
+    sides = total.reshape(CLASSES, 2, SIDE) + SMOOTHING
+    logs = np.log(sides / sides.sum(axis=2, keepdims=True)).reshape(CLASSES, CONTEXTS)
+    # The text's end keeps its class to itself.
+    logs[0] = -1e9
+    return logs
+
+
+def _classes_of(words: list[bytes], table: np.ndarray, fixed: dict[bytes, int], logs: np.ndarray | None) -> np.ndarray:
+    """Each word's fixed class, or else the one whose contexts suit it best; ``OPEN`` without ``logs``."""
+    best = np.full(len(words), OPEN) if logs is None else np.argmax(table @ logs.T, axis=1)
+    own = np.array([fixed.get(w, OPEN) for w in words], np.int64)
+    return np.where(own == OPEN, best, own)
+
+
+class WordClasses:
+    """Exchange rounds over all words of a table made by ``count_contexts``.
+
+    Words that have a class keep it. In each round every other word moves to the
+    class that makes its neighbours likeliest, and the classes' own neighbours
+    are counted anew; neither step lowers the likelihood. ``totals`` holds those
+    counts by round, each for words that had a class (1) and others (0), with the
+    number of words in a last column.
+    """
+
+    def __init__(self, contexts: DataFrame, words: list[bytes], classes: np.ndarray, rounds: int = WORD_ROUNDS) -> None:
+        self.contexts, spark = contexts, contexts.sparkSession
+        self.fixed = spark.sparkContext.broadcast({END: 0} | {w: int(c) for w, c in zip(words, classes) if c != OPEN})
+        self.logs, self.totals = None, []
+        for _ in range(rounds + 1):
+            self.totals.append(self._count())
+            if len(self.totals) <= rounds:
+                self.logs = _context_logs(self.totals[-1][:, :, :-1].sum(axis=0))
+
+    def _count(self) -> np.ndarray:
+        fixed, logs, shape = self.fixed, self.logs, (2, CLASSES + 1, CONTEXTS + 1)
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape)
+            for batch in batches:
+                words, table = batch.column("word").to_pylist(), _context_table(batch)
+                of = _classes_of(words, table, fixed.value, logs)
+                had = np.array([w in fixed.value for w in words], bool)
+                for side in (0, 1):
+                    member = np.eye(CLASSES + 1)[of[had == side]]
+                    total[side, :, :-1] += member.T @ table[had == side]
+                    total[side, :, -1] += member.sum(axis=0)
+            places = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total.ravel()[places].astype(np.int64))], ["place", "n"])
+
+        found = self.contexts.mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+        total = np.zeros(shape)
+        total.ravel()[found.column("place").to_numpy()] = found.column("n").to_numpy()
+        return total[:, :CLASSES]
+
+    def table(self) -> DataFrame:
+        """``(word, n, class)`` of every word, with its count."""
+        fixed, logs = self.fixed, self.logs
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                table = _context_table(batch)
+                of = _classes_of(batch.column("word").to_pylist(), table, fixed.value, logs)
+                n = table[:, :SIDE].sum(axis=1).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n), pa.array(of, pa.int32())], ["word", "n", "class"])
+
+        return self.contexts.mapInArrow(run, "word binary, n long, class int")
+
+
+def class_pairs(total: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one, from the last of ``WordClasses.totals``.
+
+    Pairs with a known word are counted. Those of two others are known by their
+    first and by their second class, and are spread as if these were independent.
+    """
+    after, before = total[:, :, :SIDE], total[:, :, SIDE:-1]
+    pairs = after.sum(axis=0)[:, :CLASSES].T + before[0, :, :CLASSES]
+    first, second = before[0, :, OPEN], after[0, :, OPEN]
+    return pairs + np.outer(first, second) / max(second.sum(), 1)
+
+
 @dataclass(frozen=True)
 class ClassModel:
     """Tables of fixed size; logarithms are to base 10.
 
-    ``words`` and ``counts`` hold the frequent words, of which the first
-    ``clustered`` are items of their own. ``emission`` is the logarithm of each
-    class's smoothed total, which a word's smoothed count is divided by.
+    ``words``, ``counts`` and ``classes`` hold the frequent words, ``endings``
+    the classes of words never seen, by their ending. ``emission`` is the
+    logarithm of each class's smoothed total, which a word's smoothed count is
+    divided by.
     """
 
     words: list[bytes]
     counts: np.ndarray
-    clustered: int
     classes: np.ndarray
+    endings: np.ndarray
     transition: np.ndarray
     emission: np.ndarray
     tokens: int
@@ -206,57 +392,64 @@ class ClassModel:
     ends: int
 
 
-def train_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model of all rows of ``texts(text)``, and the table ``(word, n)`` of every word's count."""
-    vocabulary = cut_lineage(count_words(texts))
-    frequent = frequent_words(vocabulary)
+def _ending_class(word: bytes, endings: np.ndarray) -> int:
+    return endings[ending_item(word, 0) - 1]
+
+
+def train_class_model(texts: DataFrame, most_frequent: int = FREQUENT_WORDS) -> tuple[ClassModel, DataFrame]:
+    """The model of all rows of ``texts(text)``, and the table ``(word, n, class)`` of every word.
+
+    About ``most_frequent`` words at most are held in the model itself.
+    """
+    frequent = frequent_words(cut_lineage(count_words(texts)), most_frequent)
     words = list(frequent)
-    clustered = words[:CLUSTERED_WORDS]
-    pairs = count_pairs(texts, clustered)
-    classes = exchange_clusters(pairs)
-    member = np.eye(CLASSES)[classes]
-    joint = member.T @ pairs @ member
+    first = words[:CLUSTERED_WORDS]
+    items = exchange_clusters(count_pairs(texts, first))
+    classes = np.full(len(words), OPEN)
+    classes[: len(first)] = items[1 : 1 + len(first)]
+
+    if len(words) > len(first):
+        near = cut_lineage(count_contexts(texts, words, classes, others=False))
+        found = WordClasses(near, words, classes).table().select("word", "class").toArrow()
+        of = dict(zip(found.column("word").to_pylist(), found.column("class").to_pylist()))
+        classes = np.array([of[w] for w in words], np.int64)
+    clustered = WordClasses(cut_lineage(count_contexts(texts, words, classes)), words, classes)
+    total = clustered.totals[-1]
+
+    joint = class_pairs(total)
     prior = (joint.sum(axis=0) + SMOOTHING) / (joint.sum() + SMOOTHING * CLASSES)
     transition = (joint + PRIOR_TRANSITIONS * prior) / (joint.sum(axis=1, keepdims=True) + PRIOR_TRANSITIONS)
-
-    shared = texts.sparkSession.sparkContext.broadcast((clustered, classes))
-
-    def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, of = shared.value
-        items = {w: i + 1 for i, w in enumerate(own)} | {END: END_ITEM}
-        n, distinct = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
-        for batch in batches:
-            found = [items[w] if w in items else ending_item(w, len(own)) for w in batch.column("word").to_pylist()]
-            kinds = of[np.array(found, np.int64)]
-            np.add.at(n, kinds, batch.column("n").to_numpy())
-            np.add.at(distinct, kinds, 1)
-        arrays = [pa.array(range(CLASSES), pa.int64()), pa.array(n), pa.array(distinct)]
-        yield pa.RecordBatch.from_arrays(arrays, ["class", "n", "words"])
-
-    sums = vocabulary.mapInArrow(total, "class long, n long, words long").groupBy("class")
-    n, distinct = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
-    for row in sums.agg(F.sum("n").alias("n"), F.sum("words").alias("words")).collect():
-        n[row["class"]], distinct[row["class"]] = row["n"], row["words"]
+    n, distinct = total[:, :, :SIDE].sum(axis=(0, 2)), total[:, :, -1].sum(axis=0)
     # One more word per class stands for those never seen. The end is the only member of its class.
     emission = np.log10(n + SMOOTHING * (distinct + 1))
     emission[0] = np.log10(n[0] + SMOOTHING)
     model = ClassModel(
-        words, np.array([frequent[w] for w in words], np.int64), len(clustered), classes, np.log10(transition), emission,
+        words, np.array([frequent[w] for w in words], np.int64), classes, items[1 + len(first) :], np.log10(transition), emission,
         int(n.sum()), int(distinct.sum()), int(n[0]),
     )
-    return model, vocabulary
+    return model, clustered.table()
+
+
+# ``path`` holds the classes of the rarer words, marked by RARE, and of the words next to them.
+RARE = 128
+PARTS = "id {}, n_tokens long, n_known long, base double, score double, path binary, rare array<binary>, places array<binary>"
+_PART_TYPES = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.binary())]
 
 
-PARTS = "id {}, n_tokens long, n_known long, base double, score double, rare array<binary>, times array<long>"
+def _places(path: np.ndarray, rare: list[bytes]) -> dict[bytes, bytes]:
+    """Where in ``path`` each of the rarer words stands."""
+    names = _Numbers()
+    number = np.array([names[w] for w in rare], np.int64)
+    order = np.argsort(number, kind="stable")
+    at = np.flatnonzero(path >= RARE).astype(np.int32)[order]
+    cuts = np.cumsum(np.bincount(number, minlength=len(names)))[:-1]
+    return {w: p.tobytes() for w, p in zip(names, np.split(at, cuts))} if names else {}
 
 
 def _score_texts(shared):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: ClassModel = shared.value
         known = {w: i for i, w in enumerate(m.words)}
-        own = np.arange(1, m.clustered + 1)
-        endings = [ending_item(w, m.clustered) for w in m.words[m.clustered :]]
-        kinds = m.classes[np.concatenate((own, np.array(endings, np.int64)))]
         logs = np.log10(m.counts + SMOOTHING)
         base_total = np.log10(m.tokens + SMOOTHING * (m.distinct + 1))
         end_log, unseen = np.log10(m.ends + SMOOTHING), np.log10(SMOOTHING)
@@ -268,22 +461,53 @@ def _score_texts(shared):
                 missing = np.flatnonzero(ids < 0)
                 rare = [words[i] for i in missing]
                 path = np.zeros(len(ids) + 2, np.int64)
-                path[1:-1] = kinds[ids] if len(kinds) else 0
-                path[1 + missing] = m.classes[[ending_item(w, m.clustered) for w in rare]] if rare else 0
-                counts = logs[ids[ids >= 0]].sum() + len(rare) * unseen + end_log
-                score = counts + m.transition[path[:-1], path[1:]].sum() - m.emission[path[1:]].sum()
-                times = Counter(rare)
+                path[1:-1] = m.classes[ids] if len(m.classes) else 0
+                path[1 + missing] = [RARE + _ending_class(w, m.endings) for w in rare]
+                is_rare = path >= RARE
+                sure = ~is_rare[:-1] & ~is_rare[1:]
+                counts = logs[ids[ids >= 0]].sum() + end_log
+                score = counts + m.transition[path[:-1][sure], path[1:][sure]].sum() - m.emission[path[1:][~is_rare[1:]]].sum()
+                near = is_rare.copy()
+                near[1:] |= is_rare[:-1]
+                near[:-1] |= is_rare[1:]
+                places = _places(path[near], rare)
                 rows.append((
-                    len(ids) + 1, len(ids) - len(rare) + (m.ends > 0), counts - (len(ids) + 1) * base_total, score,
-                    list(times), list(times.values()),
+                    len(ids) + 1, len(ids) - len(rare) + (m.ends > 0), counts + len(rare) * unseen - (len(ids) + 1) * base_total, score,
+                    path[near].astype(np.uint8).tobytes(), list(places), list(places.values()),
                 ))
             columns = [batch.column("id"), *(pa.array(c, t) for c, t in zip(zip(*rows), _PART_TYPES))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_known", "base", "score", "rare", "times"])
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_known", "base", "score", "path", "rare", "places"])
 
     return run
 
 
-_PART_TYPES = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
+def _add_rare_words(shared):
+    """Complete the scores with the rarer words' counts and classes."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m: ClassModel = shared.value
+        unseen = np.log10(SMOOTHING)
+        for batch in batches:
+            more = []
+            for path, found in zip(batch.column("path").to_pylist(), batch.column("found").to_pylist()):
+                path = np.frombuffer(path, np.uint8).astype(np.int64)
+                is_rare = path >= RARE
+                path[is_rare] -= RARE
+                counts, seen = 0.0, 0
+                for word in found or ():
+                    at = np.frombuffer(word["places"], np.int32)
+                    path[at] = word["class"]
+                    counts += len(at) * (np.log10(word["n"] + SMOOTHING) - unseen)
+                    seen += len(at)
+                open_pairs = is_rare[:-1] | is_rare[1:]
+                score = m.transition[path[:-1][open_pairs], path[1:][open_pairs]].sum() - m.emission[path[is_rare]].sum()
+                more.append((seen, counts, score + counts + is_rare.sum() * unseen))
+            seen, counts, scores = (np.array(c) for c in zip(*more)) if more else ((), (), ())
+            old = {c: batch.column(c).to_numpy() for c in ("n_known", "base", "score")}
+            columns = [batch.column("id"), batch.column("n_tokens"), *map(pa.array, (old["n_known"] + seen, old["base"] + counts, old["score"] + scores))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_known", "base_score", "score"])
+
+    return run
 
 
 def score_texts(
@@ -299,22 +523,14 @@ def score_texts(
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    parts = texts.mapInArrow(_score_texts(shared), PARTS.format(texts.schema["id"].dataType.simpleString()))
+    id_type = texts.schema["id"].dataType.simpleString()
+    parts = texts.mapInArrow(_score_texts(shared), PARTS.format(id_type))
     parts = cut_lineage(parts.withColumn("row", F.monotonically_increasing_id()))
-    rare = parts.select("row", F.explode(F.arrays_zip(F.col("rare").alias("word"), F.col("times").alias("times"))).alias("w"))
-    seen = rare.select("row", F.col("w.word").alias("word"), F.col("w.times").alias("times")).join(vocabulary, "word")
-    # A word never seen counts as SMOOTHING so far; the ones found here are worth more.
-    more = (F.log10(F.col("n") + SMOOTHING) - float(np.log10(SMOOTHING))) * F.col("times")
-    added = seen.groupBy("row").agg(F.sum(more).alias("more"), F.sum("times").alias("found"))
-    joined = parts.drop("rare", "times").join(added, "row", "left")
-    more = F.coalesce("more", F.lit(0.0))
-    return joined.select(
-        "id",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
-        (F.col("base") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
-    )
+    rare = parts.select("row", F.explode(F.arrays_zip(F.col("rare").alias("word"), F.col("places").alias("places"))).alias("w"))
+    seen = rare.select("row", "w.word", "w.places").join(vocabulary, "word")
+    found = seen.groupBy("row").agg(F.collect_list(F.struct("places", "n", "class")).alias("found"))
+    joined = parts.drop("rare", "places").join(found, "row", "left").drop("row")
+    return joined.mapInArrow(_add_rare_words(shared), f"id {id_type}, n_tokens long, n_known long, base_score double, score double")
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
