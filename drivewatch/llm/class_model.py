@@ -46,6 +46,7 @@ OPEN = CLASSES
 SIDE = CLASSES + 1
 CONTEXTS = 2 * SIDE
 WORD_ROUNDS = 3
+WORDS_AT_ONCE = 1000
 # The end of a text; no word holds a space.
 END = b" "
 END_ITEM = 0
@@ -214,13 +215,12 @@ def _context_rows(words: list[bytes], row: np.ndarray, context: np.ndarray, n: n
     return pa.RecordBatch.from_arrays(arrays, ["word", "contexts", "counts"])
 
 
-def _context_table(batch: pa.RecordBatch) -> np.ndarray:
-    """The counts of each row of ``batch`` by context."""
+def _contexts_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, context and count of all contexts in ``batch``, row by row."""
     contexts = batch.column("contexts").to_pylist()
     row = np.repeat(np.arange(len(contexts)), [len(c) for c in contexts])
-    place = row * CONTEXTS + np.frombuffer(b"".join(contexts), np.uint8)
     n = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int64)
-    return np.bincount(place, n, len(contexts) * CONTEXTS).reshape(-1, CONTEXTS)
+    return row, np.frombuffer(b"".join(contexts), np.uint8).astype(np.int64), n
 
 
 def _merge_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +231,9 @@ def _merge_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             continue
         found = batch.column("word").to_pylist()
         starts = [i for i, w in enumerate(found) if i == 0 or w != found[i - 1]]
-        words, table = [found[i] for i in starts], np.add.reduceat(_context_table(batch), starts)
+        words, (row, context, n) = [found[i] for i in starts], _contexts_of(batch)
+        word_of = np.searchsorted(starts, np.arange(len(found)), side="right") - 1
+        table = np.bincount(word_of[row] * CONTEXTS + context, n, len(words) * CONTEXTS).reshape(-1, CONTEXTS)
         if words[0] == word:
             table[0] += held
         elif word is not None:
@@ -295,14 +297,30 @@ def _context_logs(total: np.ndarray) -> np.ndarray:
     logs = np.log(sides / sides.sum(axis=2, keepdims=True)).reshape(CLASSES, CONTEXTS)
     # The text's end keeps its class to itself.
     logs[0] = -1e9
-    return logs
+    return np.ascontiguousarray(logs.T)
 
 
-def _classes_of(words: list[bytes], table: np.ndarray, fixed: dict[bytes, int], logs: np.ndarray | None) -> np.ndarray:
-    """Each word's fixed class, or else the one whose contexts suit it best; ``OPEN`` without ``logs``."""
-    best = np.full(len(words), OPEN) if logs is None else np.argmax(table @ logs.T, axis=1)
-    own = np.array([fixed.get(w, OPEN) for w in words], np.int64)
-    return np.where(own == OPEN, best, own)
+def _best_classes(row: np.ndarray, context: np.ndarray, n: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """The class that makes its contexts likeliest, for each word with rows; these are in order."""
+    starts = np.flatnonzero(np.diff(row, prepend=-1))
+    found = []
+    for i in range(0, len(starts), WORDS_AT_ONCE):
+        some = starts[i : i + WORDS_AT_ONCE]
+        end = starts[i + WORDS_AT_ONCE] if i + WORDS_AT_ONCE < len(starts) else len(row)
+        weights = logs[context[some[0] : end]] * n[some[0] : end, None]
+        found.append(np.add.reduceat(weights, some - some[0]).argmax(axis=1))
+    return np.concatenate(found) if found else np.zeros(0, np.int64)
+
+
+def _classes_of(batch: pa.RecordBatch, contexts: tuple, fixed: dict[bytes, int], logs: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's class, and whether it was fixed; without ``logs`` all others stay ``OPEN``."""
+    of = np.array([fixed.get(w, OPEN) for w in batch.column("word").to_pylist()], np.int64)
+    had = of != OPEN
+    if logs is not None:
+        row, context, n = contexts
+        moved = ~had[row]
+        of[~had] = _best_classes(row[moved], context[moved], n[moved], logs)
+    return of, had
 
 
 class WordClasses:
@@ -330,13 +348,11 @@ class WordClasses:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(shape)
             for batch in batches:
-                words, table = batch.column("word").to_pylist(), _context_table(batch)
-                of = _classes_of(words, table, fixed.value, logs)
-                had = np.array([w in fixed.value for w in words], bool)
-                for side in (0, 1):
-                    member = np.eye(CLASSES + 1)[of[had == side]]
-                    total[side, :, :-1] += member.T @ table[had == side]
-                    total[side, :, -1] += member.sum(axis=0)
+                row, context, n = contexts = _contexts_of(batch)
+                of, had = _classes_of(batch, contexts, fixed.value, logs)
+                group = (had * (CLASSES + 1) + of) * (CONTEXTS + 1)
+                total += np.bincount(group[row] + context, n, total.size).reshape(shape)
+                total += np.bincount(group + CONTEXTS, minlength=total.size).reshape(shape)
             places = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total.ravel()[places].astype(np.int64))], ["place", "n"])
 
@@ -351,9 +367,9 @@ class WordClasses:
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                table = _context_table(batch)
-                of = _classes_of(batch.column("word").to_pylist(), table, fixed.value, logs)
-                n = table[:, :SIDE].sum(axis=1).astype(np.int64)
+                row, context, times = contexts = _contexts_of(batch)
+                of, _ = _classes_of(batch, contexts, fixed.value, logs)
+                n = np.bincount(row, times * (context < SIDE), len(batch)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n), pa.array(of, pa.int32())], ["word", "n", "class"])
 
         return self.contexts.mapInArrow(run, "word binary, n long, class int")
