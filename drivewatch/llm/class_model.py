@@ -18,13 +18,13 @@ classes of its rarer words are joined to it afterwards.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +39,6 @@ ROUNDS = 8
 FREQUENT_WORDS = 150_000
 SMOOTHING = 0.1
 PRIOR_TRANSITIONS = 20.0
-COUNTED_AT_ONCE = 400_000
 TOKENS_AT_ONCE = 2_000_000
 # What a word stands next to: on either side one of the classes, or a word whose class is still open.
 OPEN = CLASSES
@@ -52,37 +51,65 @@ END = b" "
 END_ITEM = 0
 
 
-def words_of(text: bytes) -> list[bytes]:
-    """Words between ASCII white space, with A-Z lower-cased."""
-    return text.lower().split()
+def _split_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of ``texts`` one after another, and how many each text has.
 
+    Words stand between ASCII white space; A-Z are lower-cased.
+    """
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null(b"").view(pa.string())))
+    words = lists.flatten().view(pa.binary())
+    row = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
+    # White space at either end of a text leaves an empty word there.
+    filled = pc.not_equal(pc.binary_length(words), 0)
+    return words.filter(filled), np.bincount(row[filled.to_numpy(zero_copy_only=False)], minlength=len(texts))
+
+
+def _word_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """What ``_split_texts`` finds in ``batches``, in blocks of at least ``TOKENS_AT_ONCE`` words but for the last."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(_split_texts(batch.column(0)))
+        size += len(held[-1][0])
+        if size >= TOKENS_AT_ONCE:
+            yield pa.concat_arrays([w for w, _ in held]), np.concatenate([n for _, n in held])
+            held, size = [], 0
+    if held:
+        yield pa.concat_arrays([w for w, _ in held]), np.concatenate([n for _, n in held])
+
+
+def _places_in(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where in ``known`` each word stands; -1 for those that don't."""
+    return pc.index_in(words, value_set=known).fill_null(-1).to_numpy().astype(np.int64)
+
+
+def _with_ends(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The texts' words in a row, with a 0 for the end before, between and after them."""
+    found = np.zeros(len(ids) + len(lengths) + 1, np.int64)
+    found[1 + np.arange(len(ids)) + np.repeat(np.arange(len(lengths)), lengths)] = ids
+    return found
 
-def ending_item(word: bytes, clustered: int) -> int:
-    """The clustered item that stands for a word too rare to be one itself."""
-    return 1 + clustered + crc32(word[-ENDING_BYTES:]) % ENDINGS
+
+def ending_numbers(words: pa.Array) -> np.ndarray:
+    """The group of each word's ending, for words too rare to be clustered by themselves."""
+    endings = pc.binary_slice(words, -ENDING_BYTES, None).dictionary_encode()
+    groups = np.array([crc32(e) % ENDINGS for e in endings.dictionary.to_pylist()], np.int64)
+    return groups[endings.indices.to_numpy()] if len(words) else groups
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``(word, n)`` over all rows of ``texts(text)``, each text's end included."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                counts.update(words_of(text.as_py() or b""))
-                if len(counts) >= COUNTED_AT_ONCE:
-                    yield _counts(counts)
-                    counts.clear()
-            counts[END] += len(batch.column(0))
-        yield _counts(counts)
+        ends = 0
+        for words, lengths in _word_blocks(batches):
+            counts = words.value_counts()
+            yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], ["word", "n"])
+            ends += len(lengths)
+        yield pa.RecordBatch.from_arrays([pa.array([END], pa.binary()), pa.array([ends])], ["word", "n"])
 
     return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _counts(counts: Counter) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-
-
 def frequent_words(vocabulary: DataFrame, most: int = FREQUENT_WORDS) -> dict[bytes, int]:
     """The counts of at most about ``most`` words: all above one count, most frequent first."""
     level = F.floor(F.log2("n") * 8).cast("int")
@@ -99,35 +126,21 @@ def frequent_words(vocabulary: DataFrame, most: int = FREQUENT_WORDS) -> dict[by
     return dict(sorted(pairs, key=lambda p: (-p[1], p[0])))
 
 
-class _Items(dict):
-    """Clustered items by word; words seen for the first time go by their ending."""
-
-    def __init__(self, words: list[bytes]) -> None:
-        super().__init__({w: i + 1 for i, w in enumerate(words)})
-        self.clustered = len(words)
-
-    def __missing__(self, word: bytes) -> int:
-        item = ending_item(word, self.clustered)
-        if len(self) < COUNTED_AT_ONCE:
-            self[word] = item
-        return item
-
-
 def count_pairs(texts: DataFrame, words: list[bytes]) -> np.ndarray:
-    """How often each clustered item follows each other one, over all rows of ``texts(text)``."""
+    """How often each clustered item follows each other one, over all rows of ``texts(text)``.
+
+    Items are the text's end, ``words``, and the endings of all other words.
+    """
     size = 1 + len(words) + ENDINGS
     shared = texts.sparkSession.sparkContext.broadcast(words)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, total, held = _Items(shared.value), np.zeros(size * size, np.int64), [END_ITEM]
-        for batch in batches:
-            for text in batch.column(0):
-                held += map(items.__getitem__, words_of(text.as_py() or b""))
-                held.append(END_ITEM)
-                if len(held) >= TOKENS_AT_ONCE:
-                    total += _pair_counts(held, size)
-                    held = [END_ITEM]
-        total += _pair_counts(held, size)
+        known, total = pa.array(shared.value, pa.binary()), np.zeros(size * size, np.int64)
+        for found, lengths in _word_blocks(batches):
+            items = 1 + _places_in(found, known)
+            other = np.flatnonzero(items == 0)
+            items[other] = 1 + len(known) + ending_numbers(found.take(pa.array(other)))
+            total += _pair_counts(_with_ends(items, lengths), size)
         pairs = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
 
@@ -137,8 +150,7 @@ def count_pairs(texts: DataFrame, words: list[bytes]) -> np.ndarray:
     return counts.reshape(size, size)
 
 
-def _pair_counts(items: list[int], size: int) -> np.ndarray:
-    ids = np.array(items, np.int64)
+def _pair_counts(ids: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(ids[:-1] * size + ids[1:], minlength=size * size)
 
 
@@ -195,99 +207,86 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, rounds: int = R
     return of
 
 
-class _Numbers(dict):
-    """Words by number; new ones get the next."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-
 def _binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     offsets = np.concatenate(([0], np.cumsum(lengths) * values.itemsize)).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def _context_rows(words: list[bytes], row: np.ndarray, context: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    """One row per word with its contexts, a byte each, and how often each occurs; ``row`` must not fall."""
+def _values(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that ``_binary`` packed, and how many each row has."""
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
+    held = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]] if len(column) else np.zeros(0, np.uint8)
+    return held.view(kind), np.diff(ends) // np.dtype(kind).itemsize
+
+
+def _context_rows(words: pa.Array, classes: np.ndarray, row: np.ndarray, context: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """One row per word with its class, its contexts, a byte each, and how often each occurs; ``row`` must not fall."""
     lengths = np.bincount(row, minlength=len(words))
-    arrays = [pa.array(words, pa.binary()), _binary(context.astype(np.uint8), lengths), _binary(n.astype(np.int64), lengths)]
-    return pa.RecordBatch.from_arrays(arrays, ["word", "contexts", "counts"])
+    arrays = [words, pa.array(classes, pa.int32()), _binary(context.astype(np.uint8), lengths), _binary(n.astype(np.int64), lengths)]
+    return pa.RecordBatch.from_arrays(arrays, ["word", "class", "contexts", "counts"])
 
 
 def _contexts_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, context and count of all contexts in ``batch``, row by row."""
-    contexts = batch.column("contexts").to_pylist()
-    row = np.repeat(np.arange(len(contexts)), [len(c) for c in contexts])
-    n = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int64)
-    return row, np.frombuffer(b"".join(contexts), np.uint8).astype(np.int64), n
+    contexts, lengths = _values(batch.column("contexts"), np.uint8)
+    return np.repeat(np.arange(len(lengths)), lengths), contexts.astype(np.int64), _values(batch.column("counts"), np.int64)[0]
 
 
 def _merge_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the rows of each word; they come one after another."""
-    word, held = None, None
+    word, own, held = None, OPEN, None
     for batch in batches:
         if not len(batch):
             continue
         found = batch.column("word").to_pylist()
         starts = [i for i, w in enumerate(found) if i == 0 or w != found[i - 1]]
         words, (row, context, n) = [found[i] for i in starts], _contexts_of(batch)
+        classes = batch.column("class").to_numpy()[starts]
         word_of = np.searchsorted(starts, np.arange(len(found)), side="right") - 1
         table = np.bincount(word_of[row] * CONTEXTS + context, n, len(words) * CONTEXTS).reshape(-1, CONTEXTS)
         if words[0] == word:
             table[0] += held
         elif word is not None:
-            words, table = [word, *words], np.vstack((held, table))
-        word, held = words.pop(), table[-1]
+            words, classes, table = [word, *words], np.append(own, classes), np.vstack((held, table))
+        word, own, held = words.pop(), classes[-1], table[-1]
         row, context = np.nonzero(table[:-1])
-        yield _context_rows(words, row, context, table[row, context])
+        yield _context_rows(pa.array(words, pa.binary()), classes[:-1], row, context, table[row, context])
     if word is not None:
         context = np.flatnonzero(held)
-        yield _context_rows([word], np.zeros(len(context), np.int64), context, held[context])
+        yield _context_rows(pa.array([word], pa.binary()), [own], np.zeros(len(context), np.int64), context, held[context])
 
 
 def count_contexts(texts: DataFrame, words: list[bytes], classes: np.ndarray, others: bool = True) -> DataFrame:
-    """``(word, contexts, counts)``: how often each word stands after and before each class.
+    """``(word, class, contexts, counts)``: how often each word stands after and before each class.
 
-    ``words`` are known, with their classes or ``OPEN``. Without ``others`` only
+    ``words`` are known, with their classes or ``OPEN``; all others are ``OPEN``. Without ``others`` only
     they are counted, next to all words. The text's end counts as a word.
     """
     shared = texts.sparkSession.sparkContext.broadcast((words, classes))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Numbers({w: i for i, w in enumerate([END, *shared.value[0]])})
-        size = len(known)
+        known = pa.array([END, *shared.value[0]], pa.binary())
+        size, near_known = len(known), np.array([0, *shared.value[1]], np.int64)
         total = np.zeros(size * CONTEXTS, np.int32)
-
-        def add(held: list[int], numbers: dict) -> Iterator[pa.RecordBatch]:
-            kinds = np.full(len(numbers), OPEN, np.int64)
-            kinds[:size] = [0, *shared.value[1]]
-            ids = np.array(held, np.int64)
-            near = kinds[ids]
+        for found, lengths in _word_blocks(batches):
+            coded = found.dictionary_encode()
+            number = _places_in(coded.dictionary, known)
+            new = np.flatnonzero(number < 0)
+            number[new] = size + np.arange(len(new))
+            ids = _with_ends(number[coded.indices.to_numpy()], lengths)
+            near = np.concatenate((near_known, np.full(len(new), OPEN)))[ids]
             places = np.concatenate((ids[1:] * CONTEXTS + near[:-1], ids[1:-1] * CONTEXTS + SIDE + near[2:]))
             is_known = places < len(total)
             np.add.at(total, places[is_known], 1)
-            if others and not is_known.all():
+            if others and len(new):
                 places, n = np.unique(places[~is_known], return_counts=True)
-                new, row = np.unique(places // CONTEXTS, return_inverse=True)
-                names = list(numbers)
-                yield _context_rows([names[i] for i in new], row, places % CONTEXTS, n)
-
-        held, numbers = [0], _Numbers(known)
-        for batch in batches:
-            for text in batch.column(0):
-                held += map(numbers.__getitem__, words_of(text.as_py() or b""))
-                held.append(0)
-                if len(held) >= TOKENS_AT_ONCE:
-                    yield from add(held, numbers)
-                    held, numbers = [0], _Numbers(known)
-        yield from add(held, numbers)
+                yield _context_rows(coded.dictionary.take(pa.array(new)), np.full(len(new), OPEN), places // CONTEXTS - size, places % CONTEXTS, n)
         places = np.flatnonzero(total)
         seen, row = np.unique(places // CONTEXTS, return_inverse=True)
-        names = list(known)
-        yield _context_rows([names[i] for i in seen], row, places % CONTEXTS, total[places])
+        yield _context_rows(known.take(pa.array(seen)), near_known[seen], row, places % CONTEXTS, total[places])
 
-    rows = texts.mapInArrow(run, "word binary, contexts binary, counts binary")
+    rows = texts.mapInArrow(run, "word binary, class int, contexts binary, counts binary")
     return rows.repartition("word").sortWithinPartitions("word").mapInArrow(_merge_contexts, rows.schema)
 
 
@@ -303,18 +302,27 @@ def _context_logs(total: np.ndarray) -> np.ndarray:
 def _best_classes(row: np.ndarray, context: np.ndarray, n: np.ndarray, logs: np.ndarray) -> np.ndarray:
     """The class that makes its contexts likeliest, for each word with rows; these are in order."""
     starts = np.flatnonzero(np.diff(row, prepend=-1))
-    found = []
-    for i in range(0, len(starts), WORDS_AT_ONCE):
-        some = starts[i : i + WORDS_AT_ONCE]
-        end = starts[i + WORDS_AT_ONCE] if i + WORDS_AT_ONCE < len(starts) else len(row)
-        weights = logs[context[some[0] : end]] * n[some[0] : end, None]
-        found.append(np.add.reduceat(weights, some - some[0]).argmax(axis=1))
-    return np.concatenate(found) if found else np.zeros(0, np.int64)
-
-
-def _classes_of(batch: pa.RecordBatch, contexts: tuple, fixed: dict[bytes, int], logs: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's class, and whether it was fixed; without ``logs`` all others stay ``OPEN``."""
-    of = np.array([fixed.get(w, OPEN) for w in batch.column("word").to_pylist()], np.int64)
+    lengths = np.diff(np.append(starts, len(row)))
+    best = np.zeros(len(starts), np.int64)
+
+    # Most words occur once, and few pairs of neighbours are different.
+    once = (lengths == 2) & (np.add.reduceat(n, starts) == 2) if len(starts) else lengths == 2
+    first = starts[once]
+    pairs, pair_of = np.unique(context[first] * CONTEXTS + context[first + 1], return_inverse=True)
+    best[once] = (logs[pairs // CONTEXTS] + logs[pairs % CONTEXTS]).argmax(axis=1)[pair_of]
+
+    others = np.flatnonzero(~once)
+    for i in range(0, len(others), WORDS_AT_ONCE):
+        some = others[i : i + WORDS_AT_ONCE]
+        cuts = np.cumsum(lengths[some]) - lengths[some]
+        at = np.arange(lengths[some].sum()) + np.repeat(starts[some] - cuts, lengths[some])
+        best[some] = np.add.reduceat(logs[context[at]] * n[at, None], cuts).argmax(axis=1)
+    return best
+
+
+def _classes_of(batch: pa.RecordBatch, contexts: tuple, logs: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's class, and whether it had one before; without ``logs`` all others stay ``OPEN``."""
+    of = batch.column("class").to_numpy().astype(np.int64)
     had = of != OPEN
     if logs is not None:
         row, context, n = contexts
@@ -333,9 +341,8 @@ class WordClasses:
     number of words in a last column.
     """
 
-    def __init__(self, contexts: DataFrame, words: list[bytes], classes: np.ndarray, rounds: int = WORD_ROUNDS) -> None:
-        self.contexts, spark = contexts, contexts.sparkSession
-        self.fixed = spark.sparkContext.broadcast({END: 0} | {w: int(c) for w, c in zip(words, classes) if c != OPEN})
+    def __init__(self, contexts: DataFrame, rounds: int = WORD_ROUNDS) -> None:
+        self.contexts = contexts
         self.logs, self.totals = None, []
         for _ in range(rounds + 1):
             self.totals.append(self._count())
@@ -343,13 +350,13 @@ class WordClasses:
                 self.logs = _context_logs(self.totals[-1][:, :, :-1].sum(axis=0))
 
     def _count(self) -> np.ndarray:
-        fixed, logs, shape = self.fixed, self.logs, (2, CLASSES + 1, CONTEXTS + 1)
+        logs, shape = self.logs, (2, CLASSES + 1, CONTEXTS + 1)
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(shape)
             for batch in batches:
                 row, context, n = contexts = _contexts_of(batch)
-                of, had = _classes_of(batch, contexts, fixed.value, logs)
+                of, had = _classes_of(batch, contexts, logs)
                 group = (had * (CLASSES + 1) + of) * (CONTEXTS + 1)
                 total += np.bincount(group[row] + context, n, total.size).reshape(shape)
                 total += np.bincount(group + CONTEXTS, minlength=total.size).reshape(shape)
@@ -363,12 +370,12 @@ class WordClasses:
 
     def table(self) -> DataFrame:
         """``(word, n, class)`` of every word, with its count."""
-        fixed, logs = self.fixed, self.logs
+        logs = self.logs
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 row, context, times = contexts = _contexts_of(batch)
-                of, _ = _classes_of(batch, contexts, fixed.value, logs)
+                of, _ = _classes_of(batch, contexts, logs)
                 n = np.bincount(row, times * (context < SIDE), len(batch)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n), pa.array(of, pa.int32())], ["word", "n", "class"])
 
@@ -408,10 +415,6 @@ class ClassModel:
     ends: int
 
 
-def _ending_class(word: bytes, endings: np.ndarray) -> int:
-    return endings[ending_item(word, 0) - 1]
-
-
 def train_class_model(texts: DataFrame, most_frequent: int = FREQUENT_WORDS) -> tuple[ClassModel, DataFrame]:
     """The model of all rows of ``texts(text)``, and the table ``(word, n, class)`` of every word.
 
@@ -426,10 +429,10 @@ def train_class_model(texts: DataFrame, most_frequent: int = FREQUENT_WORDS) ->
 
     if len(words) > len(first):
         near = cut_lineage(count_contexts(texts, words, classes, others=False))
-        found = WordClasses(near, words, classes).table().select("word", "class").toArrow()
+        found = WordClasses(near).table().select("word", "class").toArrow()
         of = dict(zip(found.column("word").to_pylist(), found.column("class").to_pylist()))
         classes = np.array([of[w] for w in words], np.int64)
-    clustered = WordClasses(cut_lineage(count_contexts(texts, words, classes)), words, classes)
+    clustered = WordClasses(cut_lineage(count_contexts(texts, words, classes)))
     total = clustered.totals[-1]
 
     joint = class_pairs(total)
@@ -449,50 +452,65 @@ def train_class_model(texts: DataFrame, most_frequent: int = FREQUENT_WORDS) ->
 # ``path`` holds the classes of the rarer words, marked by RARE, and of the words next to them.
 RARE = 128
 PARTS = "id {}, n_tokens long, n_known long, base double, score double, path binary, rare array<binary>, places array<binary>"
-_PART_TYPES = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.binary())]
-
-
-def _places(path: np.ndarray, rare: list[bytes]) -> dict[bytes, bytes]:
-    """Where in ``path`` each of the rarer words stands."""
-    names = _Numbers()
-    number = np.array([names[w] for w in rare], np.int64)
-    order = np.argsort(number, kind="stable")
-    at = np.flatnonzero(path >= RARE).astype(np.int32)[order]
-    cuts = np.cumsum(np.bincount(number, minlength=len(names)))[:-1]
-    return {w: p.tobytes() for w, p in zip(names, np.split(at, cuts))} if names else {}
 
 
 def _score_texts(shared):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: ClassModel = shared.value
-        known = {w: i for i, w in enumerate(m.words)}
+        known = pa.array(m.words, pa.binary())
         logs = np.log10(m.counts + SMOOTHING)
         base_total = np.log10(m.tokens + SMOOTHING * (m.distinct + 1))
         end_log, unseen = np.log10(m.ends + SMOOTHING), np.log10(SMOOTHING)
         for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                words = words_of(text.as_py() or b"")
-                ids = np.array([known.get(w, -1) for w in words], np.int64)
-                missing = np.flatnonzero(ids < 0)
-                rare = [words[i] for i in missing]
-                path = np.zeros(len(ids) + 2, np.int64)
-                path[1:-1] = m.classes[ids] if len(m.classes) else 0
-                path[1 + missing] = [RARE + _ending_class(w, m.endings) for w in rare]
-                is_rare = path >= RARE
-                sure = ~is_rare[:-1] & ~is_rare[1:]
-                counts = logs[ids[ids >= 0]].sum() + end_log
-                score = counts + m.transition[path[:-1][sure], path[1:][sure]].sum() - m.emission[path[1:][~is_rare[1:]]].sum()
-                near = is_rare.copy()
-                near[1:] |= is_rare[:-1]
-                near[:-1] |= is_rare[1:]
-                places = _places(path[near], rare)
-                rows.append((
-                    len(ids) + 1, len(ids) - len(rare) + (m.ends > 0), counts + len(rare) * unseen - (len(ids) + 1) * base_total, score,
-                    path[near].astype(np.uint8).tobytes(), list(places), list(places.values()),
-                ))
-            columns = [batch.column("id"), *(pa.array(c, t) for c, t in zip(zip(*rows), _PART_TYPES))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_known", "base", "score", "path", "rare", "places"])
+            size = len(batch)
+            words, lengths = _split_texts(batch.column("text"))
+            text = np.repeat(np.arange(size), lengths)
+            ids = _places_in(words, known)
+            is_known = ids >= 0
+            others = np.flatnonzero(~is_known)
+            rare = words.take(pa.array(others)).dictionary_encode()
+
+            # Each text stands between two ends of its own.
+            at = np.arange(len(ids)) + 2 * text + 1
+            text_at = np.repeat(np.arange(size), lengths + 2)
+            path = np.zeros(len(text_at), np.int64)
+            path[at[is_known]] = m.classes[ids[is_known]]
+            path[at[others]] = RARE + m.endings[ending_numbers(rare.dictionary)][rare.indices.to_numpy()]
+            is_rare = path >= RARE
+            sure = np.flatnonzero(~is_rare[:-1] & ~is_rare[1:] & (text_at[:-1] == text_at[1:]))
+            follows = np.flatnonzero(~is_rare[1:] & (text_at[:-1] == text_at[1:])) + 1
+
+            def per_text(of: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+                return np.bincount(of, values, size)
+
+            n_others = per_text(text[others])
+            counts = per_text(text[is_known], logs[ids[is_known]]) + end_log
+            score = counts + per_text(text_at[sure], m.transition[path[sure], path[sure + 1]])
+            score -= per_text(text_at[follows], m.emission[path[follows]])
+
+            near = is_rare.copy()
+            near[1:] |= is_rare[:-1]
+            near[:-1] |= is_rare[1:]
+            near_lengths = per_text(text_at[near])
+            in_path = (np.cumsum(near) - 1)[at[others]] - (np.cumsum(near_lengths) - near_lengths)[text[others]]
+            word_in_text = text[others] * max(len(rare.dictionary), 1) + rare.indices.to_numpy()
+            order = np.argsort(word_in_text, kind="stable")
+            named, times = np.unique(word_in_text, return_counts=True)
+            of_text, number = np.divmod(named, max(len(rare.dictionary), 1))
+            offsets = pa.array(np.append(0, np.cumsum(per_text(of_text))), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("id"),
+                    pa.array(lengths + 1),
+                    pa.array(lengths - n_others + (m.ends > 0)),
+                    pa.array(counts + n_others * unseen - (lengths + 1) * base_total),
+                    pa.array(score),
+                    _binary(path[near].astype(np.uint8), near_lengths),
+                    pa.ListArray.from_arrays(offsets, rare.dictionary.take(pa.array(number))),
+                    pa.ListArray.from_arrays(offsets, _binary(in_path[order].astype(np.int32), times)),
+                ],
+                ["id", "n_tokens", "n_known", "base", "score", "path", "rare", "places"],
+            )
 
     return run
 
@@ -504,24 +522,26 @@ def _add_rare_words(shared):
         m: ClassModel = shared.value
         unseen = np.log10(SMOOTHING)
         for batch in batches:
-            more = []
-            for path, found in zip(batch.column("path").to_pylist(), batch.column("found").to_pylist()):
-                path = np.frombuffer(path, np.uint8).astype(np.int64)
-                is_rare = path >= RARE
-                path[is_rare] -= RARE
-                counts, seen = 0.0, 0
-                for word in found or ():
-                    at = np.frombuffer(word["places"], np.int32)
-                    path[at] = word["class"]
-                    counts += len(at) * (np.log10(word["n"] + SMOOTHING) - unseen)
-                    seen += len(at)
-                open_pairs = is_rare[:-1] | is_rare[1:]
-                score = m.transition[path[:-1][open_pairs], path[1:][open_pairs]].sum() - m.emission[path[is_rare]].sum()
-                more.append((seen, counts, score + counts + is_rare.sum() * unseen))
-            seen, counts, scores = (np.array(c) for c in zip(*more)) if more else ((), (), ())
-            old = {c: batch.column(c).to_numpy() for c in ("n_known", "base", "score")}
-            columns = [batch.column("id"), batch.column("n_tokens"), *map(pa.array, (old["n_known"] + seen, old["base"] + counts, old["score"] + scores))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_known", "base_score", "score"])
+            size = len(batch)
+            path, lengths = _values(batch.column("path"), np.uint8)
+            path, text = path.astype(np.int64), np.repeat(np.arange(size), lengths)
+            is_rare = path >= RARE
+            path[is_rare] -= RARE
+
+            found = batch.column("found")
+            word_text = np.repeat(np.arange(size), pc.list_value_length(found).fill_null(0).to_numpy())
+            places, n, of = found.flatten().flatten()
+            at, times = _values(places, np.int32)
+            path[at + np.repeat((np.cumsum(lengths) - lengths)[word_text], times)] = np.repeat(of.to_numpy(), times)
+
+            seen = np.bincount(word_text, times, size)
+            counts = np.bincount(word_text, times * (np.log10(n.to_numpy() + SMOOTHING) - unseen), size)
+            pair = np.flatnonzero((is_rare[:-1] | is_rare[1:]) & (text[:-1] == text[1:]))
+            more = counts + np.bincount(text[pair], m.transition[path[pair], path[pair + 1]], size)
+            more += np.bincount(text[is_rare], unseen - m.emission[path[is_rare]], size)
+            known, base, score = (batch.column(c).to_numpy() for c in ("n_known", "base", "score"))
+            columns = [batch.column("id"), batch.column("n_tokens"), known + seen.astype(np.int64), base + counts, score + more]
+            yield pa.RecordBatch.from_arrays([*columns[:2], *map(pa.array, columns[2:])], ["id", "n_tokens", "n_known", "base_score", "score"])
 
     return run
 
