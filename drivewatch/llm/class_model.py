@@ -39,13 +39,15 @@ ROUNDS = 8
 FREQUENT_WORDS = 150_000
 SMOOTHING = 0.1
 PRIOR_TRANSITIONS = 20.0
-TOKENS_AT_ONCE = 2_000_000
+TOKENS_AT_ONCE = 500_000
+BYTES_AT_ONCE = 4 << 20
 # What a word stands next to: on either side one of the classes, or a word whose class is still open.
 OPEN = CLASSES
 SIDE = CLASSES + 1
 CONTEXTS = 2 * SIDE
 WORD_ROUNDS = 3
 WORDS_AT_ONCE = 1000
+KNOWN_AT_ONCE = 10_000
 # The end of a text; no word holds a space.
 END = b" "
 END_ITEM = 0
@@ -64,10 +66,19 @@ def _split_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), np.bincount(row[filled.to_numpy(zero_copy_only=False)], minlength=len(texts))
 
 
+def _in_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts whose last column has few bytes, or one row."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.columns[-1]).fill_null(0).to_numpy()
+        part = np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
 def _word_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """What ``_split_texts`` finds in ``batches``, in blocks of at least ``TOKENS_AT_ONCE`` words but for the last."""
     held, size = [], 0
-    for batch in batches:
+    for batch in _in_parts(batches):
         held.append(_split_texts(batch.column(0)))
         size += len(held[-1][0])
         if size >= TOKENS_AT_ONCE:
@@ -282,9 +293,11 @@ def count_contexts(texts: DataFrame, words: list[bytes], classes: np.ndarray, ot
             if others and len(new):
                 places, n = np.unique(places[~is_known], return_counts=True)
                 yield _context_rows(coded.dictionary.take(pa.array(new)), np.full(len(new), OPEN), places // CONTEXTS - size, places % CONTEXTS, n)
-        places = np.flatnonzero(total)
-        seen, row = np.unique(places // CONTEXTS, return_inverse=True)
-        yield _context_rows(known.take(pa.array(seen)), near_known[seen], row, places % CONTEXTS, total[places])
+        table = total.reshape(size, CONTEXTS)
+        for i in range(0, size, KNOWN_AT_ONCE):
+            number, context = np.nonzero(table[i : i + KNOWN_AT_ONCE])
+            seen, row = np.unique(number + i, return_inverse=True)
+            yield _context_rows(known.take(pa.array(seen)), near_known[seen], row, context, table[number + i, context])
 
     rows = texts.mapInArrow(run, "word binary, class int, contexts binary, counts binary")
     return rows.repartition("word").sortWithinPartitions("word").mapInArrow(_merge_contexts, rows.schema)
@@ -461,7 +474,7 @@ def _score_texts(shared):
         logs = np.log10(m.counts + SMOOTHING)
         base_total = np.log10(m.tokens + SMOOTHING * (m.distinct + 1))
         end_log, unseen = np.log10(m.ends + SMOOTHING), np.log10(SMOOTHING)
-        for batch in batches:
+        for batch in _in_parts(batches):
             size = len(batch)
             words, lengths = _split_texts(batch.column("text"))
             text = np.repeat(np.arange(size), lengths)
