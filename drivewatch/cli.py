@@ -144,6 +144,13 @@ def start(args) -> None:
         readings = reading_stream(_messages(spark, args), None)
         query = start_reporting_periods(readings, folder, f"{folder}/checkpoint", args.silence_hours, trigger=trigger)
         _wait(spark, [query], args.work, args.name)
+    elif args.name == "failure_histories":
+        from drivewatch.streaming.histories import start_failure_histories
+        from drivewatch.streaming.readings import reading_stream
+
+        readings = reading_stream(_messages(spark, args), None)
+        query = start_failure_histories(readings, folder, f"{folder}/checkpoint", trigger=trigger)
+        _wait(spark, [query], args.work, args.name)
     elif args.name == "distinct_readings":
         from drivewatch.streaming.distinct import start_distinct_readings
         from drivewatch.streaming.readings import reading_stream

@@ -16,6 +16,7 @@ from drivewatch.operators.running import running_totals
 from drivewatch.plans.survival import drive_lives, expected_failures, survival_curve
 from drivewatch.plans.warnings import ERROR_COUNTERS, readings_before_failure, rising_counters
 from drivewatch.schemas import RAW_COLUMNS, RAW_SCHEMA, READING_SCHEMA
+from drivewatch.streaming.histories import read_failure_histories, start_failure_histories
 from drivewatch.streaming.periods import read_alerts, read_reporting_periods, start_reporting_periods
 
 DAY = dt.datetime(2026, 3, 1)
@@ -116,3 +117,25 @@ def test_late_readings_correct_and_withdraw_alerts(spark, tmp_path):
     assert deliver(4, [("A", 20, 0), ("A", 20, 0)]) == [("A", hours(36), hours(60), 1003, 1)]
     periods = sorted(map(tuple, read_reporting_periods(spark, folder).collect()))
     assert periods == [("A", hours(0), hours(36), 5, 36.0), ("A", hours(60), hours(60), 1, 0.0), ("B", hours(10), hours(70), 4, 60.0)]
+
+
+@pytest.mark.parametrize("batches", [1, 6])
+def test_histories_of_failed_drives_do_not_depend_on_batches_and_repeats(spark, tmp_path, batches):
+    rng = random.Random(7)
+    readings = [(rng.choice("AAAB"), rng.randrange(0, 200, 4), int(rng.random() < 0.1), rng.choice([None, 20, 30])) for _ in range(150)]
+    # Each is delivered up to three times, some of them too late to count.
+    sent = [(r[1] + rng.choice([0, 5, 47, 48, 49, 120]), r) for r in readings for _ in range(rng.choice([1, 1, 3]))]
+    sent.append((199, ("B", 1000, 1, None)))
+    sent.sort(key=lambda s: s[0])
+    folder, landing = str(tmp_path / "tables"), tmp_path / "landing"
+    landing.mkdir()
+    size = -(-len(sent) // batches)
+    for step in range(batches):
+        rows = [(0, i, hours(at), hours(h), d, "MA", failed, 1000, 1.0, t) for i, (at, (d, h, failed, t)) in enumerate(sent[step * size : (step + 1) * size])]
+        spark.createDataFrame(rows, STREAMED).coalesce(1).write.parquet(str(landing / f"step={step}"))
+        source = spark.readStream.schema(STREAMED).option("recursiveFileLookup", True).parquet(str(landing))
+        start_failure_histories(source, folder, str(tmp_path / "checkpoint")).awaitTermination()
+    counted = {r for at, r in sent if at <= r[1] + 48}
+    failures = {(d, h) for d, h, failed, _ in counted if failed}
+    expected = sorted(((d, hours(f), hours(h), 1000, 1.0, t) for d, h, _, t in counted for e, f in failures if d == e and f - 48 <= h < f), key=str)
+    assert expected and sorted(map(tuple, read_failure_histories(spark, folder).collect()), key=str) == expected

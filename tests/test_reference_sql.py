@@ -19,7 +19,7 @@ from drivewatch.plans import (
     temperature,
     warnings,
 )
-from drivewatch.streaming import distinct, drives, periods
+from drivewatch.streaming import distinct, drives, histories, periods
 from drivewatch.streaming import jobs as streams
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -147,6 +147,7 @@ MORE_CASES = {
     "fleet_changes": (fleet.fleet_changes, fleet.FLEET_CHANGES_SQL),
     "silent_drives": (periods.silent_drives, periods.SILENT_DRIVES_SQL),
     "drive_reporting_periods": (periods.drive_reporting_periods, periods.DRIVE_REPORTING_PERIODS_SQL),
+    "failing_drive_histories": (histories.failing_drive_histories, histories.FAILING_DRIVE_HISTORIES_SQL),
     "rising_error_counters": (warnings.rising_error_counters, warnings.RISING_ERROR_COUNTERS_SQL),
 }
 CASES.update(MORE_CASES)
