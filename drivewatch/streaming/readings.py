@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from drivewatch.plans.messages import topic_readings
+from drivewatch.session import file_system
+from drivewatch.sources.files import table_path
 from drivewatch.sources.kafka import stream_topic_files
 
 READINGS_VIEW = "readings"
@@ -25,8 +27,13 @@ def register_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def topic_table_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The topic message table in ``tables_dir`` read as a stream source."""
-    return stream_topic_files(spark, tables_dir, "topic_messages.parquet", files_per_trigger)
+    """The topic message table in ``tables_dir``, one file or a folder of them, read as a stream source."""
+    path = table_path(tables_dir, "topic_messages")
+    files, table = file_system(spark, path)
+    if files.getFileStatus(table).isDirectory():
+        return stream_topic_files(spark, path, files_per_trigger=files_per_trigger)
+    # A file stream reads folders only, so a single file is picked out of its folder by name.
+    return stream_topic_files(spark, tables_dir, table.getName(), files_per_trigger)
 
 
 def reading_stream(messages: DataFrame, view: str | None = READINGS_VIEW) -> DataFrame:
