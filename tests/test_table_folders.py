@@ -11,11 +11,12 @@ import datetime as dt
 import pytest
 
 from drivewatch.schemas import TOPIC_MESSAGE_SCHEMA
-from drivewatch.streaming import distinct
+from drivewatch.streaming import distinct, histories
 
 # Each job with the number of rows it returns for these messages.
 JOBS = [
     (distinct.deduplicated_topic_readings, 9),
+    (histories.failing_drive_histories, 2),
 ]
 
 
