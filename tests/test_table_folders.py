@@ -10,6 +10,7 @@ import datetime as dt
 
 import pytest
 
+from drivewatch.plans import corrections
 from drivewatch.schemas import TOPIC_MESSAGE_SCHEMA
 from drivewatch.streaming import distinct, histories
 
@@ -17,6 +18,7 @@ from drivewatch.streaming import distinct, histories
 JOBS = [
     (distinct.deduplicated_topic_readings, 9),
     (histories.failing_drive_histories, 2),
+    (corrections.late_temperature_corrections, 1),
 ]
 
 
