@@ -12,13 +12,14 @@ import pytest
 
 from drivewatch.plans import corrections
 from drivewatch.schemas import TOPIC_MESSAGE_SCHEMA
-from drivewatch.streaming import distinct, histories
+from drivewatch.streaming import distinct, drives, histories
 
 # Each job with the number of rows it returns for these messages.
 JOBS = [
     (distinct.deduplicated_topic_readings, 9),
     (histories.failing_drive_histories, 2),
     (corrections.late_temperature_corrections, 1),
+    (drives.latest_drive_status, 3),
 ]
 
 
