@@ -12,7 +12,7 @@ import pytest
 
 from drivewatch.plans import corrections
 from drivewatch.schemas import TOPIC_MESSAGE_SCHEMA
-from drivewatch.streaming import distinct, drives, histories
+from drivewatch.streaming import distinct, drives, histories, jobs
 
 # Each job with the number of rows it returns for these messages.
 JOBS = [
@@ -20,6 +20,7 @@ JOBS = [
     (histories.failing_drive_histories, 2),
     (corrections.late_temperature_corrections, 1),
     (drives.latest_drive_status, 3),
+    (jobs.stream_failing_vaults, 3),
 ]
 
 
