@@ -34,7 +34,11 @@ def vault_scope(
 
 
 def drop_out_of_scope(grouped: DataFrame, keys: list[str]) -> DataFrame:
-    """Remove the discard groups made by ``vault_scope`` on a stream."""
+    """Remove the discard groups made by ``vault_scope`` on a stream.
+
+    ``grouped`` counts its readings in ``n_events``. A condition on the grouping
+    key alone would be pushed below the aggregate, and so below the watermark.
+    """
     if not keys:
         return grouped
-    return grouped.where(F.col(SCOPE)).drop(SCOPE)
+    return grouped.where(F.col("n_events") * F.col(SCOPE).cast("int") > 0).drop(SCOPE)

@@ -22,6 +22,7 @@ JOBS = [
     (drives.latest_drive_status, 3),
     (jobs.stream_failing_vaults, 3),
     (jobs.stream_power_on_hours_quartiles, 12),
+    (jobs.stream_vault_temperature, 6),
 ]
 
 
