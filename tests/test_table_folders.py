@@ -21,6 +21,7 @@ JOBS = [
     (corrections.late_temperature_corrections, 1),
     (drives.latest_drive_status, 3),
     (jobs.stream_failing_vaults, 3),
+    (jobs.stream_results_to_topics, 21),
     (jobs.stream_power_on_hours_quartiles, 12),
     (jobs.stream_vault_temperature, 6),
 ]
