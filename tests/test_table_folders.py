@@ -24,6 +24,7 @@ JOBS = [
     (jobs.stream_results_to_topics, 21),
     (jobs.stream_power_on_hours_quartiles, 12),
     (jobs.stream_vault_temperature, 6),
+    (jobs.topic_reading_stream, 10),
 ]
 
 
