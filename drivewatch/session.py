@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +48,23 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def few_state_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Streams first started inside keep their state in ``most`` partitions, or the session's number if lower.
+
+    Every micro-batch opens and commits each partition of the state, even an
+    empty one. This is for state whose size does not follow the input. A stream
+    that restarts keeps the number it began with.
+    """
+    key = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(usual), most)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

@@ -30,6 +30,7 @@ from drivewatch.operators.windows import emit_on_close, true_times
 from drivewatch.plans.failures import TOP_K, failure_counts, leaderboard
 from drivewatch.plans.power_on_hours import power_on_hours_quartiles
 from drivewatch.plans.temperature import vault_temperature
+from drivewatch.session import few_state_partitions
 from drivewatch.sinks.files import write_csv
 from drivewatch.sinks.topics import keyed_messages, publish_kafka
 
@@ -47,6 +48,9 @@ OUTPUT_TOPICS = {
     "power_on_hours_quartiles": "query3_out",
 }
 
+# State holds one row for each vault and open window, however many readings there are.
+STATE_PARTITIONS = 12
+
 
 def size_label(size: str | None) -> str:
     return size or "global"
@@ -102,6 +106,7 @@ def start_result_stream(
     csv: bool = True,
     kafka_servers: str | None = None,
     top_k: int | None = TOP_K,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> ResultStream:
     """Start the stream of ``query`` at ``size`` over streaming typed readings.
 
@@ -113,6 +118,8 @@ def start_result_stream(
     rewrites its own files, whereas Kafka may receive a retried batch twice,
     with the same message keys. ``csv=False`` skips the CSV copy (for runs that only
     measure). ``top_k=None`` keeps all failing vaults of a window.
+    ``state_partitions`` bounds the number of partitions of the stream's state;
+    raise it for fleets of very many vaults.
 
     With ``entry_column``, ``{output}/emitted`` also holds one row per batch,
     written after all its results: the time at which they were out.
@@ -151,7 +158,9 @@ def start_result_stream(
         .queryName(f"{query}_{label}")
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return ResultStream(query, size, output, finished_schema, writer.start(), bool(entry_column))
+    with few_state_partitions(spark, state_partitions):
+        handle = writer.start()
+    return ResultStream(query, size, output, finished_schema, handle, bool(entry_column))
 
 
 def read_results(spark: SparkSession, stream: ResultStream) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 
 from drivewatch.schemas import READING_SCHEMA
 from drivewatch.sources.files import stream_parquet
-from drivewatch.streaming.results import read_results, start_result_stream
+from drivewatch.streaming.results import STATE_PARTITIONS, read_results, start_result_stream
 from drivewatch.streaming.snapshots import read_snapshot, start_snapshot_upsert
 
 
@@ -224,3 +224,17 @@ def test_every_batch_is_reported_and_timed_after_its_write(spark, tmp_path):
     newest = max(os.path.getmtime(p) for p in (tmp_path / "out" / "rows" / "batch_id=3").glob("part-*.parquet"))
     assert len(timed) == 2
     assert all(r["latency_seconds"] > 0 and r["emitted_at"].timestamp() >= newest for r in timed)
+
+
+def test_state_partitions_do_not_follow_the_shuffle_setting(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    _land(spark, landing, 0, [_day(1)])
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        _run(spark, landing, out)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len([n for n in os.listdir(f"{out}/ckpt/state/0") if n.isdigit()]) == STATE_PARTITIONS
