@@ -48,6 +48,22 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def compiled_methods(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside run the reading checks as compiled code, in sessions of any settings.
+
+    The Java machine interprets methods as large as the checks in one piece,
+    which more than doubles their time. See ``SESSION_DEFAULTS``.
+    """
+    key = "spark.sql.codegen.hugeMethodLimit"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(usual), int(SESSION_DEFAULTS[key]))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
+
+
 @contextmanager
 def few_state_partitions(spark: SparkSession, most: int) -> Iterator[None]:
     """Streams first started inside keep their state in ``most`` partitions, or the session's number if lower.

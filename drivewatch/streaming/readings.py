@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from drivewatch.plans.messages import topic_readings
-from drivewatch.session import file_system
+from drivewatch.session import compiled_methods, file_system
 from drivewatch.sources.files import table_path
 from drivewatch.sources.kafka import stream_topic_files
 
@@ -54,7 +54,8 @@ def start_reading_table(
         .option("checkpointLocation", checkpoint)
         .queryName("topic_reading_stream")
     )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with compiled_methods(messages.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def decoded_topic(spark: SparkSession, tables_dir: str, folder: str) -> str:

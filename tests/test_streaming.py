@@ -12,6 +12,7 @@ import os
 
 from drivewatch.schemas import READING_SCHEMA
 from drivewatch.sources.files import stream_parquet
+from drivewatch.streaming.readings import start_reading_table, topic_table_stream
 from drivewatch.streaming.results import STATE_PARTITIONS, read_results, start_result_stream
 from drivewatch.streaming.snapshots import read_snapshot, start_snapshot_upsert
 
@@ -238,3 +239,17 @@ def test_state_partitions_do_not_follow_the_shuffle_setting(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     assert len([n for n in os.listdir(f"{out}/ckpt/state/0") if n.isdigit()]) == STATE_PARTITIONS
+
+
+def test_topic_is_decoded_by_compiled_code_in_any_session(spark, sf001, tmp_path):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, "65535")
+    try:
+        stream = start_reading_table(topic_table_stream(spark, sf001), f"{tmp_path}/readings", f"{tmp_path}/checkpoint")
+        stream.awaitTermination()
+        assert spark.conf.get(key) == "65535"
+    finally:
+        spark.conf.set(key, usual)
+    # The Java machine compiles no method of more than 8,000 bytes.
+    assert int(stream._jsq.streamingQuery().sparkSessionForStream().conf().get(key)) <= 8000
