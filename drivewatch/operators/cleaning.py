@@ -30,6 +30,7 @@ from drivewatch.functions.parsing import (
     parse_finite_double,
     parse_int32,
 )
+from drivewatch.operators.stage import computed_once
 from drivewatch.schemas import RAW_COLUMNS, READING_COLUMNS, REQUIRED_COLUMNS
 
 # Rejection reasons, in the order the checks run.
@@ -124,9 +125,13 @@ def clean_readings(df: DataFrame, keep: list[str] = ()) -> DataFrame:
 
     ``keep`` names extra input columns carried through (message keys, for
     instance). Repeated rows stay repeated.
+
+    A text that is missing or fails its check has no typed value, so a reading
+    passes if its required values are all there. Each text is parsed once; a
+    filter on the reason of ``with_checks`` would parse it again.
     """
-    checked = with_checks(df)
-    return checked.where(F.col("reason").isNull()).select(*keep, *typed_columns())
+    typed = typed_values({c: blank_to_null(F.col(c)) for c in READING_COLUMNS})
+    return computed_once(df, typed, list(keep)).dropna(subset=REQUIRED_COLUMNS)
 
 
 def rejected_readings(raw: DataFrame) -> DataFrame:

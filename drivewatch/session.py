@@ -81,6 +81,22 @@ def few_state_partitions(spark: SparkSession, most: int) -> Iterator[None]:
         spark.conf.set(key, usual)
 
 
+@contextmanager
+def hashed_groups(spark: SparkSession, most: int) -> Iterator[None]:
+    """Streams started inside aggregate up to ``most`` groups a task by hashing, or the session's number if higher.
+
+    Beyond that number, Spark sorts the readings to collect values or estimate
+    quartiles. Its usual number is lower than that of the vaults in a few days.
+    """
+    key = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, str(max(int(usual), most)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

@@ -30,7 +30,7 @@ from drivewatch.operators.windows import emit_on_close, true_times
 from drivewatch.plans.failures import TOP_K, failure_counts, leaderboard
 from drivewatch.plans.power_on_hours import power_on_hours_quartiles
 from drivewatch.plans.temperature import vault_temperature
-from drivewatch.session import few_state_partitions
+from drivewatch.session import few_state_partitions, hashed_groups
 from drivewatch.sinks.files import write_csv
 from drivewatch.sinks.topics import keyed_messages, publish_kafka
 
@@ -49,7 +49,11 @@ OUTPUT_TOPICS = {
 }
 
 # State holds one row for each vault and open window, however many readings there are.
-STATE_PARTITIONS = 12
+# Each partition costs every micro-batch a few files, whatever it holds.
+STATE_PARTITIONS = 4
+
+# A task of a micro-batch meets a group for each vault and window its readings fall in.
+HASHED_GROUPS = 10_000
 
 
 def size_label(size: str | None) -> str:
@@ -158,7 +162,7 @@ def start_result_stream(
         .queryName(f"{query}_{label}")
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    with few_state_partitions(spark, state_partitions):
+    with few_state_partitions(spark, state_partitions), hashed_groups(spark, HASHED_GROUPS):
         handle = writer.start()
     return ResultStream(query, size, output, finished_schema, handle, bool(entry_column))
 

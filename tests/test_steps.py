@@ -27,6 +27,12 @@ def test_stepwise_equals_fused(spark, tables):
     assert counts == [raw.count(), s1.count(), s2.count(), s3.count(), stepwise.count()]
 
 
+def test_cleaning_parses_each_date_once(spark, sf001):
+    readings = cleaning.clean_readings(read_table(spark, sf001, "smart_raw"))
+    plan = readings._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("gettimestamp(") == 1
+
+
 def test_range_and_failures(spark, sf001):
     typed = read_table(spark, sf001, "smart_typed")
     assert cleaning.vault_range(typed, 1000, 1020).where(~F.col("vault_id").between(1000, 1020)).count() == 0

@@ -253,3 +253,16 @@ def test_topic_is_decoded_by_compiled_code_in_any_session(spark, sf001, tmp_path
         spark.conf.set(key, usual)
     # The Java machine compiles no method of more than 8,000 bytes.
     assert int(stream._jsq.streamingQuery().sparkSessionForStream().conf().get(key)) <= 8000
+
+
+def test_groups_of_a_batch_are_hashed_in_any_session(spark, tmp_path):
+    key = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    _land(spark, landing, 0, [_day(1)])
+    usual = spark.conf.get(key)
+    stream = start_result_stream(_source(spark, landing), "power_on_hours_quartiles", "30m", out, f"{out}-ckpt")
+    stream.handle.awaitTermination()
+    assert spark.conf.get(key) == usual
+    # Four days of half hours for the 31 vaults of the query.
+    assert int(stream.handle._jsq.streamingQuery().sparkSessionForStream().conf().get(key)) >= 4 * 48 * 31
